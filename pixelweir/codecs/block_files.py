@@ -1,0 +1,65 @@
+"""The container of Spark's pickle files: a sequence file of serialized arrays of pickled blocks.
+
+``SparkContext.pickleFile`` runs whatever a block names and does not say which file a vector came
+from, so blocks are taken out of the container as plain bytes here.
+"""
+
+import io
+import struct
+from collections.abc import Iterator
+from typing import BinaryIO
+
+# An uncompressed sequence file without keys or metadata, followed by its 16-byte sync mark.
+_SIGNATURE = (
+    b"SEQ\x06\x21org.apache.hadoop.io.NullWritable\x22org.apache.hadoop.io.BytesWritable" + bytes(6)
+)
+_SYNC_MARK = b"pixelweir blocks"
+_SYNC_ESCAPE = b"\xff\xff\xff\xff"
+FILE_HEADER = _SIGNATURE + _SYNC_MARK
+
+# What Java serialization puts before a byte[][], before its first byte[] and before later ones.
+_OUTER_ARRAY = b"\xac\xed\x00\x05ur\x00\x03[[BK\xfd\x19\x15gg\xdb7\x02\x00\x00xp"
+_FIRST_ARRAY = b"ur\x00\x02[B\xac\xf3\x17\xf8\x06\x08T\xe0\x02\x00\x00xp"
+_LATER_ARRAY = b"uq\x00~\x00\x02"
+
+_COUNT = struct.Struct(">I")
+_ENTRY_LENGTHS = struct.Struct(">III")
+
+
+def entry(block: bytes) -> bytes:
+    """One pickled block as it is appended to a file after ``FILE_HEADER``."""
+    value = _OUTER_ARRAY + _COUNT.pack(1) + _FIRST_ARRAY + _COUNT.pack(len(block)) + block
+    lengths = _ENTRY_LENGTHS.pack(_COUNT.size + len(value), 0, len(value))
+    return lengths + value + _SYNC_ESCAPE + _SYNC_MARK
+
+
+def _take(stream: BinaryIO, size: int) -> bytes:
+    content = stream.read(size)
+    if len(content) < size:
+        raise ValueError("the file is cut off")
+    return content
+
+
+def _count_after(stream: BinaryIO, expected: bytes) -> int:
+    if stream.read(len(expected)) != expected:
+        raise ValueError("not an array of blocks")
+    return _COUNT.unpack(_take(stream, _COUNT.size))[0]
+
+
+def read_blocks(stream: BinaryIO) -> Iterator[bytes | None]:
+    """The pickled blocks of a file in order. A damaged remainder is given as one None."""
+    try:
+        if not _take(stream, len(FILE_HEADER)).startswith(_SIGNATURE):
+            raise ValueError("not an uncompressed pickle file")
+        while start := stream.read(_COUNT.size):
+            if start == _SYNC_ESCAPE:
+                _take(stream, len(_SYNC_MARK))
+                continue
+            total, _, size = _ENTRY_LENGTHS.unpack(start + _take(stream, 2 * _COUNT.size))
+            if total != _COUNT.size + size:
+                raise ValueError("an entry's lengths disagree")
+            value = io.BytesIO(_take(stream, size))
+            for index in range(_count_after(value, _OUTER_ARRAY)):
+                yield _take(value, _count_after(value, _LATER_ARRAY if index else _FIRST_ARRAY))
+    except ValueError:
+        yield None
