@@ -1,0 +1,39 @@
+"""Apply a decoder of whole files, blocks or records to the rows of a DataFrame."""
+
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def expand(
+    rows: DataFrame,
+    column: str,
+    decode: Callable[[object], Iterable[dict]],
+    schema: str,
+    batch_rows: int = 512,
+) -> DataFrame:
+    """Replace ``column`` by the rows that ``decode`` yields for its value.
+
+    Fields of ``schema`` that a decoded row leaves out are null. Results leave in batches of
+    ``batch_rows``, so a long file is never held in memory in decoded form.
+    """
+    kept = rows.drop(column).schema
+    result = StructType(kept.fields + StructType.fromDDL(schema).fields)
+    arrow_schema = to_arrow_schema(result)
+
+    def decoded_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                for found in decode(row.pop(column)):
+                    yield row | found
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending = decoded_rows(batches)
+        while some := list(islice(pending, batch_rows)):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+
+    return rows.mapInArrow(run, result)

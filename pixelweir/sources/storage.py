@@ -1,0 +1,134 @@
+"""Folders and small files on whichever file system the session is set up for."""
+
+import json
+import re
+import tempfile
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_CLAIM_FILE = "_settings.json"
+
+_staged_in_scope: ContextVar[list | None] = ContextVar("staged_in_scope", default=None)
+
+
+def _locate(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its file system's scheme."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(location) or []]
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a name that is not taken."""
+    system, location = _locate(spark, target)
+    if system.exists(location):
+        raise FileExistsError(target)
+    system.mkdirs(location.getParent())
+    if not system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+def hidden_sibling(path: str, purpose: str) -> str:
+    """An unused name beside ``path`` that Spark's readers skip."""
+    parent, slash, _ = path.rstrip("/").rpartition("/")
+    return f"{parent}{slash}_{purpose}-{uuid.uuid4().hex}"
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. It appears whole or not at all."""
+    unfinished = hidden_sibling(path, "unfinished")
+    system, location = _locate(spark, unfinished)
+    stream = system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    move(spark, unfinished, path)
+
+
+def claim(spark: SparkSession, folder: str, settings: dict) -> None:
+    """Record what a folder is written from, or check that a restarted job still agrees."""
+    path = f"{folder}/{_CLAIM_FILE}"
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        write_bytes(spark, path, json.dumps(settings).encode())
+        return
+    stream = system.open(location)
+    try:
+        recorded = json.loads(stream.readAllBytes())
+    finally:
+        stream.close()
+    if recorded != settings:
+        raise ValueError(f"{folder} was started with {recorded} and cannot go on with {settings}")
+
+
+def is_claimed(spark: SparkSession, folder: str) -> bool:
+    return exists(spark, f"{folder}/{_CLAIM_FILE}")
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach. Only a local session may leave it unset."""
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not is_local(spark):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pixelweir-"))
+    return spark.sparkContext.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder."""
+    return qualified(spark, f"{shared_folder(spark)}/pixelweir/{purpose}-{uuid.uuid4().hex}")
+
+
+def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute rows once into the shared folder and read them from there.
+
+    Unlike a cache this survives the loss of executors, and unlike a checkpoint it lets a later
+    step read the keys without reading the images.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "stage")
+    if (staged := _staged_in_scope.get()) is not None:
+        staged.append(_locate(spark, folder))
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def staging_scope() -> Iterator[None]:
+    """Remove the tables that ``stage`` makes within this block when the block ends."""
+    staged = []
+    token = _staged_in_scope.set(staged)
+    try:
+        yield
+    finally:
+        _staged_in_scope.reset(token)
+        for system, location in staged:
+            system.delete(location, True)

@@ -1,0 +1,150 @@
+"""Output tables that a stopped job never leaves half written.
+
+Everything is written under a hidden name and then renamed, so a folder that has its final name
+is whole. Nothing that an earlier run wrote is ever deleted.
+"""
+
+import re
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from pixelweir.domain import OK
+from pixelweir.sources import storage
+
+COMPLETE_MARKER = "_SUCCESS"
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    return storage.exists(spark, f"{folder}/{COMPLETE_MARKER}")
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    if not is_complete(spark, folder):
+        storage.write_bytes(spark, f"{folder}/{COMPLETE_MARKER}", b"")
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A DataFrame of rows at hand. Unlike one made from a list, it needs no Python worker."""
+    declared = StructType.fromDDL(schema)
+    records = [dict(zip(declared.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read the declared columns of a table, in their declared order."""
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    rows = spark.read.schema(declared).parquet(path).select(*declared.names)
+    # A folder name cannot tell an empty split from a missing one, and a split is never missing.
+    return rows.fillna({"split": ""}) if "split" in declared.names else rows
+
+
+def publish(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
+) -> None:
+    """Write a table, replacing an earlier one, which is kept beside it as ``_replaced-*``."""
+    spark = rows.sparkSession
+    taken = storage.exists(spark, path)
+    if taken and not is_complete(spark, path):
+        raise FileExistsError(f"{path} exists and is not a table that can be replaced")
+    unfinished = storage.hidden_sibling(path, "unfinished")
+    rows.write.format(file_format).partitionBy(*partition_by).save(unfinished)
+    mark_complete(spark, unfinished)
+    if taken:
+        storage.move(spark, path, storage.hidden_sibling(path, "replaced"))
+    storage.move(spark, unfinished, path)
+
+
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Publish a Parquet table and return it as stored."""
+    publish(rows, path, partition_by)
+    return read_table(rows.sparkSession, path, rows.schema)
+
+
+def append_once(rows: DataFrame, path: str, part: int, partition_by: Sequence[str] = ()) -> None:
+    """Add a numbered part to a table, unless an earlier attempt has already added it."""
+    folder = f"{path}/part={part}"
+    if not storage.exists(rows.sparkSession, folder):
+        publish(rows, folder, partition_by)
+
+
+def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a table that is empty until its first part has been added."""
+    if storage.exists(spark, path):
+        return read_table(spark, path, schema)
+    return small_table(spark, [], schema)
+
+
+def folder_numbers(spark: SparkSession, path: str, name: str) -> list[int]:
+    """The numbers of the ``<name>=<number>`` folders of a table, ascending."""
+    folders = storage.matching(spark, f"{path}/{name}=*")
+    return sorted(int(folder.rpartition("=")[2]) for folder in folders)
+
+
+def accepted(checked: DataFrame) -> DataFrame:
+    """The rows whose ``status`` is ok, without that column."""
+    return checked.where(F.col("status") == OK).drop("status")
+
+
+def rejected(checked: DataFrame, *columns: str) -> DataFrame:
+    """The given columns and the ``status`` of every other row."""
+    return checked.where(F.col("status") != OK).select(*columns, "status")
+
+
+def quarantine(checked: DataFrame, path: str, *columns: str) -> DataFrame:
+    """Write the rejected rows with their status to a table and return the accepted rows."""
+    publish(rejected(checked, *columns), path)
+    return accepted(checked)
+
+
+@dataclass(frozen=True)
+class MergeTable:
+    """A table with one row per key, which is the row that ranks highest by ``newest``.
+
+    That rule makes merging indifferent to order and repetition. Rows are stored in buckets by
+    their first key column. A merge rewrites only the buckets that its delivery touches, as a new
+    version, and a reader takes each bucket from the last version that has it. The work is
+    shuffled by the whole key, so a large bucket is still written by many tasks. There must be
+    only one writer at a time.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    keys: Sequence[str]
+    newest: Sequence[str]
+    buckets: int = 8
+
+    def read(self) -> DataFrame:
+        return self._read_buckets(range(self.buckets))
+
+    def merge(self, delivery: DataFrame) -> None:
+        storage.claim(self.spark, self.path, {"keys": list(self.keys), "buckets": self.buckets})
+        bucket = F.pmod(F.xxhash64(self.keys[0]), self.buckets).alias("bucket")
+        with storage.staging_scope():
+            delivery = storage.stage(delivery.to(StructType.fromDDL(self.schema)))
+            touched = [row.bucket for row in delivery.select(bucket).distinct().collect()]
+            if not touched:
+                return
+            rest = [name for name in delivery.columns if name not in (*self.keys, *self.newest)]
+            merged = (
+                delivery.unionByName(self._read_buckets(touched))
+                .groupBy(*self.keys)
+                .agg(F.max(F.struct(*self.newest, *rest)).alias("winner"))
+                .select(*self.keys, "winner.*", bucket)
+            )
+            version = max(folder_numbers(self.spark, self.path, "version"), default=0) + 1
+            publish(merged, f"{self.path}/version={version}", ["bucket"])
+
+    def _read_buckets(self, wanted: Sequence[int]) -> DataFrame:
+        found = sorted(
+            (*map(int, re.search(r"version=(\d+)/bucket=(\d+)$", folder).groups()), folder)
+            for folder in storage.matching(self.spark, f"{self.path}/version=*/bucket=*")
+        )
+        current = {bucket: folder for _, bucket, folder in found if bucket in wanted}
+        return self.spark.read.schema(self.schema).parquet(*current.values())
