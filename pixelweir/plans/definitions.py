@@ -90,6 +90,6 @@ PARSED_LINES = f"""(
         SELECT *, CASE WHEN part.time >= '0001' THEN TRY_CAST(part.time AS TIMESTAMP) END AS utc
         FROM parts)
     SELECT run_id, shard_id, line_no, utc IS NOT NULL AS well_formed, utc AS scored_at,
-           CASE WHEN well_formed THEN part.label::INTEGER END AS label,
-           CASE WHEN well_formed THEN part.prediction::INTEGER END AS prediction
+           CASE WHEN well_formed THEN TRY_CAST(part.label AS INTEGER) END AS label,
+           CASE WHEN well_formed THEN TRY_CAST(part.prediction AS INTEGER) END AS prediction
     FROM timed)"""
