@@ -1,5 +1,7 @@
 """Column functions over images, label vectors, logits and lines of text."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,16 +18,12 @@ def whole_division(dividend: ColumnOrName, divisor: ColumnOrName | int) -> Colum
     return F.call_function("div", as_col(dividend), divisor)
 
 
+def sum_of(vector: ColumnOrName, term: Callable[[Column], Column] = lambda value: value) -> Column:
+    """The sum of ``term`` over the elements of an array, in double precision."""
+    return F.aggregate(vector, F.lit(0.0), lambda total, value: total + term(value.cast("double")))
+
+
 def is_vector_within(vector: ColumnOrName, width: Column | int, low: float, high: float) -> Column:
-    """Whether an array has exactly ``width`` values in ``low..high``, none null or NaN.
-
-    NaN sorts above every number, and searching for an absent value gives null only where an
-    element is null. Neither needs a lambda, so the whole check is compiled.
-    """
-    sound = (
-        (F.array_size(vector) == width)
-        & (F.array_min(vector) >= low)
-        & (F.array_max(vector) <= high)
-        & ~F.array_contains(vector, low - 1 if isinstance(low, int) else float("-inf"))
-    )
-    return F.coalesce(sound, F.lit(False))
+    """Whether an array has exactly ``width`` values in ``low..high``, none null or NaN."""
+    sound = (F.array_size(vector) == width) & F.forall(vector, lambda v: v.between(low, high))
+    return sound.eqNullSafe(True)

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pixelweir.domain import FINE_CLASSES
-from pixelweir.functions import ColumnOrName, as_col, is_vector_within
+from pixelweir.functions import ColumnOrName, as_col, is_vector_within, sum_of
 
 TARGET_TYPE = "array<tinyint>"
 
@@ -52,17 +52,14 @@ def argmax(vector: ColumnOrName) -> Column:
 
 def cross_entropy(logits: ColumnOrName, target: ColumnOrName) -> Column:
     """The softmax loss of logits against a vector of zeros and ones, safe for large logits."""
-    zero, scores = F.lit(0.0), as_col(logits).cast("array<double>")
 
     def given_top(top):
         def given_spread(spread):
-            terms = F.zip_with(target, scores, lambda y, z: y * (top - z + spread))
-            return F.aggregate(terms, zero, lambda total, term: total + term)
+            return sum_of(F.zip_with(target, logits, lambda y, z: y * (top - z + spread)))
 
-        mass = F.aggregate(scores, zero, lambda total, z: total + F.exp(z - top))
-        return _bound(F.log(mass), given_spread)
+        return _bound(F.log(sum_of(logits, lambda z: F.exp(z - top))), given_spread)
 
-    return _bound(F.array_max(scores), given_top)
+    return _bound(F.array_max(logits).cast("double"), given_top)
 
 
 def _bound(value: Column, use) -> Column:

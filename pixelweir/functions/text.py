@@ -56,13 +56,13 @@ def parse_image(line: ColumnOrName) -> Column:
 
 
 def to_csv_line(vector: ColumnOrName) -> Column:
-    """The values of an array joined by commas."""
-    return F.array_join(as_col(vector).cast("array<string>"), ",")
+    """An array of integers joined by commas. This avoids making a string of each element."""
+    return F.btrim(F.to_json(vector), F.lit("[]"))
 
 
 def to_label_line(target: ColumnOrName) -> Column:
     """A vector of zeros and ones as ``0.0`` and ``1.0`` joined by commas."""
-    return F.concat(F.array_join(as_col(target).cast("array<string>"), ".0,"), F.lit(".0"))
+    return F.concat(F.replace(to_csv_line(target), F.lit(","), F.lit(".0,")), F.lit(".0"))
 
 
 def to_utc_text(time: ColumnOrName) -> Column:

@@ -10,6 +10,7 @@ from pixelweir.functions.images import unpack
 from pixelweir.operators.evaluation import LINE_KEY, is_correct, parse_predictions
 from pixelweir.operators.pairing import Labelled
 from pixelweir.operators.validation import check_examples
+from pixelweir.session import concurrently
 from pixelweir.sources import labeled_lines, record_files, storage
 from pixelweir.sources.tables import accepted, rejected, write_table
 
@@ -28,9 +29,12 @@ class Ingested:
 
 
 def _store(sound: DataFrame, others: DataFrame, output: str) -> Ingested:
-    return Ingested(
-        write_table(sound, f"{output}/accepted"), write_table(others, f"{output}/quarantine")
+    written = concurrently(
+        sound.sparkSession,
+        lambda: write_table(sound, f"{output}/accepted"),
+        lambda: write_table(others, f"{output}/quarantine"),
     )
+    return Ingested(*written)
 
 
 def _typed(examples: DataFrame) -> DataFrame:

@@ -5,10 +5,11 @@ is one matrix product. Every layer returns its output and a function that turns
 that output into the gradient of its input and, where it has them, of its weights.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 TAPS = 5
 REACH = TAPS // 2
@@ -18,22 +19,32 @@ REACH = TAPS // 2
 NORM_RADIUS = 4
 NORM_SCALE = 0.001 / 9
 
+# Long chains of element-wise steps work on this many values at a time, to stay in cache.
+_BLOCK_VALUES = 32_768
+_BLOCK_CHANNELS = 64
+
 Applied = tuple[np.ndarray, Callable]
 
 
 def convolve_patches(maps: np.ndarray, filters: np.ndarray) -> Applied:
-    """Convolve a map of few channels by unrolling its patches. Gives no input gradient."""
+    """Convolve a map of few channels by unrolling its patches. Gives no input gradient.
+
+    Only the shifts along a row are copied. Five consecutive such rows are the patches of one
+    output row, so those are overlapping views.
+    """
     height, width, images, channels = maps.shape
-    padded = np.zeros((channels, height + 2 * REACH, width + 2 * REACH, images), maps.dtype)
-    padded[:, REACH:-REACH, REACH:-REACH] = maps.transpose(3, 0, 1, 2)
-    shifts = [padded[:, dy : dy + height, dx : dx + width] for dy, dx in np.ndindex(TAPS, TAPS)]
-    patches = np.concatenate(shifts).reshape(TAPS * TAPS * channels, -1)
-    responses = patches.T @ filters.reshape(len(patches), -1)
+    padded = np.zeros((height + 2 * REACH, channels, width + 2 * REACH, images), maps.dtype)
+    padded[REACH:-REACH, :, REACH:-REACH] = maps.transpose(0, 3, 1, 2)
+    shifted = np.stack([padded[:, :, dx : dx + width] for dx in range(TAPS)], axis=1)
+    by_tap = filters.reshape(-1, filters.shape[-1])
+    patches = sliding_window_view(shifted.reshape(-1, width * images), len(by_tap), axis=0)
+    patches = patches[:: TAPS * channels]
 
     def backward(gradient):
-        return None, (patches @ gradient.reshape(responses.shape)).reshape(filters.shape)
+        by_row = patches.swapaxes(1, 2) @ gradient.reshape(height, width * images, -1)
+        return None, by_row.sum(axis=0).reshape(filters.shape)
 
-    return responses.reshape(height, width, images, -1), backward
+    return (patches @ by_tap).reshape(height, width, images, -1), backward
 
 
 @cache
@@ -96,7 +107,12 @@ def convolve_spectral(maps: np.ndarray, spectrum: np.ndarray) -> Applied:
 
 def dense(inputs: np.ndarray, weights: np.ndarray) -> Applied:
     """Multiply one row per image by a weight matrix."""
-    return inputs @ weights, lambda gradient: (gradient @ weights.T, inputs.T @ gradient)
+
+    def backward(gradient):
+        return (weights @ gradient.T).T, inputs.T @ gradient
+
+    # With few images, products are faster with the large matrix on the left.
+    return np.ascontiguousarray((weights.T @ inputs.T).T), backward
 
 
 def _pool_axis(maps: np.ndarray, axis: int) -> Applied:
@@ -131,23 +147,44 @@ def _neighbours(channels: int, dtype: np.dtype) -> np.ndarray:
     return (NORM_SCALE * (abs(channel[:, None] - channel) <= NORM_RADIUS)).astype(dtype)
 
 
+def _nearby_sums(values: np.ndarray) -> np.ndarray:
+    """Scaled sums over nearby channels: a product with a band matrix, skipping its zero blocks."""
+    neighbours, sums = _neighbours(values.shape[1], values.dtype), np.empty_like(values)
+    for start in range(0, len(neighbours), _BLOCK_CHANNELS):
+        block = slice(start, start + _BLOCK_CHANNELS)
+        reach = slice(max(start - NORM_RADIUS, 0), block.stop + NORM_RADIUS)
+        np.matmul(values[:, reach], neighbours[reach, block], out=sums[:, block])
+    return sums
+
+
+def _pixel_blocks(*maps: np.ndarray) -> Iterator[list[np.ndarray]]:
+    pixels = [values.reshape(-1, values.shape[-1]) for values in maps]
+    size = max(1, _BLOCK_VALUES // pixels[0].shape[1])
+    for start in range(0, len(pixels[0]), size):
+        yield [values[start : start + size] for values in pixels]
+
+
+def _damping(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    base = _nearby_sums(np.square(values)) + 1
+    return np.sqrt(np.sqrt(base)) / base, base
+
+
 def normalize(maps: np.ndarray) -> Applied:
     """Damp each value by the energy of the nearby channels of its pixel."""
-    values = maps.reshape(-1, maps.shape[-1])
-    neighbours = _neighbours(maps.shape[-1], maps.dtype)
-    base = np.square(values) @ neighbours
-    base += 1
-    factor = np.sqrt(base)
-    np.sqrt(factor, out=factor)
-    factor /= base
+    normalized = np.empty(maps.shape, maps.dtype)
+    for values, result in _pixel_blocks(maps, normalized):
+        factor, _ = _damping(values)
+        np.multiply(values, factor, out=result)
 
     def backward(gradient):
-        direct = gradient.reshape(values.shape) * factor
-        through_energy = (direct * values / base) @ (1.5 * neighbours)
-        direct -= np.multiply(through_energy, values, out=through_energy)
-        return direct.reshape(maps.shape)
+        to_maps = np.empty(maps.shape, maps.dtype)
+        for values, incoming, result in _pixel_blocks(maps, gradient, to_maps):
+            factor, base = _damping(values)
+            direct = incoming * factor
+            np.subtract(direct, 1.5 * values * _nearby_sums(direct * values / base), out=result)
+        return to_maps
 
-    return (values * factor).reshape(maps.shape), backward
+    return normalized, backward
 
 
 def flatten(maps: np.ndarray) -> Applied:

@@ -29,7 +29,11 @@ STAGES = {
 }
 
 # Images per pass through the network. It bounds a task's memory whatever the batch size.
-PASS_SIZE = 25
+PASS_SIZE = 50
+
+# Once it has seen a block of this size freed, the C allocator keeps smaller ones for reuse. Without
+# that, a third of a narrow network's time goes to page faults on its temporary arrays.
+_LARGEST_REUSED_BLOCK = 31 * 2**20
 
 
 def image_maps(pixels: np.ndarray, layout: str) -> np.ndarray:
@@ -92,6 +96,7 @@ class Network:
 
     @cached_property
     def _weights(self) -> Tensors:
+        np.empty(_LARGEST_REUSED_BLOCK, np.uint8)
         weights = {layer: self.tensors[f"{layer}/weights"] for layer in LAYERS}
         return weights | {"conv2": layers.filter_spectrum(weights["conv2"], SIDE // 2)}
 
@@ -109,7 +114,7 @@ class Network:
         for stage, apply in STAGES.items():
             if stage in LAYERS:
                 flow, trace.backwards[stage] = apply(flow, self._weights[stage])
-                flow += self.tensors[f"{stage}/biases"]
+                flow += np.tile(self.tensors[f"{stage}/biases"], (len(pixels), 1))
                 if stage != OUTPUT_LAYER:
                     np.maximum(flow, 0, out=flow)
             else:

@@ -20,7 +20,7 @@ from pixelweir.operators.features import row_per_element
 from pixelweir.operators.scoring import map_images, share
 
 # Evenly spaced order statistics kept per image and layer. They misplace at most half a spacing
-# of a batch's values, which is 0.8% if every batch is a single image and 0.03% for full batches.
+# of a batch's values, which is 0.8% if every batch is a single image and 0.02% for full batches.
 QUANTILE_POINTS = 64
 
 

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from pixelweir.codecs.vectors import as_matrix, runs_by_key
 from pixelweir.domain import MAX_PIXEL, require_positive
 from pixelweir.functions import whole_division
+from pixelweir.operators import partitioning
 from pixelweir.session import parallelism
 
 SHARDS = 10
@@ -25,9 +26,15 @@ BATCH_SIZE = 100
 STEP_BUDGET = 1000
 
 
-def with_shards(ranked: DataFrame, shards: int = SHARDS) -> DataFrame:
-    """Cut each group into contiguous, near-equal shards. Adds ``shard`` and ``place`` within it."""
-    require_positive(shards=shards)
+def with_shards(ranked: DataFrame, shards: int | None = SHARDS) -> DataFrame:
+    """Cut each group into contiguous, near-equal shards. Adds ``shard`` and ``place`` within it.
+
+    With ``shards=None`` each group gets as many as keep a shard to the work of one task.
+    """
+    if shards is None:
+        shards = whole_division(F.col("total") - 1, partitioning.IMAGES_PER_TASK) + 1
+    else:
+        require_positive(shards=shards)
     shard = whole_division(F.col("ordinal") * shards, "total")
     first_ordinal = whole_division(shard * F.col("total") + (shards - 1), shards)
     return ranked.withColumns(

@@ -69,7 +69,7 @@ def pair_by_position(vectors: DataFrame, label_folder: str) -> Labelled:
         .checkpoint()
     )
     images = vectors.where(is_image).select(*POSITION_KEY, "image")
-    pairs = attach(images, accepted(verdicts), POSITION_KEY)
+    pairs = attach(images, accepted(verdicts), POSITION_KEY, at_most=verdicts.count())
     return Labelled(
         pairs.withColumn("label", class_of("target")), rejected(verdicts, *POSITION_KEY)
     )

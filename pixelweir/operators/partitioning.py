@@ -1,5 +1,6 @@
 """Ways to place rows and to join them that hold up when one key has most of the rows."""
 
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -12,32 +13,48 @@ from pixelweir.sources import storage
 # Rows of a few keys and numbers, so that a broadcast stays within some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 
-# About 150 MB of packed images.
-MAX_CACHED_ROWS_PER_LANE = 50_000
+# About 150 MB of packed images, and some minutes of scoring with the full network.
+IMAGES_PER_TASK = 50_000
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows evenly over the cluster, ahead of work that costs far more than a shuffle."""
-    return rows.repartition(parallelism(rows.sparkSession))
+def spread(rows: DataFrame, at_least: float = 1) -> DataFrame:
+    """Deal rows evenly over the cluster, ahead of work that costs far more than a shuffle.
+
+    ``at_least`` asks for more tasks, so that a lost executor takes little work with it.
+    """
+    tasks = parallelism(rows.sparkSession)
+    return rows.repartition(tasks * max(1, math.ceil(at_least / tasks)))
+
+
+def spread_images(rows: DataFrame) -> DataFrame:
+    """``spread`` rows that are cheap to count over tasks of a bounded number of images."""
+    return spread(rows, rows.count() / IMAGES_PER_TASK)
+
+
+def scan_tasks(scan: DataFrame) -> int:
+    """The number of tasks of a scan after ``spread_small_scan``."""
+    return max(scan.rdd.getNumPartitions(), parallelism(scan.sparkSession))
 
 
 def spread_small_scan(scan: DataFrame) -> DataFrame:
-    """Spread a file scan only if it is too small to give every core several splits."""
-    if scan.rdd.getNumPartitions() > parallelism(scan.sparkSession):
-        return scan
-    return spread(scan)
+    """Spread a file scan only if it has too few splits to keep the cluster busy."""
+    return scan if scan_tasks(scan) > parallelism(scan.sparkSession) else spread(scan)
 
 
-def attach(wide: DataFrame, narrow: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join image rows to narrow rows on a key that is unique in both.
+def attach(
+    wide: DataFrame, narrow: DataFrame, keys: Sequence[str], at_most: int | None = None
+) -> DataFrame:
+    """Join image rows to narrow rows that have one row per key.
 
-    The narrow side is computed once and counted. If it is small it is broadcast and the images
-    stay where they are, and otherwise both are merged. The images are never broadcast, which
-    Spark might choose because of how well they compress.
+    Unless ``at_most`` bounds its rows, the narrow side is computed once and counted. If it is
+    small it is broadcast and the images stay where they are, and otherwise both are merged. The
+    images are never broadcast, which Spark might choose because of how well they compress.
     """
-    narrow = narrow.checkpoint()
-    small = narrow.count() <= MAX_BROADCAST_ROWS
-    return wide.join(F.broadcast(narrow) if small else narrow.hint("merge"), list(keys))
+    if at_most is None:
+        narrow = narrow.checkpoint()
+        at_most = narrow.count()
+    strategy = "broadcast" if at_most <= MAX_BROADCAST_ROWS else "merge"
+    return wide.join(narrow.hint(strategy), list(keys))
 
 
 def with_group_sums(
@@ -68,7 +85,7 @@ def feed(rows: DataFrame, n_rows: int, lanes: int) -> Iterator[Callable[[int], D
         placed = some.repartitionById(lanes, F.col("lane").cast("int"))
         return placed.sortWithinPartitions("part", "place").drop("lane", "place")
 
-    if n_rows > lanes * MAX_CACHED_ROWS_PER_LANE:
+    if n_rows > lanes * IMAGES_PER_TASK:
         with storage.staging_scope():
             stored = storage.stage(rows.hint("rebalance", "part"), ["part"])
             yield lambda part: in_lanes(stored.where(F.col("part") == part)).drop("part")

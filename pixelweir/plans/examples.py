@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelweir.functions import images
+from pixelweir.functions import images, sum_of
 from pixelweir.functions.text import to_csv_line, to_label_line
 from pixelweir.jobs.ingest import ingest_examples
 from pixelweir.network.model import LAYOUTS
@@ -84,7 +84,7 @@ def max_pool_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return sound.withColumn("maxima", images.max_pooled("image")).select(
         "example_id",
         to_csv_line("maxima").alias("pooled"),
-        F.aggregate("maxima", F.lit(0), lambda a, b: a + b).cast("long").alias("pooled_sum"),
+        sum_of("maxima").cast("long").alias("pooled_sum"),
     )
 
 

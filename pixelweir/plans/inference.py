@@ -1,5 +1,8 @@
 """Score exports and the example table with the saved models."""
 
+from collections.abc import Callable
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +11,7 @@ from pixelweir.domain import TEST
 from pixelweir.jobs import infer
 from pixelweir.network.architecture import weight_penalty
 from pixelweir.operators import evaluation
+from pixelweir.operators.batching import BATCH_SIZE
 from pixelweir.operators.pairing import Labelled
 from pixelweir.operators.partitioning import spread, spread_small_scan
 from pixelweir.operators.ranking import sample_per_split
@@ -15,38 +19,50 @@ from pixelweir.operators.scoring import score, score_with_each
 from pixelweir.operators.validation import sound_examples, with_target
 from pixelweir.plans import output_folder
 from pixelweir.plans.models import FULL, SLIM, saved_model
-from pixelweir.sources import csv_files, pickle_files, record_files, storage
-from pixelweir.sources.catalog import load
+from pixelweir.session import concurrently
+from pixelweir.sources import checkpoints, csv_files, pickle_files, record_files, storage
+from pixelweir.sources.catalog import load, table_path
 
 
+@storage.staging_scope()
 def _infer(
-    spark: SparkSession, data_dir: str, output: str | None, labelled: Labelled
+    spark: SparkSession,
+    data_dir: str,
+    read: Callable[[], Labelled],
+    output: str | None = None,
+    model_path: str | None = None,
+    model: str = FULL,
+    batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
-    model = saved_model(spark, data_dir, FULL, np.float32)
-    predictions = infer.infer(labelled, model.network, output_folder(spark, output, "inference"))
+    path = model_path or table_path(data_dir, "checkpoints")
+    labelled, network = concurrently(
+        spark, read, lambda: checkpoints.open_network(spark, path, model, np.float32)
+    )
+    output = output_folder(spark, output, "inference")
+    predictions = infer.infer(labelled, network, output, batch_size)
     message = F.substring_index("line", " ", -4).alias("message")
     return predictions.select(*labelled.keys, "label", "prediction", message)
 
 
-@storage.staging_scope()
-def infer_from_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Score every pair of a CSV export with the full model and write prediction lines."""
-    pairs = csv_files.pair_lines(load(spark, data_dir, "csv_lines"))
-    return _infer(spark, data_dir, output, pairs).withColumnRenamed("place", "line_no")
+def infer_from_csv(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Score every pair of a CSV export with the full model and write prediction lines.
 
+    The options of this and the next two are ``output``, ``model_path``, ``model``, ``batch_size``.
+    """
+    read = partial(csv_files.pair_lines, load(spark, data_dir, "csv_lines"))
+    return _infer(spark, data_dir, read, **options).withColumnRenamed("place", "line_no")
 
-@storage.staging_scope()
-def infer_from_pickle(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+
+def infer_from_pickle(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Score every pair of a pickle export with the full model and write prediction lines."""
-    pairs = pickle_files.pair_blocks(load(spark, data_dir, "pickle_blocks"))
-    return _infer(spark, data_dir, output, pairs)
+    read = partial(pickle_files.pair_blocks, load(spark, data_dir, "pickle_blocks"))
+    return _infer(spark, data_dir, read, **options)
 
 
-@storage.staging_scope()
-def infer_from_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def infer_from_records(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Score every sound record with the full model and write prediction lines."""
     frames = record_files.unframe(load(spark, data_dir, "record_files"))
-    return _infer(spark, data_dir, output, record_files.sound_records(frames))
+    return _infer(spark, data_dir, partial(record_files.sound_records, frames), **options)
 
 
 def infer_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -53,12 +53,7 @@ def checkpoint_save_restore(
     """Save every checkpoint to its own folder; checksum what is restored from those folders."""
     path = output_folder(spark, output, "models")
     saved = tables.write_table(load(spark, data_dir, "checkpoints"), path, CHECKPOINT_KEY)
-    shape = F.array_join(F.col("shape").cast("array<string>"), "x")
-    restored = checkpoints.latest_chunks(saved).withColumn("shape", shape)
-    arrays = {"value": "vals", "m": "adam_m", "v": "adam_v"}
-    checks = [F.sum((F.col("idx") + 1) * F.abs(name)).alias(f"{name}_check") for name in arrays]
-    values = tensor_values(restored, **arrays).groupBy("model", "tensor", "step", "shape")
-    return values.agg(F.count("value").alias("n_values"), *checks)
+    return checkpoints.tensor_checksums(checkpoints.latest_chunks(saved))
 
 
 LATEST_TENSOR_CHECKS_SQL = f"""

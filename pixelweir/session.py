@@ -3,8 +3,12 @@
 import io
 import weakref
 import zipfile
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from importlib import resources
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from pixelweir.sources import storage
@@ -47,6 +51,19 @@ def parallelism(spark: SparkSession) -> int:
     return max(chosen, spark.sparkContext.defaultParallelism)
 
 
+def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent actions side by side, so that small jobs do not leave the cluster idle.
+
+    Each inherits the caller's job group and staging scope. Returns their results in order.
+    """
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
+    return [action.result() for action in running]
+
+
 def _package_archive() -> bytes:
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w") as archive:

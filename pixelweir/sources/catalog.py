@@ -27,14 +27,16 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, table: str) -> str:
+    return f"{data_dir}/{table}.parquet"
+
+
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Scan ``<data_dir>/<table>.parquet``, which may be one file or a folder of files."""
-    return configure(spark).read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+    """Scan a table, which may be one file or a folder of files."""
+    return configure(spark).read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
 def watch(spark: SparkSession, inbox: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """Stream the Parquet files of a table as they are delivered anywhere below ``inbox``."""
-    reader = configure(spark).readStream.schema(SCHEMAS[table])
-    return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).parquet(
-        inbox
-    )
+    reader = configure(spark).readStream.option("maxFilesPerTrigger", files_per_batch)
+    return reader.schema(SCHEMAS[table]).parquet(inbox, recursiveFileLookup=True)

@@ -11,7 +11,7 @@ from numpy.typing import DTypeLike
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pixelweir.functions import whole_division
+from pixelweir.functions import sum_of, whole_division
 from pixelweir.network.adam import TrainingState
 from pixelweir.network.architecture import (
     CHUNK_SIZE,
@@ -23,7 +23,7 @@ from pixelweir.network.architecture import (
 )
 from pixelweir.network.model import Network
 from pixelweir.operators.partitioning import spread
-from pixelweir.sources import tables
+from pixelweir.sources import storage, tables
 from pixelweir.sources.decoding import expand
 
 CHECKPOINT_KEY = ["model", "step"]
@@ -31,6 +31,9 @@ MOMENTS = ["adam_m", "adam_v"]
 
 _CHUNKS_PER_FILE = 20
 
+# Trained values hardly ever repeat, so Parquet's attempt at a dictionary only costs time.
+_NO_DICTIONARY = {"parquet.enable.dictionary": False}
+
 
 class NoCompleteCheckpoint(LookupError):
     """There is nothing to restore."""
@@ -67,9 +70,10 @@ def audit(chunks: DataFrame) -> DataFrame:
 
 
 def latest_chunks(chunks: DataFrame) -> DataFrame:
-    """The chunks of each model's complete checkpoint of highest step."""
-    complete = _completeness(chunks).where("complete")
-    latest = complete.groupBy("model").agg(F.max("step").alias("step"))
+    """The chunks of each model's latest complete checkpoint. A model without one fails the job."""
+    none = F.raise_error(F.format_string("model '%s' has no complete checkpoint", "model"))
+    step = F.coalesce(F.max(F.when(F.col("complete"), F.col("step"))), none)
+    latest = _completeness(chunks).groupBy("model").agg(step.alias("step"))
     return chunks.join(latest, CHECKPOINT_KEY, "left_semi")
 
 
@@ -150,13 +154,30 @@ def tensor_values(chunks: DataFrame, **arrays: str) -> DataFrame:
     )
 
 
+def tensor_checksums(chunks: DataFrame) -> DataFrame:
+    """Each tensor's sum of ``(i + 1) * abs(value[i])``, and the same of its moments if saved."""
+    first = F.col("chunk").cast("double") * CHUNK_SIZE + 1
+
+    def checksum(column):
+        terms = F.transform(column, lambda value, offset: (first + offset) * F.abs(value))
+        return F.sum(F.when(F.array_size(column) > 0, sum_of(terms)))
+
+    shape = F.array_join(F.col("shape").cast("array<string>"), "x").alias("shape")
+    return chunks.groupBy("model", "tensor", "step", shape).agg(
+        F.sum(F.array_size("vals")).alias("n_values"),
+        checksum("vals").alias("value_check"),
+        checksum("adam_m").alias("m_check"),
+        checksum("adam_v").alias("v_check"),
+    )
+
+
 def weight_penalties(chunks: DataFrame) -> DataFrame:
     """The weight-decay term of each complete checkpoint, tensor by tensor and in total."""
     decay = F.create_map(*(F.lit(item) for pair in WEIGHT_DECAY.items() for item in pair))
-    weights = tensor_values(chunks.where(F.col("tensor").isin(*WEIGHT_DECAY)), value="vals")
     return (
-        weights.groupBy(*CHECKPOINT_KEY, "tensor")
-        .agg(F.sum(F.col("value") * F.col("value")).alias("sum_squares"))
+        chunks.where(F.col("tensor").isin(*WEIGHT_DECAY))
+        .groupBy(*CHECKPOINT_KEY, "tensor")
+        .agg(F.sum(sum_of("vals", lambda value: value * value)).alias("sum_squares"))
         .join(_completeness(chunks).where("complete"), CHECKPOINT_KEY, "left_semi")
         .withColumn("decay", decay[F.col("tensor")])
         .withColumn("penalty", F.col("decay") * F.col("sum_squares") / 2)
@@ -209,7 +230,7 @@ class CheckpointStore:
             }
         about = {"layout": F.lit(state.network.layout), "position": F.lit(state.position)}
         chunks = chunk_table(self.spark, columns).withColumns(about)
-        tables.publish(chunks, f"{self.folder}/step={state.step}")
+        tables.publish(chunks, f"{self.folder}/step={state.step}", **_NO_DICTIONARY)
 
     def chunks(self, step: int) -> DataFrame:
         saved = self.spark.read.parquet(f"{self.folder}/step={step}")
@@ -225,3 +246,13 @@ class CheckpointStore:
 
     def restore_network(self, dtype: DTypeLike = np.float64) -> Network:
         return self.restore(dtype, moments=False).network
+
+
+def open_network(
+    spark: SparkSession, path: str, model: str, dtype: DTypeLike = np.float64
+) -> Network:
+    """A model's latest network from the path of a store or of a single table of chunks."""
+    store = CheckpointStore(spark, path, model)
+    if storage.exists(spark, store.folder) or not storage.exists(spark, path):
+        return store.restore_network(dtype)
+    return restore_weights(spark.read.parquet(path), model, dtype).network

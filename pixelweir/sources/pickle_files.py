@@ -1,6 +1,7 @@
 """Pickle exports: blocks of vectors, with images and labels in separate files."""
 
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -12,12 +13,11 @@ from pixelweir.codecs.vectors import as_matrix, pack_if_sound
 from pixelweir.domain import IMAGES_FOLDER, OK, PICKLE_LABEL_FOLDER, class_count
 from pixelweir.functions.labels import as_target
 from pixelweir.operators.pairing import Labelled, pair_by_position
-from pixelweir.operators.partitioning import attach, spread
+from pixelweir.operators.partitioning import attach
 from pixelweir.operators.ranking import running_totals
 from pixelweir.sources import shard_files, storage
 from pixelweir.sources.decoding import expand
 from pixelweir.sources.shard_files import FileKind
-from pixelweir.sources.tables import small_table
 
 FILE_KEY = ["split", "shard_id", "folder"]
 BLOCK_KEY = [*FILE_KEY, "block_no"]
@@ -40,21 +40,19 @@ def file_kinds(target: Column) -> list[FileKind]:
     ]
 
 
-def _blocks_of_file(uri: str) -> Iterator[dict]:
-    stream, _ = shard_files.open_file(uri)
-    with stream:
-        for block_no, payload in enumerate(block_files.read_blocks(stream)):
-            yield {"block_no": block_no, "payload": payload}
+def _numbered_blocks(stream: BinaryIO, _size: int) -> Iterator[dict]:
+    for block_no, payload in enumerate(block_files.read_blocks(stream)):
+        yield {"block_no": block_no, "payload": payload}
 
 
 def read_blocks(spark: SparkSession, root: str) -> DataFrame:
     """The still pickled blocks of an export's files, spread over the cluster."""
-    listed = [(f.split, f.shard, f.folder, f.uri) for f in shard_files.list_files(spark, root)]
-    numbered = {(split, shard, folder) for split, shard, folder, _ in listed if shard is not None}
-    if len(numbered) < len(listed):
+    files = shard_files.list_files(spark, root)
+    if len({(f.split, f.folder, f.shard) for f in files if f.shard is not None}) < len(files):
         raise ValueError(f"every file in a folder of {root} needs its own shard number")
-    files = small_table(spark, listed, "split string, shard_id long, folder string, uri string")
-    return spread(expand(files, "uri", _blocks_of_file, "block_no long, payload binary", 4))
+    schema = "block_no long, payload binary"
+    blocks = shard_files.read_binary(spark, files, _numbered_blocks, schema, batch_rows=4)
+    return blocks.select(*BLOCK_KEY, "payload")
 
 
 def count_vectors(blocks: DataFrame) -> DataFrame:

@@ -15,11 +15,11 @@ from pixelweir.domain import OK, class_count
 from pixelweir.functions import ColumnOrName
 from pixelweir.functions.labels import as_target, class_of
 from pixelweir.operators.pairing import Labelled
-from pixelweir.operators.partitioning import spread
+from pixelweir.operators.partitioning import scan_tasks, spread
 from pixelweir.sources import shard_files, storage
 from pixelweir.sources.decoding import expand
 from pixelweir.sources.shard_files import FileKind
-from pixelweir.sources.tables import accepted, rejected, small_table
+from pixelweir.sources.tables import accepted, rejected
 
 RECORD_KEY = ["file_id", "place"]
 FRAME_BYTES = framing.FRAME_BYTES
@@ -70,12 +70,6 @@ def _frames_of_content(content: bytes | None) -> Iterator[dict]:
         yield from _frames(io.BytesIO(content), len(content))
 
 
-def _frames_of_file(uri: str) -> Iterator[dict]:
-    stream, size = shard_files.open_file(uri)
-    with stream:
-        yield from _frames(stream, size)
-
-
 def unframe(files: DataFrame) -> DataFrame:
     """Cut each file's ``content`` into its records, checking both checksums.
 
@@ -83,21 +77,13 @@ def unframe(files: DataFrame) -> DataFrame:
     whether the file ended properly or names its first fault. Only this walk is sequential: the
     records of a long file are then spread over the cluster to be decoded.
     """
-    return spread(expand(files, "content", _frames_of_content, _FRAMES))
+    return spread(expand(files, "content", _frames_of_content, _FRAMES), scan_tasks(files))
 
 
 def read_frames(spark: SparkSession, root: str) -> DataFrame:
-    """``unframe`` for files below ``<root>/<split>/``, which are streamed and may have any size.
-
-    ``file_id`` numbers the files in order, and ``shard_id`` is the number in a file's name.
-    """
-    listed = enumerate(shard_files.list_files(spark, root))
-    files = small_table(
-        spark,
-        [(file_id, file.split, file.shard, file.uri) for file_id, file in listed],
-        "file_id long, split string, shard_id long, path string",
-    )
-    return spread(expand(files.withColumn("uri", F.col("path")), "uri", _frames_of_file, _FRAMES))
+    """``unframe`` for files below ``<root>/<split>/``, which are streamed and may have any size."""
+    files = shard_files.list_files(spark, root)
+    return shard_files.read_binary(spark, files, _frames, _FRAMES).drop("folder")
 
 
 def _decode(payload: bytes | None) -> Iterator[dict]:

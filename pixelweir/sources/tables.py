@@ -45,7 +45,11 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str) -> Data
 
 
 def publish(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    file_format: str = "parquet",
+    **options: object,
 ) -> None:
     """Write a table, replacing an earlier one, which is kept beside it as ``_replaced-*``."""
     spark = rows.sparkSession
@@ -53,7 +57,7 @@ def publish(
     if taken and not is_complete(spark, path):
         raise FileExistsError(f"{path} exists and is not a table that can be replaced")
     unfinished = storage.hidden_sibling(path, "unfinished")
-    rows.write.format(file_format).partitionBy(*partition_by).save(unfinished)
+    rows.write.format(file_format).partitionBy(*partition_by).save(unfinished, **options)
     mark_complete(spark, unfinished)
     if taken:
         storage.move(spark, path, storage.hidden_sibling(path, "replaced"))

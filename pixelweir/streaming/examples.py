@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from pixelweir.functions.images import unpack
+from pixelweir.session import concurrently
 from pixelweir.sources import raw_files, storage, tables
 from pixelweir.streaming import each_batch
 
@@ -17,11 +18,13 @@ def load_files(files: DataFrame, output: str) -> DataStreamWriter:
 
     @storage.staging_scope()
     def append(batch: DataFrame, number: int) -> None:
-        checked = storage.stage(raw_files.unpickle(batch))
-        examples = tables.accepted(checked).withColumn("image", unpack("image"))
-        rejects = tables.rejected(checked, *raw_files.ORIGIN, "split")
-        tables.append_once(examples, f"{output}/examples", number, ["split"])
-        tables.append_once(rejects, f"{output}/quarantine", number)
+        loaded = raw_files.sound_examples(batch)
+        examples = loaded.examples.withColumn("image", unpack("image"))
+        concurrently(
+            batch.sparkSession,
+            lambda: tables.append_once(examples, f"{output}/examples", number, ["split"]),
+            lambda: tables.append_once(loaded.rejects, f"{output}/quarantine", number),
+        )
 
     return each_batch(files, output, append)
 

@@ -16,6 +16,7 @@ from pixelweir.operators.partitioning import spread_small_scan
 from pixelweir.operators.scoring import score_with_each
 from pixelweir.operators.training import LocalSteps
 from pixelweir.operators.validation import sound_examples, sound_images, unsound_images, with_target
+from pixelweir.session import concurrently
 from pixelweir.sources import tables
 from pixelweir.streaming import each_batch
 
@@ -25,8 +26,11 @@ def classify(examples: DataFrame, model: TrainingState, output: str) -> DataStre
 
     def append(batch: DataFrame, number: int) -> None:
         predictions = predict(spread_small_scan(sound_images(batch)), model)
-        tables.append_once(predictions, f"{output}/predictions", number)
-        tables.append_once(unsound_images(batch), f"{output}/quarantine", number)
+        concurrently(
+            batch.sparkSession,
+            lambda: tables.append_once(predictions, f"{output}/predictions", number),
+            lambda: tables.append_once(unsound_images(batch), f"{output}/quarantine", number),
+        )
 
     return each_batch(examples, output, append)
 

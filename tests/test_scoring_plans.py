@@ -214,7 +214,7 @@ def test_inference_on_exports(spark, awkward_dir, output, plan, read, key):
         + (f"Label: {pair.label}, Prediction: {best}",)
         for pair, best in zip(pairs, logits.argmax(axis=1))
     ]
-    assert_rows(plan(spark, awkward_dir, output), expected)
+    assert_rows(plan(spark, awkward_dir, output=output), expected)
     written = [text.split(" ", 1)[1] for (text,) in rows(spark.read.text(f"{output}/lines"))]
     assert sorted(written) == sorted(row[-1] for row in expected)
     assert rows(spark.read.parquet(f"{output}/batch_accuracy").groupBy().sum("size")) == [(len(pairs),)]
