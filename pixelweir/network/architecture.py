@@ -71,6 +71,9 @@ class Widths:
 FULL = Widths(256, 128, 1024, 256)
 SLIM = Widths(16, 12, 96, 48)
 
+# Nearly as cheap as the slim network, and much quicker to learn from random weights.
+SMALL = Widths(16, 16, 128, 96)
+
 
 def check_size(parameters: int) -> None:
     """Refuse a network that is too large to be collected or broadcast."""

@@ -52,14 +52,18 @@ def map_images(
 
 
 def score(
-    rows: DataFrame, network: Network, suffix: str = "", keep_image: bool = False
+    rows: DataFrame,
+    network: Network,
+    suffix: str = "",
+    keep_image: bool = False,
+    with_loss: bool = True,
 ) -> DataFrame:
     """Add ``prediction``, its probability ``confidence`` and, given a ``target``, the ``loss``.
 
     A ``suffix`` on those names and ``keep_image`` let several networks score the same scan.
     """
     types = {"prediction": "int", "confidence": "double"}
-    if "target" in rows.columns:
+    if with_loss and "target" in rows.columns:
         types["loss"] = "double"
 
     def compute(network, batch):

@@ -26,6 +26,11 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _supplied_contexts = weakref.WeakSet()
 
 
+def get_session() -> SparkSession:
+    """The running session or a new one, configured."""
+    return configure(SparkSession.builder.appName(__package__).getOrCreate())
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Send this package to the executors and fill in the settings that nobody has chosen."""
     context = spark.sparkContext

@@ -8,7 +8,7 @@ or pass it to ``drain``.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 def with_progress(stream: DataFrame, output: str) -> DataStreamWriter:
@@ -22,6 +22,8 @@ def each_batch(
     return with_progress(stream, output).outputMode(mode).foreachBatch(handle)
 
 
-def drain(writer: DataStreamWriter) -> None:
-    """Process all that has arrived since the last run, then stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+def drain(writer: DataStreamWriter) -> StreamingQuery:
+    """Process all that has arrived since the last run, then stop. Returns the finished query."""
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query
