@@ -53,7 +53,7 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> Labelled:
 
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
-    stored = ingest.ingest_labelled(_export(spark, options), options.output)
+    stored = ingest.ingest_labelled(_export(spark, options), options.output, options.packed)
     stored.all_rows().groupBy("split", "status").count().orderBy("split", "status").show()
 
 
@@ -116,6 +116,7 @@ def _parser() -> argparse.ArgumentParser:
 
     option = export_command("import", _import, "load an export into a typed table")
     option("--input", required=True, help="folder of the export")
+    option("--packed", action="store_true", help="store images as bytes, which is much faster")
 
     option = export_command("train", _train, "train on an export, or resume a stopped run")
     option("--input", required=True, help="folder of the export")

@@ -75,18 +75,20 @@ def _fields(message: bytes, wanted: int, wire_types=(_DELIMITED,)) -> Iterator[b
 
 
 def _integers(packed: bytes) -> np.ndarray:
-    octets = np.frombuffer(packed, np.uint8)
-    ends = np.flatnonzero(octets < _MORE)
-    extra = np.diff(ends, prepend=-1) - 1
-    longest = extra.max(initial=0)
-    if longest >= _LONGEST_VARINT:
-        raise MalformedMessage("an integer does not end")
-    values = octets.take(ends).astype(np.int64)
-    for back in range(1, longest + 1):
-        longer = extra >= back
-        values <<= longer * np.uint8(7)
-        values |= (octets.take(ends - back, mode="clip") & _MORE - 1) * longer
-    return values
+    """Decode all varints at once, from their last bytes backwards."""
+    octets = np.frombuffer(b"\0" + packed, np.uint8)
+    position = np.flatnonzero(octets < _MORE)[1:]
+    values, goes_on = octets.take(position).astype(np.uint16), np.uint8(1)
+    for length in range(1, _LONGEST_VARINT + 1):
+        position -= 1
+        earlier = octets.take(position, mode="clip")
+        goes_on = goes_on & earlier >> 7
+        if not goes_on.any():
+            return values
+        if length == 2:
+            values = values.astype(np.int64)
+        values = values << 7 * goes_on | (earlier - _MORE) * goes_on
+    raise MalformedMessage("an integer does not end")
 
 
 def decode(payload: bytes) -> dict[str, np.ndarray]:

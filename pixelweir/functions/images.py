@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pixelweir.codecs.vectors import as_column, as_matrix, packed_rows, scattered
-from pixelweir.domain import CHANNELS, IMAGE_SIZE, MAX_PIXEL, OK
+from pixelweir.domain import CHANNELS, IMAGE_SIZE, MAX_PIXEL
 from pixelweir.functions import ColumnOrName, is_vector_within
 from pixelweir.network import layers
 from pixelweir.network.model import image_maps
@@ -24,17 +24,6 @@ def is_sound_image(image: ColumnOrName) -> Column:
     return is_vector_within(image, IMAGE_SIZE, 0, MAX_PIXEL)
 
 
-def image_status(image: ColumnOrName) -> Column:
-    """``ok``, or the first reason why an array is not a sound image."""
-    return (
-        F.when(is_sound_image(image), OK)
-        .when(F.isnull(image), "no_image")
-        .when(F.array_size(image) != IMAGE_SIZE, "bad_width")
-        .when(F.exists(image, F.isnull), "null_pixel")
-        .otherwise("pixel_range")
-    )
-
-
 def over_pixels(
     image: ColumnOrName, compute: Callable[[np.ndarray], pa.Array], returns: str
 ) -> Column:

@@ -80,19 +80,16 @@ def to_prediction_line(time: ColumnOrName, label: ColumnOrName, prediction: Colu
     return F.format_string("%s Label: %d, Prediction: %d", to_utc_text(time), label, prediction)
 
 
-def parse_prediction_line(line: ColumnOrName) -> dict[str, Column]:
-    """The ``scored_at``, ``label`` and ``prediction`` of a line, all null unless well formed."""
+def prediction_time(line: ColumnOrName) -> Column:
+    """The time of a prediction line, read as UTC, or null unless the whole line is well formed."""
     time = F.concat(F.substring_index(line, " ", 1), F.lit("Z")).try_cast("timestamp")
-    scored_at = F.when(as_col(line).rlike(_PREDICTION_LINE), time)
+    return F.when(as_col(line).rlike(_PREDICTION_LINE), time)
 
-    def last_number(text):
-        return F.when(scored_at.isNotNull(), F.substring_index(text, " ", -1).try_cast("int"))
 
-    return {
-        "scored_at": scored_at,
-        "label": last_number(F.substring_index(line, ",", 1)),
-        "prediction": last_number(line),
-    }
+def prediction_classes(line: ColumnOrName) -> dict[str, Column]:
+    """The ``label`` and ``prediction`` of a well-formed prediction line."""
+    ending_in = {"label": F.substring_index(line, ",", 1), "prediction": line}
+    return {k: F.substring_index(text, " ", -1).try_cast("int") for k, text in ending_in.items()}
 
 
 def clean_tag(tag: ColumnOrName) -> Column:

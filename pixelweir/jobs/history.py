@@ -44,6 +44,7 @@ def export_prediction_lines(logit_rows: DataFrame, output: str) -> DataFrame:
     """
     line = to_prediction_line("scored_at", "label", "prediction").alias("line")
     lines = decode_scores(logit_rows).select("score_id", "run_id", line)
-    stored = tables.write_table(lines.hint("rebalance", "run_id"), f"{output}/scores")
-    tables.publish(stored.drop("score_id"), f"{output}/lines", ["run_id"], "text")
+    stored = tables.write_table(lines, f"{output}/scores")
+    by_run = stored.drop("score_id").hint("rebalance", "run_id")
+    tables.publish(by_run, f"{output}/lines", ["run_id"], "text")
     return stored

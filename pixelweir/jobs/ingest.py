@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelweir.domain import OK
-from pixelweir.functions.images import unpack
 from pixelweir.operators.evaluation import LINE_KEY, is_correct, parse_predictions
 from pixelweir.operators.pairing import Labelled
-from pixelweir.operators.validation import check_examples
+from pixelweir.operators.validation import check_examples, for_storage
 from pixelweir.session import concurrently
 from pixelweir.sources import labeled_lines, record_files, storage
 from pixelweir.sources.tables import accepted, rejected, write_table
@@ -37,19 +36,15 @@ def _store(sound: DataFrame, others: DataFrame, output: str) -> Ingested:
     return Ingested(*written)
 
 
-def _typed(examples: DataFrame) -> DataFrame:
-    return examples.withColumn("image", unpack("image"))
-
-
 def ingest_examples(examples: DataFrame, output: str, strict: bool = False) -> Ingested:
     """Check an image table. In strict mode a bad row fails the job before anything is published."""
     checked = check_examples(examples, strict).withColumn("width", F.array_size("image"))
     return _store(accepted(checked), rejected(checked, *examples.columns, "width"), output)
 
 
-def ingest_labelled(labelled: Labelled, output: str) -> Ingested:
+def ingest_labelled(labelled: Labelled, output: str, keep_packed: bool = False) -> Ingested:
     """Store the examples of an export, such as those of ``formats.read_export``."""
-    return _store(_typed(labelled.examples), labelled.rejects, output)
+    return _store(for_storage(labelled.examples, keep_packed), labelled.rejects, output)
 
 
 @storage.staging_scope()
@@ -57,7 +52,8 @@ def ingest_labeled_lines(lines: DataFrame, output: str, label_kind: str = "fine"
     """Parse label-bar-pixels lines. The quarantine keeps the text of the lines in it."""
     parsed = labeled_lines.parse(lines, label_kind)
     checked = storage.stage(parsed.withColumn("line", F.when(F.col("status") != OK, F.col("line"))))
-    return _store(_typed(accepted(checked).drop("line")), rejected(checked, *lines.columns), output)
+    examples = for_storage(accepted(checked).drop("line"))
+    return _store(examples, rejected(checked, *lines.columns), output)
 
 
 @storage.staging_scope()
@@ -65,7 +61,8 @@ def ingest_records(frames: DataFrame, output: str, label_kind: str = "fine") ->
     """Decode records. A quarantined row with an ``ending`` names a damaged file and its fault."""
     checked = storage.stage(record_files.check_records(frames, label_kind))
     evidence = checked.drop("image", "target", "label", "status").columns
-    return _store(_typed(accepted(checked).drop("ending")), rejected(checked, *evidence), output)
+    examples = for_storage(accepted(checked).drop("ending"))
+    return _store(examples, rejected(checked, *evidence), output)
 
 
 @storage.staging_scope()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pixelweir.domain import FINE_CLASSES, OK
 from pixelweir.functions import labels
-from pixelweir.functions.text import clean_tag, parse_prediction_line
+from pixelweir.functions.text import clean_tag, prediction_classes, prediction_time
 from pixelweir.operators.partitioning import with_group_sums
 from pixelweir.operators.ranking import running_totals
 from pixelweir.operators.validation import label_status
@@ -125,8 +125,10 @@ def per_split(scores: DataFrame, examples: DataFrame) -> DataFrame:
 
 def parse_predictions(lines: DataFrame) -> DataFrame:
     """Add ``scored_at``, ``label`` and ``prediction``, which are null unless ``well_formed``."""
-    parsed = lines.withColumns(parse_prediction_line("line"))
-    return parsed.withColumn("well_formed", F.isnotnull("scored_at"))
+    well_formed = F.isnotnull("scored_at")
+    classes = prediction_classes(F.when(well_formed, F.col("line")))
+    timed = lines.withColumn("scored_at", prediction_time("line"))
+    return timed.withColumns({**classes, "well_formed": well_formed})
 
 
 def per_run(lines: DataFrame) -> DataFrame:
@@ -156,31 +158,32 @@ def with_label_share(cells: DataFrame) -> DataFrame:
     return cells.withColumn("label_share", F.col("n") / row_total)
 
 
-def class_groups(examples: DataFrame) -> DataFrame:
-    """Each fine class's commonest ``coarse_label``, the lowest on ties: at most 100 rows."""
+def class_groups(examples: DataFrame) -> list[int | None]:
+    """For each fine class its commonest ``coarse_label``, the lowest on ties, if it has any."""
     votes = examples.where(label_status() == OK).groupBy("fine_label")
-    return votes.agg(F.mode("coarse_label", deterministic=True).alias("coarse_label"))
+    winners = dict(votes.agg(F.mode("coarse_label", deterministic=True)).collect())
+    return [winners.get(label) for label in range(FINE_CLASSES)]
 
 
-def per_group(cells: DataFrame, groups: DataFrame) -> DataFrame:
-    """Judge ``confusion_counts`` at the level of ``class_groups``."""
-    of_label = F.broadcast(groups.toDF("label", "coarse_label"))
-    of_prediction = F.broadcast(groups.toDF("prediction", "predicted_group"))
+def per_group(cells: DataFrame, groups: list[int | None]) -> DataFrame:
+    """Judge ``confusion_counts`` by ``class_groups``, leaving out labels without a group."""
+    group_of = F.lit(groups).cast("array<int>")
+    grouped = cells.withColumns(
+        {"coarse_label": group_of[F.col("label")], "predicted_group": group_of[F.col("prediction")]}
+    )
 
     def lines_where(condition):
         return F.sum(F.when(condition, F.col("n")).otherwise(0))
 
-    same_group = lines_where(F.col("predicted_group") == F.col("coarse_label"))
     return (
-        cells.join(of_label, "label")
-        .join(of_prediction, "prediction", "left")
-        .groupBy("run_id", "coarse_label")
+        grouped.groupBy("run_id", "coarse_label")
         .agg(
-            F.sum("n").alias("n_predictions"),
+            lines_where(F.isnotnull("coarse_label")).alias("n_predictions"),
             lines_where(is_correct()).alias("n_fine_correct"),
-            same_group.alias("n_coarse_correct"),
-            (same_group / F.sum("n")).alias("coarse_accuracy"),
+            lines_where(grouped.predicted_group == grouped.coarse_label).alias("n_coarse_correct"),
         )
+        .where(F.col("n_predictions") > 0)
+        .withColumn("coarse_accuracy", F.col("n_coarse_correct") / F.col("n_predictions"))
     )
 
 

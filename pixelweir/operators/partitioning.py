@@ -32,13 +32,17 @@ def spread_images(rows: DataFrame) -> DataFrame:
 
 
 def scan_tasks(scan: DataFrame) -> int:
-    """The number of tasks of a scan after ``spread_small_scan``."""
+    """An upper bound for the number of tasks of ``spread_small_scan(scan)``."""
     return max(scan.rdd.getNumPartitions(), parallelism(scan.sparkSession))
 
 
 def spread_small_scan(scan: DataFrame) -> DataFrame:
-    """Spread a file scan only if it has too few splits to keep the cluster busy."""
-    return scan if scan_tasks(scan) > parallelism(scan.sparkSession) else spread(scan)
+    """Spread the rows of a file scan only if it has few splits.
+
+    Those may be too few or too uneven to keep the cluster busy. Many splits balance themselves,
+    so a large input is not shuffled.
+    """
+    return scan if scan_tasks(scan) > 2 * parallelism(scan.sparkSession) else spread(scan)
 
 
 def attach(
@@ -65,8 +69,8 @@ def with_group_sums(
     Rows are salted by ``row_key``. Only one partial sum per group and salt meets in a window,
     and the totals return to the rows by a join on group and salt.
     """
-    salts = parallelism(rows.sparkSession)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_key), salts))
+    salt_bits = parallelism(rows.sparkSession).bit_length()
+    salted = rows.withColumn("_salt", F.shiftright(F.xxhash64(row_key), 64 - salt_bits))
     partial = salted.groupBy(*group, "_salt").agg(*(F.sum(v).alias(k) for k, v in sums.items()))
     totals = partial.withColumns({k: F.sum(k).over(Window.partitionBy(*group)) for k in sums})
     return salted.join(totals, [*group, "_salt"]).drop("_salt")

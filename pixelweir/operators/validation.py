@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from pixelweir.domain import CLASS_COUNTS, COARSE_CLASSES, FINE_CLASSES, OK, class_count
-from pixelweir.functions.images import image_status, is_sound_image, pack
+from pixelweir.domain import CLASS_COUNTS, COARSE_CLASSES, FINE_CLASSES, IMAGE_SIZE, OK, class_count
+from pixelweir.functions.images import is_sound_image, pack, unpack
 from pixelweir.functions.labels import is_class, one_hot
 
 
@@ -20,10 +20,34 @@ def label_status() -> Column:
     )
 
 
+def _is_packed(rows: DataFrame) -> bool:
+    return rows.schema["image"].dataType == BinaryType()
+
+
+def _has_sound_image(rows: DataFrame) -> Column:
+    return F.length("image").eqNullSafe(IMAGE_SIZE) if _is_packed(rows) else is_sound_image("image")
+
+
+def _image_fault(rows: DataFrame) -> Column:
+    missing = F.when(F.isnull("image"), "no_image")
+    if _is_packed(rows):
+        return missing.otherwise("bad_width")
+    return (
+        missing.when(F.array_size("image") != IMAGE_SIZE, "bad_width")
+        .when(F.exists("image", F.isnull), "null_pixel")
+        .otherwise("pixel_range")
+    )
+
+
+def check_images(rows: DataFrame, if_sound: Column | str = OK) -> DataFrame:
+    """Add a ``status`` that names the first reason why an image is not sound."""
+    status = F.when(_has_sound_image(rows), if_sound).otherwise(_image_fault(rows))
+    return rows.withColumn("status", status)
+
+
 def check_examples(examples: DataFrame, strict: bool = False) -> DataFrame:
     """Add each example's ``status``. In strict mode a row that is not ok fails the job."""
-    status = F.when(is_sound_image("image"), label_status()).otherwise(image_status("image"))
-    checked = examples.withColumn("status", status)
+    checked = check_images(examples, if_sound=label_status())
     if not strict:
         return checked
     complaint = F.format_string("example %s is not sound: %s", "example_id", "status")
@@ -33,13 +57,13 @@ def check_examples(examples: DataFrame, strict: bool = False) -> DataFrame:
 
 def sound_images(examples: DataFrame) -> DataFrame:
     """The rows with a sound image, whatever their labels."""
-    return examples.where(is_sound_image("image"))
+    return examples.where(_has_sound_image(examples))
 
 
 def unsound_images(examples: DataFrame) -> DataFrame:
     """The id of every other row, with the reason as ``status``."""
-    unsound = examples.where(~is_sound_image("image"))
-    return unsound.select("example_id", image_status("image").alias("status"))
+    unsound = examples.where(~_has_sound_image(examples))
+    return unsound.select("example_id", _image_fault(examples).alias("status"))
 
 
 def _of_splits(examples: DataFrame, splits: Sequence[str]) -> DataFrame:
@@ -81,6 +105,13 @@ def with_target(examples: DataFrame, label_kind: str = "fine") -> DataFrame:
 
 def packed(rows: DataFrame) -> DataFrame:
     """The same rows with their sound ``image`` packed, as it should be before a shuffle."""
-    if rows.schema["image"].dataType == BinaryType():
-        return rows
-    return rows.withColumn("image", pack("image"))
+    return rows if _is_packed(rows) else rows.withColumn("image", pack("image"))
+
+
+def for_storage(rows: DataFrame, keep_packed: bool = False) -> DataFrame:
+    """Packed rows as they are written to a table.
+
+    ``array<int>`` is what SQL can work with. Packed images are written and read several times
+    faster, and every operator here accepts them too.
+    """
+    return rows if keep_packed else rows.withColumn("image", unpack("image"))

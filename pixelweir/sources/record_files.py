@@ -15,7 +15,7 @@ from pixelweir.domain import OK, class_count
 from pixelweir.functions import ColumnOrName
 from pixelweir.functions.labels import as_target, class_of
 from pixelweir.operators.pairing import Labelled
-from pixelweir.operators.partitioning import scan_tasks, spread
+from pixelweir.operators.partitioning import spread_small_scan
 from pixelweir.sources import shard_files, storage
 from pixelweir.sources.decoding import expand
 from pixelweir.sources.shard_files import FileKind
@@ -74,10 +74,10 @@ def unframe(files: DataFrame) -> DataFrame:
     """Cut each file's ``content`` into its records, checking both checksums.
 
     Gives each record's ``place`` and ``payload``, and after them one row whose ``ending`` says
-    whether the file ended properly or names its first fault. Only this walk is sequential: the
-    records of a long file are then spread over the cluster to be decoded.
+    whether the file ended properly or names its first fault. Only this walk is sequential. Where
+    one long file could hold up the job, the records are then spread to be decoded.
     """
-    return spread(expand(files, "content", _frames_of_content, _FRAMES), scan_tasks(files))
+    return spread_small_scan(expand(files, "content", _frames_of_content, _FRAMES))
 
 
 def read_frames(spark: SparkSession, root: str) -> DataFrame:
@@ -97,7 +97,7 @@ def _decode(payload: bytes | None) -> Iterator[dict]:
         return
     image, label = lists.get("image", _NO_VALUES), lists.get("label", _NO_VALUES)
     sizes = {"payload_bytes": len(payload), "image_width": len(image), "label_width": len(label)}
-    yield sizes | {"image": pack_if_sound(image), "target": label}
+    yield sizes | {"image": pack_if_sound(image), "target": label.astype(np.int64)}
 
 
 def deserialize(frames: DataFrame, label_kind: str = "fine") -> DataFrame:

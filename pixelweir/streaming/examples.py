@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from pixelweir.functions.images import unpack
+from pixelweir.operators.validation import for_storage
 from pixelweir.session import concurrently
 from pixelweir.sources import raw_files, storage, tables
 from pixelweir.streaming import each_batch
@@ -19,7 +19,7 @@ def load_files(files: DataFrame, output: str) -> DataStreamWriter:
     @storage.staging_scope()
     def append(batch: DataFrame, number: int) -> None:
         loaded = raw_files.sound_examples(batch)
-        examples = loaded.examples.withColumn("image", unpack("image"))
+        examples = for_storage(loaded.examples)
         concurrently(
             batch.sparkSession,
             lambda: tables.append_once(examples, f"{output}/examples", number, ["split"]),

@@ -178,3 +178,9 @@ def test_strict_validation_fails_on_a_bad_row_and_publishes_nothing(spark, awkwa
         ingest_examples(examples, output, strict=True)
     assert not storage.exists(spark, f"{output}/accepted")
     assert ingest_examples(validation.sound_examples(examples), output, True).quarantine.isEmpty()
+
+
+def test_packed_tables_are_checked_too(spark):
+    table = small_table(spark, [(1, bytes(3072)), (2, b"short"), (3, None)], "id int, image binary")
+    statuses = validation.check_images(table).drop("image")
+    assert rows(statuses) == [(1, "ok"), (2, "bad_width"), (3, "no_image")]
