@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 from pixelweir import plans
 from pixelweir.domain import CLASS_COUNTS
 from pixelweir.jobs import infer, ingest, prepare, train
+from pixelweir.jobs.runs import Run
 from pixelweir.network.adam import LEARNING_RATE
 from pixelweir.network.architecture import FULL, SLIM
 from pixelweir.network.model import LAYOUTS
@@ -69,7 +70,7 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     )
     widths = replace(WIDTHS[options.widths], classes=CLASS_COUNTS[options.labels])
     start = train.fresh_state(widths, options.seed, options.layout)
-    run = train.Run(spark, options.output)
+    run = Run(spark, options.output)
     final = train.train_on_export(_export(spark, options), start, run, settings)
     print(f"saved step {final.step} in {run.store.path}")
 
@@ -105,7 +106,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description, description=description)
         command.set_defaults(action=action)
         command.add_argument("--output", required=True, help="folder to write to")
-        command.add_argument("--format", default="csv", choices=[*formats.FORMATS, *formats.ALIASES])
+        command.add_argument("--format", default="csv", choices=formats.NAMES)
         command.add_argument("--labels", default="fine", choices=CLASS_COUNTS)
         return command.add_argument
 
@@ -139,10 +140,11 @@ def _parser() -> argparse.ArgumentParser:
     option("--batch-size", type=int, default=BATCH_SIZE, help="examples per logged accuracy")
 
     known = dict(sorted(available_plans().items()))
+    purposes = [f"{name:28}{plan.__doc__.splitlines()[0]}" for name, plan in known.items()]
     command = commands.add_parser(
         "plan",
         help="run a ready-made plan over a folder of tables",
-        epilog="\n".join(f"{name:28}{plan.__doc__.splitlines()[0]}" for name, plan in known.items()),
+        epilog="\n".join(purposes),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     command.set_defaults(action=_run_plan)

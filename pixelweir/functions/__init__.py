@@ -13,7 +13,7 @@ def as_col(column: ColumnOrName) -> Column:
 
 
 def whole_division(dividend: ColumnOrName, divisor: ColumnOrName | int) -> Column:
-    """Divide non-negative integers and round down, exactly also beyond 2**53."""
+    """The whole part of a quotient of non-negative integers, exact also beyond 2**53."""
     divisor = F.lit(divisor) if isinstance(divisor, int) else as_col(divisor)
     return F.call_function("div", as_col(dividend), divisor)
 

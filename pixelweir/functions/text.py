@@ -30,9 +30,8 @@ def vector_width(line: ColumnOrName) -> Column:
 
 def is_number_line(line: ColumnOrName) -> Column:
     """Whether every field is a decimal number. Words such as ``nan`` are not."""
-    # Plain digits are by far the commonest field, and trying them first is several times faster.
-    field = rf"(?:[0-9]++(?=,)|{_NUMBER})"
-    return as_col(line).rlike(rf"\A(?:[0-9]++,)*+{field}(?:,{field})*+\z")
+    # Plain digits are by far the commonest field, and skipping them first is several times faster.
+    return as_col(line).rlike(rf"\A(?:[0-9]++,)*+{_NUMBER}(?:,{_NUMBER})*+\z")
 
 
 def parse_numbers(line: ColumnOrName) -> Column:
@@ -49,8 +48,8 @@ def parse_integer(field: ColumnOrName) -> Column:
 def parse_image(line: ColumnOrName) -> Column:
     """A line of pixels as a struct of its ``status`` and, if that is ok, the packed ``image``.
 
-    Splitting and casting in the JVM makes an object of each of the 3,072 fields, and takes about
-    ten times as long as this.
+    Splitting and casting in the JVM makes an object of each of the 3,072 fields, and takes
+    several times as long as this.
     """
     return F.arrow_udf(pixel_text.parse_lines, "struct<status: string, image: binary>")(line)
 

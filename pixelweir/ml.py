@@ -1,6 +1,7 @@
 """The classifier as a stage of a ``pyspark.ml`` pipeline."""
 
 import uuid
+from dataclasses import replace
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -11,9 +12,12 @@ from pyspark.sql import functions as F
 
 from pixelweir.domain import FINE_CLASSES
 from pixelweir.functions.labels import one_hot
-from pixelweir.jobs.train import Run, TrainingSettings, fresh_state, train
+from pixelweir.jobs.classifiers import SMALL_SETTINGS
+from pixelweir.jobs.runs import Run
+from pixelweir.jobs.train import fresh_state, train
 from pixelweir.network.architecture import SMALL, Widths
 from pixelweir.operators.scoring import score
+from pixelweir.operators.validation import packed
 from pixelweir.session import configure
 from pixelweir.sources import storage
 
@@ -69,35 +73,36 @@ class ImageClassifier(
         self._setDefault(
             inputCol="image",
             seed=0,
-            stepSize=2e-3,
+            stepSize=SMALL_SETTINGS.rate,
             classes=FINE_CLASSES,
             widths=[SMALL.conv1, SMALL.conv2, SMALL.local3, SMALL.local4],
             layout="chw",
             epochs=10,
-            batchSize=20,
+            batchSize=SMALL_SETTINGS.batch_size,
             workers=0,
             runsPath="",
         )
         self._set(**params)
 
+    @storage.staging_scope()
     def _fit(self, dataset: DataFrame) -> ImageClassifierModel:
         spark, chosen = configure(dataset.sparkSession), self.getOrDefault
         folder = chosen(self.runsPath) or storage.new_folder(spark, "runs")
         run = Run(spark, f"{folder}/{uuid.uuid4().hex}")
         widths = Widths(*chosen(self.widths), chosen(self.classes))
         examples = dataset.select(
+            F.monotonically_increasing_id().alias("row"),
             F.col(self.getInputCol()).alias("image"),
             one_hot(F.col(self.getLabelCol()).cast("int"), widths.classes).alias("target"),
         )
-        settings = TrainingSettings(
+        settings = replace(
+            SMALL_SETTINGS,
             batch_size=chosen(self.batchSize),
             epochs=chosen(self.epochs),
             workers=chosen(self.workers) or None,
             rate=self.getStepSize(),
-            save_every=8,
-            log_activations=False,
             seed=self.getSeed(),
         )
         start = fresh_state(widths, self.getSeed(), chosen(self.layout), scale_by_fan_in=True)
-        train(examples, start, run, settings)
+        train(storage.stage(packed(examples)), start, run, settings)
         return ImageClassifierModel(inputCol=self.getInputCol(), runPath=run.path)

@@ -24,6 +24,12 @@ from pixelweir.operators.scoring import map_images, share
 QUANTILE_POINTS = 64
 
 
+def _activations(network: Network, pixels: np.ndarray) -> dict[str, np.ndarray]:
+    """Each layer's activations, shaped (position, image, channel)."""
+    outputs = network.forward(pixels).outputs
+    return {layer: outputs[layer].reshape(-1, *outputs[layer].shape[-2:]) for layer in LAYERS}
+
+
 def _layer_partials(
     images: DataFrame,
     network: Network,
@@ -31,18 +37,15 @@ def _layer_partials(
     schema: str,
     layers: Sequence[str] = tuple(LAYERS),
 ) -> DataFrame:
-    """One row per layer and pass, from activations shaped (position, image, channel)."""
+    """One row per layer and pass, which ``condense`` makes of the layer's activations."""
     shared = share(images.sparkSession, network)
     declared = StructType.fromDDL(f"layer string, {schema}")
     arrow_schema = to_arrow_schema(declared)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rebatched(batches, PASS_SIZE):
-            outputs = shared.value.forward(as_matrix(batch["image"])).outputs
-            rows = []
-            for layer in layers:
-                values = outputs[layer].reshape(-1, *outputs[layer].shape[-2:])
-                rows.append({"layer": layer, **condense(layer, values)})
+            found = _activations(shared.value, as_matrix(batch["image"]))
+            rows = [{"layer": layer, **condense(layer, found[layer])} for layer in layers]
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     return images.select("image").mapInArrow(run, declared)
@@ -51,11 +54,10 @@ def _layer_partials(
 def sparsity(images: DataFrame, network: Network, by: Sequence[str] = ()) -> DataFrame:
     """The share of each layer's activations that are exactly zero, for each group of images."""
 
-    def compute(network, batch):
-        outputs = network.forward(as_matrix(batch["image"])).outputs
-        zeros = [(outputs[layer] == 0).reshape(-1, *outputs[layer].shape[-2:]) for layer in LAYERS]
+    def compute(network, pixels):
+        zeros = [values == 0 for values in _activations(network, pixels).values()]
         return {
-            "n_values": np.tile([mask.size // len(batch) for mask in zeros], (len(batch), 1)),
+            "n_values": np.tile([mask.size // len(pixels) for mask in zeros], (len(pixels), 1)),
             "n_zero": np.column_stack([mask.sum(0, dtype=np.int32).sum(1) for mask in zeros]),
         }
 

@@ -166,7 +166,7 @@ def class_groups(examples: DataFrame) -> list[int | None]:
 
 
 def per_group(cells: DataFrame, groups: list[int | None]) -> DataFrame:
-    """Judge ``confusion_counts`` by ``class_groups``, leaving out labels without a group."""
+    """Sum up ``confusion_counts`` by ``class_groups``, leaving out labels without a group."""
     group_of = F.lit(groups).cast("array<int>")
     grouped = cells.withColumns(
         {"coarse_label": group_of[F.col("label")], "predicted_group": group_of[F.col("prediction")]}

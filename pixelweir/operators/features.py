@@ -4,7 +4,6 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixelweir.codecs.vectors import as_matrix
 from pixelweir.network import layers
 from pixelweir.network.model import STAGES, Network
 from pixelweir.operators.scoring import map_images
@@ -15,8 +14,8 @@ def stage_outputs(rows: DataFrame, network: Network, stage: str) -> DataFrame:
     if stage not in STAGES:
         raise ValueError(f"stage must be one of {list(STAGES)}, not {stage!r}")
 
-    def compute(network, batch):
-        output = network.forward(as_matrix(batch["image"]), until=stage).outputs[stage]
+    def compute(network, pixels):
+        output = network.forward(pixels, until=stage).outputs[stage]
         return {"features": output if output.ndim == 2 else layers.flatten(output)[0]}
 
     return map_images(rows, network, compute, "features array<double>")
@@ -25,8 +24,8 @@ def stage_outputs(rows: DataFrame, network: Network, stage: str) -> DataFrame:
 def class_scores(rows: DataFrame, network: Network) -> DataFrame:
     """Add the ``logit`` and ``probability`` of every class, and the ``prediction``."""
 
-    def compute(network, batch):
-        logits = network.forward(as_matrix(batch["image"])).logits
+    def compute(network, pixels):
+        logits = network.forward(pixels).logits
         probabilities = np.exp(layers.log_softmax(logits))
         return {"logit": logits, "probability": probabilities, "prediction": logits.argmax(axis=1)}
 
@@ -45,9 +44,8 @@ def _weighted_by_position(values: np.ndarray) -> np.ndarray:
 def filter_responses(rows: DataFrame, network: Network) -> DataFrame:
     """Summarize each first-layer filter's responses, without and with bias and rectification."""
 
-    def compute(network, batch):
-        inputs = network.inputs(as_matrix(batch["image"]))
-        maps, _ = layers.convolve_patches(inputs, network.tensors["conv1/weights"])
+    def compute(network, pixels):
+        maps, _ = layers.convolve_patches(network.inputs(pixels), network.tensors["conv1/weights"])
         responses = _by_position(maps)
         rectified = np.maximum(responses + network.tensors["conv1/biases"], 0)
         return {
@@ -68,8 +66,8 @@ def filter_responses(rows: DataFrame, network: Network) -> DataFrame:
 def normalized_responses(rows: DataFrame, network: Network) -> DataFrame:
     """Summarize each channel of the first block after pooling and after normalization."""
 
-    def compute(network, batch):
-        outputs = network.forward(as_matrix(batch["image"]), until="norm1").outputs
+    def compute(network, pixels):
+        outputs = network.forward(pixels, until="norm1").outputs
         normed = _by_position(outputs["norm1"])
         return {
             "pooled_sum": _by_position(outputs["pool1"]).sum(axis=0),

@@ -77,25 +77,33 @@ def with_group_sums(
 
 
 @contextmanager
-def feed(rows: DataFrame, n_rows: int, lanes: int) -> Iterator[Callable[[int], DataFrame]]:
+def feed(
+    rows: DataFrame, n_rows: int, lanes: int, ordered: bool = True
+) -> Iterator[Callable[[int], DataFrame]]:
     """Lay rows out so that one ``part`` can be read without scanning the others.
 
-    Yields a function from a part's number to its rows, with one partition per ``lane``, sorted by
-    ``place``. A small feed is shuffled once and cached. A large one is written with a folder per
-    part, and each part is shuffled when its turn comes.
+    Yields a function from a part's number to its rows, in at most ``lanes`` partitions. If
+    ``ordered``, each partition is one ``lane``, sorted by ``place``. A small feed is shuffled once
+    and cached. A large one is written to the shared folder, with a folder per part.
     """
 
     def in_lanes(some: DataFrame) -> DataFrame:
         placed = some.repartitionById(lanes, F.col("lane").cast("int"))
-        return placed.sortWithinPartitions("part", "place").drop("lane", "place")
-
-    if n_rows > lanes * IMAGES_PER_TASK:
-        with storage.staging_scope():
-            stored = storage.stage(rows.hint("rebalance", "part"), ["part"])
-            yield lambda part: in_lanes(stored.where(F.col("part") == part)).drop("part")
+        return placed.sortWithinPartitions("part", "place")
+
+    if n_rows <= lanes * IMAGES_PER_TASK:
+        cached = in_lanes(rows).persist()
+        try:
+            yield lambda part: cached.where(F.col("part") == part)
+        finally:
+            cached.unpersist()
         return
-    cached = in_lanes(rows).persist()
-    try:
-        yield lambda part: cached.where(F.col("part") == part).drop("part")
-    finally:
-        cached.unpersist()
+
+    with storage.staging_scope():
+        stored = storage.stage(rows.repartition("part", "lane"), ["part"])
+
+        def read(part: int) -> DataFrame:
+            of_part = stored.where(F.col("part") == part)
+            return in_lanes(of_part) if ordered else of_part.coalesce(lanes)
+
+        yield read

@@ -73,6 +73,7 @@ def sample_per_split(examples: DataFrame, size: int, seed: int = 0) -> DataFrame
 
     Those with the lowest seeded hash of their id are drawn, so row order does not matter.
     """
-    ids = examples.select("split", "example_id", F.xxhash64(F.lit(seed), "example_id").alias("draw"))
+    draw = F.xxhash64(F.lit(seed), "example_id").alias("draw")
+    ids = examples.select("split", "example_id", draw)
     drawn = rank(ids, ["draw", "example_id"], ["split"]).where(F.col("ordinal") < size)
     return attach(examples, drawn.select("example_id", "total"), ["example_id"])

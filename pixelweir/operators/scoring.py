@@ -23,66 +23,68 @@ def share(spark: SparkSession, network: Network) -> Broadcast:
     return spark.sparkContext.broadcast(network)
 
 
-def map_images(
-    rows: DataFrame,
-    network: Network,
-    compute: Callable[[Network, pa.RecordBatch], Columns],
-    schema: str,
-    keep_image: bool = False,
+def _add_columns(
+    rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], schema: str, keep_image: bool
 ) -> DataFrame:
-    """Add the columns of ``schema``, which ``compute`` gives for a few rows at a time.
-
-    Every ``image`` must be sound. All other columns pass through, so select the needed ones first.
-    """
-    shared = share(rows.sparkSession, network)
     added = StructType.fromDDL(schema)
     added_fields = to_arrow_schema(added)
     kept = (rows if keep_image else rows.drop("image")).schema
     kept_names = kept.names
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rebatched(batches, PASS_SIZE):
-            results, output = compute(shared.value, batch), batch.select(kept_names)
+            results, output = compute(batch), batch.select(kept_names)
             for field in added_fields:
                 column = as_column(results[field.name]).cast(field.type)
                 output = output.append_column(field, column)
             yield output
 
-    return rows.mapInArrow(run, StructType(kept.fields + added.fields))
+    return rows.mapInArrow(add_columns, StructType(kept.fields + added.fields))
 
 
-def score(
+def map_images(
     rows: DataFrame,
     network: Network,
-    suffix: str = "",
+    compute: Callable[[Network, np.ndarray], Columns],
+    schema: str,
+) -> DataFrame:
+    """Replace ``image`` by the columns that ``compute`` gives for a matrix of a few images.
+
+    Every image must be sound. All other columns pass through, so select the needed ones first.
+    """
+    shared = share(rows.sparkSession, network)
+    return _add_columns(
+        rows, lambda batch: compute(shared.value, as_matrix(batch["image"])), schema, False
+    )
+
+
+def score(
+    rows: DataFrame,
+    network: Network | Mapping[str, Network],
     keep_image: bool = False,
     with_loss: bool = True,
 ) -> DataFrame:
     """Add ``prediction``, its probability ``confidence`` and, given a ``target``, the ``loss``.
 
-    A ``suffix`` on those names and ``keep_image`` let several networks score the same scan.
+    Several networks by name score the rows in one pass. Their columns end in ``_<name>``.
     """
+    several = isinstance(network, Mapping)
+    by_suffix = {f"_{name}": one for name, one in network.items()} if several else {"": network}
+    shared = {suffix: share(rows.sparkSession, one) for suffix, one in by_suffix.items()}
     types = {"prediction": "int", "confidence": "double"}
     if with_loss and "target" in rows.columns:
         types["loss"] = "double"
 
-    def compute(network, batch):
-        logits = network.forward(as_matrix(batch["image"])).logits.astype(np.float64)
-        results = {
-            "prediction": logits.argmax(axis=1),
-            "confidence": np.exp(layers.log_softmax(logits).max(axis=1)),
-        }
-        if "loss" in types:
-            targets = as_matrix(batch["target"], network.classes)
-            results["loss"] = layers.cross_entropy(logits, targets)
-        return {name + suffix: values for name, values in results.items()}
-
-    schema = ", ".join(f"{name}{suffix} {kind}" for name, kind in types.items())
-    return map_images(rows, network, compute, schema, keep_image)
-
-
-def score_with_each(rows: DataFrame, networks: Mapping[str, Network]) -> DataFrame:
-    """Score one scan with several networks. Their columns end in ``_<name>``."""
-    for remaining, (name, network) in zip(range(len(networks), 0, -1), networks.items()):
-        rows = score(rows, network, f"_{name}", keep_image=remaining > 1)
-    return rows
+    def compute(batch: pa.RecordBatch) -> Columns:
+        pixels, results = as_matrix(batch["image"]), {}
+        for suffix, broadcast in shared.items():
+            logits = broadcast.value.forward(pixels).logits.astype(np.float64)
+            results[f"prediction{suffix}"] = logits.argmax(axis=1)
+            results[f"confidence{suffix}"] = np.exp(layers.log_softmax(logits).max(axis=1))
+            if "loss" in types:
+                targets = as_matrix(batch["target"], logits.shape[1])
+                results[f"loss{suffix}"] = layers.cross_entropy(logits, targets)
+        return results
+
+    fields = [f"`{name}{suffix}` {kind}" for suffix in shared for name, kind in types.items()]
+    return _add_columns(rows, compute, ", ".join(fields), keep_image)

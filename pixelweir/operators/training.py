@@ -113,7 +113,8 @@ class BatchTotals:
         return self.state.updated(self.sums, int(self.fit.examples), rate)
 
     def summary(self, rate: float) -> StepSummary:
-        penalty, activations = weight_penalty(self.state.network.tensors), self.sums.get("activations")
+        penalty = weight_penalty(self.state.network.tensors)
+        activations = self.sums.get("activations")
         return StepSummary(self.state.step, rate, self.fit, penalty, self.held_out, activations)
 
 
@@ -227,8 +228,6 @@ def _step_summaries(sums: Tensors, rate: Rate) -> list[StepSummary]:
     summaries = []
     for step, logged in sorted(by_step.items()):
         fit, held_out = Fit(*logged["fit"]), Fit(*logged.get("held_out", ()))
-        penalty = logged["penalty"][0] / fit.examples
-        summaries.append(
-            StepSummary(step, rate_at(rate, step), fit, penalty, held_out, logged.get("activations"))
-        )
+        penalty, counts = logged["penalty"][0] / fit.examples, logged.get("activations")
+        summaries.append(StepSummary(step, rate_at(rate, step), fit, penalty, held_out, counts))
     return summaries

@@ -78,7 +78,7 @@ def sound_examples(examples: DataFrame, *splits: str) -> DataFrame:
 def check_labels(
     examples: DataFrame, class_counts: Mapping[str, int] = CLASS_COUNTS, splits: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per example and label ``kind``, with a ``status`` and, if ok, a one-hot ``target``."""
+    """One row per example and label ``kind``, with ``status`` and, if ok, a one-hot ``target``."""
     kinds = [
         F.struct(
             F.lit(kind).alias("kind"),

@@ -65,6 +65,14 @@ RANKED_EXAMPLES = ranked(SOUND_EXAMPLES)
 
 RANKED_TRAINING_EXAMPLES = f"(SELECT * FROM {RANKED_EXAMPLES} WHERE split = 'train')"
 
+IMAGE_LINES = f"""(
+    SELECT *, CASE WHEN line IS NULL THEN 'missing'
+                   WHEN NOT {all_integers("line")} THEN 'not_integer'
+                   WHEN len(v) <> 3072 THEN 'bad_width'
+                   WHEN {within("v", 3072, 255)} THEN 'ok'
+                   ELSE 'out_of_range' END AS status
+    FROM (SELECT *, {values_of("line")} AS v FROM csv_lines WHERE folder = 'images'))"""
+
 SOUND_MATCHES = sound_matches("csv_lines")
 
 SOUND_SCORES = f"""(
@@ -78,7 +86,8 @@ SOUND_SCORES = f"""(
     SELECT score_id, run_id, step, example_id, scored_at,
            {class_of("label_vec")} AS label,
            (list_position(z, top) - 1)::INTEGER AS prediction,
-           list_sum(list_transform(z, lambda v, k: floor(label_vec[k]) * (top - v + spread))) AS loss
+           list_sum(list_transform(z, lambda v, k: floor(label_vec[k]) * (top - v + spread)))
+               AS loss
     FROM spread)"""
 
 PARSED_LINES = f"""(

@@ -55,9 +55,9 @@ FROM labels WHERE label >= 0 AND label < classes
 
 def reshape_and_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each image as a tensor in 0..1 in both layouts; give channel means and a checksum."""
-    profiles = sound_images(load(spark, data_dir, "examples")).select(
-        "example_id",
-        *(images.tensor_profile(images.scaled_tensor("image", name)).alias(name) for name in LAYOUTS),
+    tensors = {layout: images.scaled_tensor("image", layout) for layout in LAYOUTS}
+    profiles = sound_images(load(spark, data_dir, "examples")).withColumns(
+        {layout: images.tensor_profile(tensor) for layout, tensor in tensors.items()}
     )
     figures = ["mean_0", "mean_1", "mean_2", "flat_check"]
     return profiles.unpivot("example_id", list(LAYOUTS), "layout", "profile").select(

@@ -27,14 +27,9 @@ def csv_image_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 IMAGE_LINE_STATUS_SQL = f"""
-SELECT split, shard_id, line_no, len(v)::INTEGER AS n_fields,
-       CASE WHEN line IS NULL THEN 'missing'
-            WHEN NOT {sql.all_integers("line")} THEN 'not_integer'
-            WHEN len(v) <> 3072 THEN 'bad_width'
-            WHEN {sql.within("v", 3072, 255)} THEN 'ok'
-            ELSE 'out_of_range' END AS status,
+SELECT split, shard_id, line_no, len(v)::INTEGER AS n_fields, status,
        CASE status WHEN 'ok' THEN {sql.pixel_check("v")} END AS pixel_check
-FROM (SELECT *, {sql.values_of("line")} AS v FROM csv_lines WHERE folder = 'images')
+FROM {sql.IMAGE_LINES}
 """
 
 

@@ -11,11 +11,11 @@ from pixelweir.domain import TEST
 from pixelweir.jobs import infer
 from pixelweir.network.architecture import weight_penalty
 from pixelweir.operators import evaluation
-from pixelweir.operators.batching import BATCH_SIZE
+from pixelweir.operators.batching import BATCH_SIZE, with_batches
 from pixelweir.operators.pairing import Labelled
 from pixelweir.operators.partitioning import spread, spread_small_scan
-from pixelweir.operators.ranking import sample_per_split
-from pixelweir.operators.scoring import score, score_with_each
+from pixelweir.operators.ranking import rank, sample_per_split
+from pixelweir.operators.scoring import score
 from pixelweir.operators.validation import sound_examples, with_target
 from pixelweir.plans import output_folder
 from pixelweir.plans.models import FULL, SLIM, saved_model
@@ -85,6 +85,19 @@ def class_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.per_class(scored, network.classes)
 
 
+def inference_batch_accuracy(
+    spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE
+) -> DataFrame:
+    """Follow the slim model's accuracy and loss through each split, batch by batch in id order."""
+    examples = with_target(sound_examples(load(spark, data_dir, "examples")))
+    rows = spread_small_scan(examples.select("split", "example_id", "label", "target", "image"))
+    scored = score(rows, saved_model(spark, data_dir).network).drop("target")
+    batched = with_batches(rank(scored, ["example_id"], ["split"]), batch_size)
+    return batched.groupBy("split", "batch_id").agg(
+        F.count("*").alias("n_examples"), evaluation.accuracy(), evaluation.mean_loss()
+    )
+
+
 def total_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate the slim model's training objective, loss plus weight decay, on every split."""
     network = saved_model(spark, data_dir).network
@@ -106,7 +119,7 @@ def checkpoint_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, class by class, the test examples that the full and the slim model get right."""
     networks = {name: saved_model(spark, data_dir, name).network for name in (SLIM, FULL)}
-    scored = score_with_each(_labelled(spark, data_dir, TEST).select("label", "image"), networks)
+    scored = score(_labelled(spark, data_dir, TEST).select("label", "image"), networks)
     full, slim = (F.col(f"prediction_{name}") for name in (FULL, SLIM))
     full_right, slim_right = full == F.col("label"), slim == F.col("label")
     return scored.groupBy(F.col("label").alias("fine_label")).agg(
@@ -119,7 +132,9 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sampled_accuracy(spark: SparkSession, data_dir: str, size: int = 500, seed: int = 0) -> DataFrame:
+def sampled_accuracy(
+    spark: SparkSession, data_dir: str, size: int = 500, seed: int = 0
+) -> DataFrame:
     """Estimate the full model's accuracy on each split from a uniform sample of it."""
     examples = sound_examples(load(spark, data_dir, "examples"))
     sample = sample_per_split(examples, size, seed)

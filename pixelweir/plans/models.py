@@ -75,7 +75,8 @@ def weight_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WEIGHT_PENALTIES_SQL = f"""
 WITH tensors AS (
-    SELECT model, step, tensor, sum(list_dot_product(vals::DOUBLE[], vals::DOUBLE[])) AS sum_squares,
+    SELECT model, step, tensor,
+           sum(list_dot_product(vals::DOUBLE[], vals::DOUBLE[])) AS sum_squares,
            CASE WHEN tensor LIKE 'local%' THEN 0.004 ELSE 0 END::DOUBLE AS decay
     FROM checkpoints JOIN ({CHECKPOINT_COMPLETENESS_SQL}) USING (model, step)
     WHERE complete AND tensor LIKE '%/weights' GROUP BY model, step, tensor)

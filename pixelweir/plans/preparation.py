@@ -42,7 +42,8 @@ def prepare_labeled_lines(
     def label_and_digest(lines):
         return _digest(lines.withColumn("label", F.substring_index("line", "|", 1).cast("int")))
 
-    lines = shard_files.read_lines(spark, _export(spark, data_dir, output, "csv2"), label_and_digest)
+    root = _export(spark, data_dir, output, "csv2")
+    lines = shard_files.read_lines(spark, root, label_and_digest)
     return lines.select("split", _shard(), "line_no", "label", "n_chars", "line_md5")
 
 

@@ -141,7 +141,7 @@ FROM {sql.PARSED_LINES} WHERE well_formed GROUP BY run_id, label, prediction
 
 
 def coarse_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge fine predictions by coarse class, using the grouping found in the example table."""
+    """Assess fine predictions by coarse class, using the grouping found in the example table."""
     cells = evaluation.confusion_counts(load(spark, data_dir, "prediction_lines"))
     return evaluation.per_group(cells, evaluation.class_groups(load(spark, data_dir, "examples")))
 

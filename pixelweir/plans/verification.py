@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelweir.functions.text import vector_width
+from pixelweir.functions.images import unpack
+from pixelweir.functions.text import to_csv_line, vector_width
 from pixelweir.jobs import verify
 from pixelweir.plans import definitions as sql
 from pixelweir.plans import output_folder
@@ -28,12 +29,27 @@ SELECT split, shard_id,
        count(*) FILTER (folder = 'coarseLabels') AS n_coarse,
        count(*) FILTER (folder = 'fineLabels') AS n_fine,
        count(*) FILTER (line = '') AS n_blank,
-       count(*) FILTER (line IS NULL OR line <> '' AND NOT {sql.all_numbers("line")}) AS n_unreadable,
+       count(*) FILTER (line IS NULL OR line <> '' AND NOT {sql.all_numbers("line")})
+           AS n_unreadable,
        n_images = n_coarse AND n_coarse = n_fine AND n_unreadable = 0 AS ok
 FROM csv_lines GROUP BY split, shard_id
 """
 
 
+def csv_export_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the first ten images of each split of a CSV export, for a quick look at it."""
+    first = verify.first_csv_images(load(spark, data_dir, "csv_lines"))
+    return first.withColumn("pixels", to_csv_line(unpack("image"))).drop("image")
+
+
+FIRST_IMAGE_LINES_SQL = f"""
+SELECT split, shard_id, line_no, status,
+       CASE status WHEN 'ok' THEN array_to_string(TRY_CAST(v AS INTEGER[]), ',') END AS pixels
+FROM {sql.IMAGE_LINES}
+QUALIFY row_number() OVER (PARTITION BY split ORDER BY shard_id, line_no) <= 10
+"""
+
+
 def verify_pickle_dataset(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -21,6 +21,14 @@ WIDE_ROW_SETTINGS = {
     "spark.sql.inMemoryColumnarStorage.batchSize": "256",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 1024 * 1024),
 }
+
+# Streaming state can outgrow an executor's heap, so on a cluster it is kept on disk.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _supplied_contexts = weakref.WeakSet()
@@ -37,6 +45,8 @@ def configure(spark: SparkSession) -> SparkSession:
     defaults = dict(WIDE_ROW_SETTINGS)
     if storage.is_local(spark):
         defaults[SHUFFLE_PARTITIONS] = str(context.defaultParallelism)
+    else:
+        defaults |= CLUSTER_SETTINGS
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

@@ -10,10 +10,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from pixelweir.domain import TRAIN
 from pixelweir.jobs.infer import PREDICTIONS, predict
-from pixelweir.jobs.train import Epochs, Run, TrainingSettings
+from pixelweir.jobs.runs import Run
+from pixelweir.jobs.train import Epochs, TrainingSettings
 from pixelweir.network.adam import TrainingState
 from pixelweir.operators.partitioning import spread_small_scan
-from pixelweir.operators.scoring import score_with_each
+from pixelweir.operators.scoring import score
 from pixelweir.operators.training import LocalSteps
 from pixelweir.operators.validation import sound_examples, sound_images, unsound_images, with_target
 from pixelweir.session import concurrently
@@ -75,5 +76,5 @@ def progress_since(
     networks = {"before": start.network, "after": run.resume(start).network}
     rows = with_target(sound_examples(examples, *splits))
     rows = spread_small_scan(rows.select("example_id", "split", "label", "target", "image"))
-    scored = score_with_each(rows, {name: net.astype(np.float64) for name, net in networks.items()})
+    scored = score(rows, {name: net.astype(np.float64) for name, net in networks.items()})
     return scored.drop("target", *(f"confidence_{name}" for name in networks))

@@ -1,4 +1,4 @@
-"""Small input tables full of odd rows. All of it, including the damage, is made up for the tests."""
+"""Small input tables full of odd rows. All of it, damage included, is made up for the tests."""
 
 from datetime import UTC, date, datetime, timedelta
 
@@ -35,7 +35,8 @@ def line(values):
 
 
 def _table(rows, **types):
-    return pa.Table.from_pylist([dict(zip(types, row, strict=True)) for row in rows], pa.schema(types))
+    records = [dict(zip(types, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, pa.schema(types))
 
 
 def examples():
@@ -100,14 +101,16 @@ def raw_files():
 
 def _odd_image_lines():
     rest = line(picture(9)[1:])
-    first = [" +007\t", "-0", "1.0", "256", "-1", "9" * 30, "", " ", "٣", "1 2", "\x0b3", "0x1f", "\n5"]
+    first = [" +007\t", "-0", "1.0", "256", "-1", "9" * 30]
+    first += ["", " ", "٣", "1 2", "\x0b3", "0x1f", "\n5"]
     ends = [f"5,{rest}{end}" for end in ("\r", ",", "\n", f",{rest}" * 20)]
     return [f"{field},{rest}" for field in first] + ends + [rest, "", " ", None, "nan"]
 
 
 def _odd_label_lines():
     rest = line(hot(50)[1:])
-    first = ["1", "1e0", "+1.", ".5", "-0.0", "0.1E+1", "1.01", "-1e-3", "1e999", "nan", "1d", "", "."]
+    first = ["1", "1e0", "+1.", ".5", "-0.0", "0.1E+1", "1.01", "-1e-3", "1e999"]
+    first += ["nan", "1d", "", "."]
     others = [line([0.01] * 100), line(hot()), rest, "", None, f" 0 ,{rest}\r", f"0,{rest}\n"]
     return [f"{field},{rest}" for field in first] + others
 
@@ -156,7 +159,8 @@ def pickle_blocks():
 
     images = [picture(n) for n in range(25)]
     labels = [np.array(hot(n * 4)) for n in range(25)]
-    odd_images = [images[0][1:], images[1].astype(">i4"), images[2] + 0.5, images[3].astype("i2") - 300]
+    odd_images = [images[0][1:], images[1].astype(">i4"), images[2] + 0.5]
+    odd_images += [images[3].astype("i2") - 300]
     odd_labels = [np.full(100, 0.01), np.full(100, NAN), np.zeros(20), np.array(hot(3, 9), "f4")]
     shards = [
         ("train", 2**40, [wire.old_pickle([]), *blocks(images, 4)], blocks(labels, 7)),
@@ -203,7 +207,8 @@ def record_files():
     ]
     two = records(5, 2)
     contents = [records(10, 27), b"".join(map(wire.record, payloads)), two, two, None, b""]
-    contents += [two[:-1], two + b"\0" * 5, two + b"\0" * 30, *(flipped(two, n) for n in (1, 9, -9, -1))]
+    contents += [two[:-1], two + b"\0" * 5, two + b"\0" * 30]
+    contents += [flipped(two, index) for index in (1, 9, -9, -1)]
     rows = [("train", content) for content in contents] + [("test", records(50, 3))]
     rows += [(split, records(n, 1)) for n, split in enumerate(ODD_SPLITS)]
     rows = [(n * 37 % 101 - 50, *row) for n, row in enumerate(rows)]
@@ -257,9 +262,11 @@ def logit_rows():
     vectors = [(hot(n % 5), random.normal(size=100) + 4 * np.array(hot(n % 3))) for n in range(90)]
     rest = [0.5] * 99
     odd = [[0.0] * 100, [-0.0] + [0.0] * 99, [1000 + n % 3 for n in range(100)], [-1000.0] * 100]
-    odd += [[3e38, -3e38] + rest[1:], None, [], rest, *([bad] + rest for bad in (None, NAN, INF, -INF))]
+    odd += [[3e38, -3e38] + rest[1:], None, [], rest]
+    odd += [[bad] + rest for bad in (None, NAN, INF, -INF)]
     vectors += [(hot(1), logits) for logits in odd]
-    labels = [hot(4, 2), hot(), [0.01] * 100, None, rest, *([bad] + rest for bad in (None, NAN, 2, -1))]
+    labels = [hot(4, 2), hot(), [0.01] * 100, None, rest]
+    labels += [[bad] + rest for bad in (None, NAN, 2, -1)]
     vectors += [(label, vectors[0][1]) for label in labels]
     ids = [*examples()["example_id"].to_pylist()[205:250:3], None, 5555]
     rows = [
@@ -296,7 +303,8 @@ def prediction_lines():
 
 
 def run_metrics():
-    tags = ["loss", "tower_0/loss", "tower_0/tower_12/loss", "tower_/a/b", "Tower_0/a", "towtower_1/er_2/a"]
+    tags = ["loss", "tower_0/loss", "tower_0/tower_12/loss", "tower_/a/b"]
+    tags += ["Tower_0/a", "towtower_1/er_2/a"]
     values = [0.5, -2.0, None, 3.25, NAN, 1e300, INF, 0.0, -INF, 7.0, 1.5]
     rows = [
         (min(n % 5, 2), n % 7 * 10, tags[n % 6], values[n % 11], START + timedelta(seconds=n % 2))

@@ -16,7 +16,8 @@ NUMBER = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
 
 @cache
 def rows_of(data_dir, table):
-    return [SimpleNamespace(**row) for row in pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()]
+    stored = pq.read_table(f"{data_dir}/{table}.parquet")
+    return [SimpleNamespace(**row) for row in stored.to_pylist()]
 
 
 def grouped(rows, *names):
@@ -118,7 +119,9 @@ def _pairs(split, shard_id, images, labels):
     return [
         _labelled(image, labels[place], split=split, shard_id=shard_id, place=place)
         for place, image in images.items()
-        if len(images) == len(labels) and is_sound_image(image) and is_sound_label(labels.get(place))
+        if len(images) == len(labels)
+        and is_sound_image(image)
+        and is_sound_label(labels.get(place))
     ]
 
 

@@ -146,7 +146,8 @@ def test_a_slice_gives_its_own_rows(column):
 @given(st.lists(st.integers(0, 9)), st.integers(1, 7))
 def test_rebatching_and_runs_ignore_batch_boundaries(sizes, size):
     keys = np.arange(sum(sizes)) // size
-    batches = [pa.record_batch({"key": part}) for part in np.split(keys, np.cumsum(sizes, dtype=int))]
+    cuts = np.cumsum(sizes, dtype=int)
+    batches = [pa.record_batch({"key": part}) for part in np.split(keys, cuts)]
     expected = [keys[start : start + size].tolist() for start in range(0, len(keys), size)]
     assert [batch["key"].to_pylist() for batch in vectors.rebatched(batches, size)] == expected
     runs = [pa.concat_batches(list(run)) for _, run in vectors.runs_by_key(batches, ["key"])]

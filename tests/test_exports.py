@@ -2,14 +2,13 @@
 
 from pathlib import Path
 
-import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from pixelweir.codecs.vectors import concatenated
 from pixelweir.jobs import prepare, verify
-from pixelweir.sources import csv_files, formats, pickle_files, raw_files, record_files, shard_files
+from pixelweir.sources import csv_files, formats, pickle_files, raw_files, record_files
 from pixelweir.sources.catalog import SCHEMAS, load
 from pixelweir.sources.shard_files import FileKind
 from pixelweir.sources.tables import small_table
@@ -21,7 +20,8 @@ TRAINING_PICTURES = [picture(100 + n).tolist() for n in range(14)]
 
 
 def files_below(root):
-    return {path.relative_to(root): path.read_bytes() for path in Path(root).glob("[!_]*/**/part-*")}
+    finished = Path(root).glob("[!_]*/**/part-*")
+    return {path.relative_to(root): path.read_bytes() for path in finished}
 
 
 @pytest.fixture(scope="module")
@@ -175,9 +175,14 @@ def test_an_example_table_from_a_folder_of_files(spark, tmp_path, output):
         (inbox / name).write_bytes(content)
     table = prepare.build_example_table(raw_files.read_folder(spark, str(inbox)), output)
     seeds = {"test": [200, 201], "tr äin": [300, 301, 400]}
-    expected = [(k, n, picture(seed).tolist()) for k, v in seeds.items() for n, seed in enumerate(v)]
+    expected = [
+        (split, ordinal, picture(seed).tolist())
+        for split in seeds
+        for ordinal, seed in enumerate(seeds[split])
+    ]
     assert_rows(table.select("split", "ordinal", "image"), expected)
-    assert rows(spark.read.parquet(f"{output}/quarantine").select("status")) == [("unreadable",)] * 2
+    quarantine = spark.read.parquet(f"{output}/quarantine")
+    assert rows(quarantine.select("status")) == [("unreadable",)] * 2
 
 
 def test_a_sharded_table_has_one_ordered_file_per_shard(spark, awkward_dir, output):

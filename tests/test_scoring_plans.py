@@ -149,10 +149,21 @@ def test_class_accuracy(spark, data_dir):
         labelled = [row for row in scored if row.fine_label == k]
         predicted = [row.correct for row in scored if row.prediction == k]
         shares = (mean(row.correct for row in labelled), mean(row.loss for row in labelled))
-        expected.append((k, len(labelled), len(predicted), sum(predicted), *shares, mean(predicted)))
+        counts = (len(labelled), len(predicted), sum(predicted))
+        expected.append((k, *counts, *shares, mean(predicted)))
     assert_rows(inference.class_accuracy(spark, data_dir), expected)
 
 
+def test_inference_batch_accuracy(spark, data_dir):
+    scored, expected = scored_examples(data_dir, plain.latest(data_dir)), []
+    for (split,), group in by_hand.grouped(scored, "split").items():
+        for start in range(0, len(group), 100):
+            batch = group[start : start + 100]
+            figures = (mean(row.correct for row in batch), mean(row.loss for row in batch))
+            expected.append((split, start // 100, len(batch), *figures))
+    assert_rows(inference.inference_batch_accuracy(spark, data_dir), expected)
+
+
 def test_total_loss(spark, awkward_dir):
     state = plain.latest(awkward_dir)
     penalty, expected = plain.penalty(state.w), []
@@ -174,7 +185,8 @@ def test_checkpoint_sweep(spark, data_dir):
 
 
 def test_model_comparison(spark, data_dir):
-    full, slim = (scored_examples(data_dir, plain.latest(data_dir, m), "test") for m in ("full", "slim"))
+    full = scored_examples(data_dir, plain.latest(data_dir, "full"), "test")
+    slim = scored_examples(data_dir, plain.latest(data_dir, "slim"), "test")
     expected = []
     for label in {row.fine_label for row in full}:
         pairs = [pair for pair in zip(full, slim) if pair[0].fine_label == label]
@@ -217,7 +229,8 @@ def test_inference_on_exports(spark, awkward_dir, output, plan, read, key):
     assert_rows(plan(spark, awkward_dir, output=output), expected)
     written = [text.split(" ", 1)[1] for (text,) in rows(spark.read.text(f"{output}/lines"))]
     assert sorted(written) == sorted(row[-1] for row in expected)
-    assert rows(spark.read.parquet(f"{output}/batch_accuracy").groupBy().sum("size")) == [(len(pairs),)]
+    batches = spark.read.parquet(f"{output}/batch_accuracy")
+    assert rows(batches.groupBy().sum("size")) == [(len(pairs),)]
     assert spark.read.parquet(f"{output}/quarantine").count() > 0
 
 
@@ -238,7 +251,8 @@ def test_weights_init(spark, awkward_dir, output):
     assert len(found) == 20
     for model, tensor, n, chunks, average, deviation, largest in found:
         layer, part = tensor.split("/")
-        assert (n, chunks) == (plain.latest(awkward_dir, model).w[tensor].size, math.ceil(n / 65536))
+        assert n == plain.latest(awkward_dir, model).w[tensor].size
+        assert chunks == math.ceil(n / 65536)
         if part == "biases":
             assert (average, deviation, largest) == pytest.approx((biases[layer], 0, biases[layer]))
             continue

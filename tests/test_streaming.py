@@ -11,7 +11,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pixelweir import streaming
-from pixelweir.jobs.train import Run, TrainingSettings
+from pixelweir.jobs.runs import Run
+from pixelweir.jobs.train import TrainingSettings
 from pixelweir.plans.models import saved_state
 from pixelweir.sources.catalog import watch
 from pixelweir.streaming import drain, examples, models, monitoring, pairing
@@ -103,7 +104,8 @@ def test_images_are_scored_exactly_once(spark, deliver, awkward_dir, output, mon
 
 
 def test_no_delivery_is_learned_twice(spark, deliver, awkward_dir, output, monkeypatch):
-    table, start, run = awkward_tables.examples(), saved_state(spark, awkward_dir), Run(spark, output)
+    table = awkward_tables.examples()
+    start, run = saved_state(spark, awkward_dir), Run(spark, output)
     one_batch = TrainingSettings(batch_size=500, workers=1)
 
     def job(rows):
@@ -128,7 +130,10 @@ def test_late_lines_update_their_hour(spark, deliver, output, max_delay, first_h
     late = (1, 0, 2, "2024-03-01T10:00:00 Label: 3, Prediction: 5")
     for lines in ([early, later, (2, 0, 0, "stray")], [early, late, later]):
         drain(monitoring.track_accuracy(deliver("prediction_lines", lines), output, max_delay))
-    expected = [(1, datetime(2024, 3, 1, 10), *first_hour), (1, datetime(2024, 3, 9, 11), 1, 0, 0.0)]
+    expected = [
+        (1, datetime(2024, 3, 1, 10), *first_hour),
+        (1, datetime(2024, 3, 9, 11), 1, 0, 0.0),
+    ]
     assert_rows(monitoring.hourly_accuracy(spark, output), expected)
 
 

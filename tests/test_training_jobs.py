@@ -5,8 +5,9 @@ import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
-from pixelweir.jobs import infer, train
-from pixelweir.jobs.train import Epochs, Run, TrainingSettings
+from pixelweir.jobs import classifiers, infer, train
+from pixelweir.jobs.runs import Run
+from pixelweir.jobs.train import Epochs, TrainingSettings
 from pixelweir.ml import ImageClassifier
 from pixelweir.network.architecture import Widths
 from pixelweir.operators import partitioning
@@ -71,7 +72,7 @@ def test_settings_must_be_positive():
 
 def test_an_output_layer_for_examples_of_one_class(spark, examples, awkward_dir):
     base = saved_model(spark, awkward_dir).network
-    fitted = train.fit_output_layer(examples.withColumn("label", F.lit(3)), base, classes=5)
+    fitted = classifiers.fit_output_layer(examples.withColumn("label", F.lit(3)), base, classes=5)
     logits = fitted.forward(np.zeros((1, 3072), np.uint8)).logits
     assert logits.shape == (1, 5) and np.isfinite(logits).all() and logits.argmax() == 3
 

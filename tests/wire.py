@@ -136,7 +136,8 @@ def read_message(payload):
 
 def _old_pickle_of(value):
     if isinstance(value, dict):
-        return b"}(" + b"".join(_old_pickle_of(part) for pair in value.items() for part in pair) + b"u"
+        items = (_old_pickle_of(part) for pair in value.items() for part in pair)
+        return b"}(" + b"".join(items) + b"u"
     if isinstance(value, list | tuple):
         return b"(" + b"".join(map(_old_pickle_of, value)) + (b"l" if type(value) is list else b"t")
     if isinstance(value, str | bytes):
