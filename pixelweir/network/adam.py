@@ -37,10 +37,11 @@ class TrainingState:
             stacked = np.empty((3, *tensor.shape), tensor.dtype)
             stacked[0], stacked[1:] = tensor, self.moments.get(name, 0)
             tensors[name], moments[name] = stacked[0], stacked[1:]
+            summed = summed_gradients[name].reshape(-1)
             for start in range(0, tensor.size, CHUNK_SIZE):
                 chunk = slice(start, start + CHUNK_SIZE)
                 weights, first, second = stacked.reshape(3, -1)[:, chunk]
-                gradient = summed_gradients[name].reshape(-1)[chunk] / examples
+                gradient = summed[chunk] / examples
                 gradient += WEIGHT_DECAY.get(name, 0.0) * weights
                 first += (1 - FIRST_DECAY) * (gradient - first)
                 second += (1 - SECOND_DECAY) * (gradient * gradient - second)

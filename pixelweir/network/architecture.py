@@ -2,6 +2,7 @@
 
 import math
 import zlib
+from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 
 import numpy as np
@@ -81,15 +82,16 @@ def check_size(parameters: int) -> None:
         raise ValueError(f"the network has {parameters:,} values; the limit is {MAX_PARAMETERS:,}")
 
 
-def fresh_chunk(tensor: str, chunk: int, size: int, seed: int) -> np.ndarray:
+def fresh_chunk(tensor: str, shape: Sequence[int], chunk: int, seed: int) -> np.ndarray:
     """Starting values of one chunk: a constant bias, or normal weights redrawn beyond two sigma.
 
     Each chunk has its own random stream, so it does not matter which task draws it.
     """
     layer, part = tensor.split("/")
+    size = min(CHUNK_SIZE, math.prod(shape) - chunk * CHUNK_SIZE)
     if part == "biases":
         return np.full(size, LAYERS[layer].bias, np.float32)
-    random = np.random.default_rng([seed % 2**64, zlib.crc32(tensor.encode()), chunk, size])
+    random = np.random.default_rng([seed % 2**64, zlib.crc32(tensor.encode()), chunk, *shape])
     values = random.standard_normal(size, np.float32)
     while len(beyond := np.flatnonzero(np.abs(values) > 2)):
         values[beyond] = random.standard_normal(len(beyond), np.float32)
@@ -104,11 +106,8 @@ def fresh_tensors(widths: Widths, seed: int, scale_by_fan_in: bool = False) -> T
     """
     tensors = {}
     for name, shape in widths.shapes().items():
-        size = math.prod(shape)
-        chunks = [
-            fresh_chunk(name, chunk, min(CHUNK_SIZE, size - start), seed)
-            for chunk, start in enumerate(range(0, size, CHUNK_SIZE))
-        ]
+        count = math.ceil(math.prod(shape) / CHUNK_SIZE)
+        chunks = [fresh_chunk(name, shape, chunk, seed) for chunk in range(count)]
         tensors[name] = np.concatenate(chunks).reshape(shape)
     if scale_by_fan_in:
         for name, layer in LAYERS.items():

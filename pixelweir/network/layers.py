@@ -29,80 +29,22 @@ Applied = tuple[np.ndarray, Callable]
 def convolve_patches(maps: np.ndarray, filters: np.ndarray) -> Applied:
     """Convolve a map of few channels by unrolling its patches. Gives no input gradient.
 
-    Only the shifts along a row are copied. Five consecutive such rows are the patches of one
-    output row, so those are overlapping views.
+    Only the vertical shifts are copied. Those of five neighbouring pixels make up one patch, so
+    the patches are overlapping views.
     """
     height, width, images, channels = maps.shape
-    padded = np.zeros((height + 2 * REACH, channels, width + 2 * REACH, images), maps.dtype)
-    padded[REACH:-REACH, :, REACH:-REACH] = maps.transpose(0, 3, 1, 2)
-    shifted = np.stack([padded[:, :, dx : dx + width] for dx in range(TAPS)], axis=1)
-    by_tap = filters.reshape(-1, filters.shape[-1])
-    patches = sliding_window_view(shifted.reshape(-1, width * images), len(by_tap), axis=0)
-    patches = patches[:: TAPS * channels]
+    padded = np.zeros((height + 2 * REACH, width + 2 * REACH, channels, images), maps.dtype)
+    padded[REACH:-REACH, REACH:-REACH] = maps.mT
+    columns = np.stack([padded[dy : dy + height] for dy in range(TAPS)], axis=2)
+    by_tap = filters.swapaxes(0, 1).reshape(-1, filters.shape[-1])
+    windows = sliding_window_view(columns.reshape(height, -1, images), len(by_tap), axis=1)
+    patches = windows[:, :: TAPS * channels]
 
     def backward(gradient):
-        by_row = patches.swapaxes(1, 2) @ gradient.reshape(height, width * images, -1)
-        return None, by_row.sum(axis=0).reshape(filters.shape)
+        rows = ((row.mT @ incoming).sum(axis=0) for row, incoming in zip(patches, gradient))
+        return None, sum(rows).reshape(filters.shape).swapaxes(0, 1)
 
-    return (patches @ by_tap).reshape(height, width, images, -1), backward
-
-
-@cache
-def _fourier_bases(side: int, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Real matrices with ``correlate(x, k) == back.T @ ((of_map @ x) * (of_filter @ k))``.
-
-    They are a discrete Fourier transform just long enough to keep the wrap-around out of the
-    result, with each complex product spelled out as three real ones.
-    """
-    period = side + REACH
-    of_map, of_filter, back = [], [], []
-    for frequency in range(period // 2 + 1):
-        turn = 2 * np.pi * frequency / period
-        at_pixels, at_taps = turn * np.arange(side), turn * (REACH - np.arange(TAPS))
-        cos, sin = np.cos(at_pixels), np.sin(at_pixels)
-        if 2 * frequency % period == 0:
-            of_map += [cos]
-            of_filter += [np.cos(at_taps)]
-            back += [cos]
-        else:
-            of_map += [cos, sin, cos + sin]
-            of_filter += [np.cos(at_taps), np.sin(at_taps), np.cos(at_taps) + np.sin(at_taps)]
-            back += [2 * (cos - sin), -2 * (cos + sin), 2 * sin]
-    return np.array(of_map, dtype), np.array(of_filter, dtype), np.array(back, dtype) / period
-
-
-def _along_first_axis(matrix: np.ndarray, values: np.ndarray) -> np.ndarray:
-    return (matrix @ values.reshape(len(values), -1)).reshape(len(matrix), *values.shape[1:])
-
-
-def filter_spectrum(filters: np.ndarray, side: int) -> np.ndarray:
-    """Transform filters once for ``convolve_spectral`` on maps of the given side."""
-    _, of_filter, _ = _fourier_bases(side, filters.dtype)
-    rows = _along_first_axis(of_filter, filters).reshape(len(of_filter), TAPS, -1)
-    return (of_filter @ rows).reshape(len(rows), len(rows), *filters.shape[2:])
-
-
-def convolve_spectral(maps: np.ndarray, spectrum: np.ndarray) -> Applied:
-    """Convolve a map of many channels in the frequency domain, with a ninth of the products.
-
-    One row of frequencies is handled at a time, so that intermediate results stay in cache.
-    """
-    of_map, of_filter, back = _fourier_bases(len(maps), maps.dtype)
-    rows = _along_first_axis(of_map, maps)
-    mixed = np.empty((*rows.shape[:-1], spectrum.shape[-1]), maps.dtype)
-    for i, row in enumerate(rows):
-        mixed[i] = _along_first_axis(back.T, _along_first_axis(of_map, row) @ spectrum[i])
-
-    def backward(gradient):
-        to_rows = np.empty_like(rows)
-        to_filters = np.empty((len(rows), TAPS, *spectrum.shape[2:]), maps.dtype)
-        for i, row in enumerate(_along_first_axis(back, gradient)):
-            inputs, outputs = _along_first_axis(of_map, rows[i]), _along_first_axis(back, row)
-            to_rows[i] = _along_first_axis(of_map.T, outputs @ spectrum[i].swapaxes(1, 2))
-            to_filters[i] = _along_first_axis(of_filter.T, inputs.swapaxes(1, 2) @ outputs)
-        return _along_first_axis(of_map.T, to_rows), _along_first_axis(of_filter.T, to_filters)
-
-    return _along_first_axis(back.T, mixed), backward
+    return patches @ by_tap, backward
 
 
 def dense(inputs: np.ndarray, weights: np.ndarray) -> Applied:
@@ -115,6 +57,24 @@ def dense(inputs: np.ndarray, weights: np.ndarray) -> Applied:
     return np.ascontiguousarray((weights.T @ inputs.T).T), backward
 
 
+def _per_channel(values: np.ndarray) -> np.ndarray:
+    by_channel = values.reshape(-1, values.shape[-1])
+    return np.ones(len(by_channel), values.dtype) @ by_channel
+
+
+def add_bias(values: np.ndarray, biases: np.ndarray) -> Applied:
+    """Add one bias per channel or unit."""
+    for_all_images = np.tile(biases, (values.shape[-2], 1))
+    return values + for_all_images, lambda gradient: (gradient, _per_channel(gradient))
+
+
+def rectify(values: np.ndarray, biases: np.ndarray) -> Applied:
+    """Add the biases and replace negative values by zero, where the slope is zero too."""
+    activations, through_bias = add_bias(values, biases)
+    np.maximum(activations, 0, out=activations)
+    return activations, lambda gradient: through_bias(gradient * (activations > 0))
+
+
 def _pool_axis(maps: np.ndarray, axis: int) -> Applied:
     def part(values, start=None, stop=None, stride=None):
         return values[(slice(None),) * axis + (slice(start, stop, stride),)]

@@ -38,11 +38,19 @@ def fit_sums(logits: np.ndarray, targets: np.ndarray) -> np.ndarray:
     return np.array(Fit(len(logits), loss, correct), np.float64)
 
 
+def _in_pieces(trace: Trace, layer: str) -> Iterator[np.ndarray]:
+    """A layer's activations, those of a map one row at a time so that they stay in cache."""
+    responses = trace.output(f"{layer}/responses")
+    size = 1 if responses.ndim > 2 else len(responses)
+    for start in range(0, len(responses), size):
+        yield trace.output(layer, slice(start, start + size))
+
+
 def activation_counts(trace: Trace) -> np.ndarray:
     """For each layer, its activations per bucket and lastly those that are exactly zero."""
     counts = np.zeros((len(LAYERS), _BUCKETS + 1), np.int64)
     for of_layer, layer in zip(counts, LAYERS):
-        for values in trace.outputs[layer]:
+        for values in _in_pieces(trace, layer):
             buckets = values.astype(np.float32, copy=False).view(np.uint32) >> _BUCKET_SHIFT
             of_layer[:-1] += np.bincount(buckets.ravel(), minlength=_BUCKETS)
             of_layer[-1] += np.count_nonzero(values == 0)

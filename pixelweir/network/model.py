@@ -8,25 +8,33 @@ import numpy as np
 from numpy.typing import DTypeLike
 
 from pixelweir.domain import CHANNELS, MAX_PIXEL, SIDE
-from pixelweir.network import layers
-from pixelweir.network.architecture import LAYERS, OUTPUT_LAYER, Tensors
+from pixelweir.network import layers, spectral
+from pixelweir.network.architecture import OUTPUT_LAYER, Tensors
 
 # How a flat pixel vector is read: as interleaved channels, or as one plane per channel.
 LAYOUTS = ("hwc", "chw")
 
-# Every stage in order. Those named in LAYERS add a bias, and all of them but the last rectify.
+# Every stage in order, with its layer and the tensor that this takes. Bias and rectification do
+# not change which value of a window is highest, so the first block pools before them and applies
+# them to a quarter of the values.
 STAGES = {
-    "conv1": layers.convolve_patches,
-    "pool1": layers.max_pool,
-    "norm1": layers.normalize,
-    "conv2": layers.convolve_spectral,
-    "norm2": layers.normalize,
-    "pool2": layers.max_pool,
-    "flat": layers.flatten,
-    "local3": layers.dense,
-    "local4": layers.dense,
-    OUTPUT_LAYER: layers.dense,
+    "conv1/responses": (layers.convolve_patches, "conv1/weights"),
+    "pool1/responses": (layers.max_pool, None),
+    "pool1": (layers.rectify, "conv1/biases"),
+    "norm1": (layers.normalize, None),
+    "conv2/responses": (spectral.convolve, "conv2/weights"),
+    "conv2": (layers.rectify, "conv2/biases"),
+    "norm2": (layers.normalize, None),
+    "pool2": (layers.max_pool, None),
+    "flat": (layers.flatten, None),
+    "local3/responses": (layers.dense, "local3/weights"),
+    "local3": (layers.rectify, "local3/biases"),
+    "local4/responses": (layers.dense, "local4/weights"),
+    "local4": (layers.rectify, "local4/biases"),
+    "softmax_linear/responses": (layers.dense, "softmax_linear/weights"),
+    "softmax_linear": (layers.add_bias, "softmax_linear/biases"),
 }
+OUTPUTS = ["conv1", *STAGES]
 
 # Images per pass through the network. It bounds a task's memory whatever the batch size.
 PASS_SIZE = 50
@@ -49,9 +57,17 @@ def image_maps(pixels: np.ndarray, layout: str) -> np.ndarray:
 class Trace:
     """What a forward pass leaves behind: each stage's output and its way back."""
 
+    tensors: Tensors
     outputs: Tensors = field(default_factory=dict)
     backwards: dict[str, Callable] = field(default_factory=dict)
 
+    def output(self, name: str, rows: slice = slice(None)) -> np.ndarray:
+        """One of the ``OUTPUTS``, or some of its first axis."""
+        if name != "conv1":
+            return self.outputs[name][rows]
+        responses = self.outputs["conv1/responses"][rows]
+        return layers.rectify(responses, self.tensors["conv1/biases"])[0]
+
     @property
     def logits(self) -> np.ndarray:
         return self.outputs[OUTPUT_LAYER]
@@ -60,15 +76,11 @@ class Trace:
         """The gradient of the images' summed cross-entropy, for all ten tensors."""
         found = {}
         flow = layers.cross_entropy_gradient(self.logits, targets)
-        for stage, backward in reversed(self.backwards.items()):
-            if stage not in LAYERS:
-                flow = backward(flow)
-                continue
-            if stage != OUTPUT_LAYER:
-                flow *= self.outputs[stage] > 0
-            by_unit = flow.reshape(-1, flow.shape[-1])
-            found[f"{stage}/biases"] = np.ones(len(by_unit), flow.dtype) @ by_unit
-            flow, found[f"{stage}/weights"] = backward(flow)
+        for stage, (_, tensor) in reversed(STAGES.items()):
+            if tensor:
+                flow, found[tensor] = self.backwards[stage](flow)
+            else:
+                flow = self.backwards[stage](flow)
         return found
 
 
@@ -95,31 +107,22 @@ class Network:
         return sum(tensor.size for tensor in self.tensors.values())
 
     @cached_property
-    def _weights(self) -> Tensors:
+    def _operands(self) -> Tensors:
         np.empty(_LARGEST_REUSED_BLOCK, np.uint8)
-        weights = {layer: self.tensors[f"{layer}/weights"] for layer in LAYERS}
-        return weights | {"conv2": layers.filter_spectrum(weights["conv2"], SIDE // 2)}
+        spectrum = spectral.filter_spectrum(self.tensors["conv2/weights"], SIDE // 2)
+        return self.tensors | {"conv2/weights": spectrum}
 
     def astype(self, dtype: DTypeLike) -> "Network":
         return Network({k: v.astype(dtype) for k, v in self.tensors.items()}, self.layout)
 
-    def inputs(self, pixels: np.ndarray) -> np.ndarray:
-        """The input maps of a matrix of pixels, scaled to 0..1."""
-        return image_maps(pixels, self.layout) / self.dtype.type(MAX_PIXEL)
-
     def forward(self, pixels: np.ndarray, until: str = OUTPUT_LAYER) -> Trace:
-        """Run a matrix of pixels through every stage up to and including ``until``."""
-        trace = Trace()
-        flow = self.inputs(pixels)
-        for stage, apply in STAGES.items():
-            if stage in LAYERS:
-                flow, trace.backwards[stage] = apply(flow, self._weights[stage])
-                flow += np.tile(self.tensors[f"{stage}/biases"], (len(pixels), 1))
-                if stage != OUTPUT_LAYER:
-                    np.maximum(flow, 0, out=flow)
-            else:
-                flow, trace.backwards[stage] = apply(flow)
+        """Scale a matrix of pixels to 0..1 and run it as far as the output ``until`` needs."""
+        trace = Trace(self.tensors)
+        flow = image_maps(pixels, self.layout) / self.dtype.type(MAX_PIXEL)
+        for stage, (layer, tensor) in STAGES.items():
+            operands = [self._operands[tensor]] if tensor else []
+            flow, trace.backwards[stage] = layer(flow, *operands)
             trace.outputs[stage] = flow
-            if stage == until:
+            if until in (stage, "conv1"):
                 break
         return trace

@@ -26,8 +26,8 @@ QUANTILE_POINTS = 64
 
 def _activations(network: Network, pixels: np.ndarray) -> dict[str, np.ndarray]:
     """Each layer's activations, shaped (position, image, channel)."""
-    outputs = network.forward(pixels).outputs
-    return {layer: outputs[layer].reshape(-1, *outputs[layer].shape[-2:]) for layer in LAYERS}
+    outputs = map(network.forward(pixels).output, LAYERS)
+    return {layer: values.reshape(-1, *values.shape[-2:]) for layer, values in zip(LAYERS, outputs)}
 
 
 def _layer_partials(

@@ -5,17 +5,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelweir.network import layers
-from pixelweir.network.model import STAGES, Network
+from pixelweir.network.model import OUTPUTS, Network
 from pixelweir.operators.scoring import map_images
 
 
 def stage_outputs(rows: DataFrame, network: Network, stage: str) -> DataFrame:
     """Add ``features``, the output of any stage. Maps are flattened by row, column and channel."""
-    if stage not in STAGES:
-        raise ValueError(f"stage must be one of {list(STAGES)}, not {stage!r}")
+    if stage not in OUTPUTS:
+        raise ValueError(f"stage must be one of {OUTPUTS}, not {stage!r}")
 
     def compute(network, pixels):
-        output = network.forward(pixels, until=stage).outputs[stage]
+        output = network.forward(pixels, until=stage).output(stage)
         return {"features": output if output.ndim == 2 else layers.flatten(output)[0]}
 
     return map_images(rows, network, compute, "features array<double>")
@@ -45,9 +45,9 @@ def filter_responses(rows: DataFrame, network: Network) -> DataFrame:
     """Summarize each first-layer filter's responses, without and with bias and rectification."""
 
     def compute(network, pixels):
-        maps, _ = layers.convolve_patches(network.inputs(pixels), network.tensors["conv1/weights"])
-        responses = _by_position(maps)
-        rectified = np.maximum(responses + network.tensors["conv1/biases"], 0)
+        trace = network.forward(pixels, until="conv1")
+        responses = _by_position(trace.output("conv1/responses"))
+        rectified = _by_position(trace.output("conv1"))
         return {
             "lowest": responses.min(axis=0),
             "highest": responses.max(axis=0),

@@ -192,14 +192,13 @@ def fresh_chunks(shapes: DataFrame, seed: int) -> DataFrame:
         yield {"vals": fresh_chunk(seed=seed, **request)}
 
     last_chunk = whole_division(_needed_values() - 1, CHUNK_SIZE).cast("int")
-    size = F.least(_needed_values() - F.col("chunk").cast("long") * CHUNK_SIZE, F.lit(CHUNK_SIZE))
     requests = shapes.select(
         "model",
         F.lit(0).cast("long").alias("step"),
         "tensor",
         F.explode(F.sequence(F.lit(0), last_chunk)).alias("chunk"),
         "shape",
-    ).withColumn("request", F.struct("tensor", "chunk", size.alias("size")))
+    ).withColumn("request", F.struct("tensor", "shape", "chunk"))
     drawn = expand(spread(requests), "request", draw, "vals array<float>", batch_rows=8)
     zeros = F.array_repeat(F.lit(0).cast("float"), F.array_size("vals"))
     return drawn.withColumns(dict.fromkeys(MOMENTS, zeros))

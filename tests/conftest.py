@@ -10,9 +10,9 @@ from tests import awkward_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a time zone with a half-hour offset, which no result may depend on."""
+    """A session that retries a failed task once, in a time zone that no result may depend on."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*, 2]")
         .appName("pixelweir-tests")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -140,6 +141,20 @@ def test_a_crash_within_a_file_leaves_no_half_file_under_a_final_name(spark, out
     assert written.decode().split() == [str(n) for n in range(20)]
 
 
+def test_a_retried_task_writes_every_line_once(spark, output):
+    def flaky(lines):
+        if TaskContext.get().attemptNumber() == 0 and "97\n" in lines.to_pylist():
+            raise OSError("made-up loss of a worker")
+        return concatenated(lines)
+
+    numbers = spark.range(100).selectExpr("'train' split", "id div 5 shard", "id place")
+    content = F.concat(F.col("place").cast("string"), F.lit("\n"))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        assert prepare.export(numbers, {output: [FileKind("", content, flaky)]}, {})
+    written = b"".join(content for _, content in sorted(files_below(output).items()))
+    assert written.decode().split() == [str(n) for n in range(100)]
+
+
 def test_an_export_does_not_adopt_foreign_files(spark, delivered, output):
     Path(output, "train/images").mkdir(parents=True)
     Path(output, "train/images/part-00000").write_text("1,2,3\n")

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
-from pixelweir.network import architecture, layers, measurements
+from pixelweir.network import architecture, layers, measurements, spectral
 from pixelweir.network.adam import TrainingState
 from pixelweir.network.model import Network, image_maps
 from tests import plain_network as plain
@@ -26,8 +26,8 @@ def test_filters_are_not_flipped():
     filters = np.pad(np.arange(1.0, 10).reshape(3, 3), 1)[..., None, None]
     image, expected = one_map(range(1, 10), 3), [94, 154, 106, 186, 285, 186, 106, 154, 94]
     assert_allclose(layers.convolve_patches(image, filters)[0].ravel(), expected)
-    spectrum = layers.filter_spectrum(filters, 3)
-    assert_allclose(layers.convolve_spectral(image, spectrum)[0].ravel(), expected)
+    spectrum = spectral.filter_spectrum(filters, 3)
+    assert_allclose(spectral.convolve(image, spectrum)[0].ravel(), expected)
 
 
 def test_pooling_pads_only_the_far_edges_and_padding_never_wins():
@@ -67,8 +67,9 @@ def test_both_passes_match_the_plain_network(first):
     network = small_network(first)
     trace = network.forward(PIXELS)
     expected = plain.forward(network.tensors, PIXELS)
-    for stage, output in trace.outputs.items():
-        assert_allclose(np.moveaxis(output, -2, 0), expected[stage], atol=1e-10, err_msg=stage)
+    for stage in [*plain.LAYERS, "pool1", "norm1", "norm2", "pool2", "flat"]:
+        by_image = np.moveaxis(trace.output(stage), -2, 0)
+        assert_allclose(by_image, expected[stage], atol=1e-10, err_msg=stage)
     expected = plain.gradient(network.tensors, PIXELS, TARGETS)
     for name, summed in trace.gradients(TARGETS).items():
         decay = architecture.WEIGHT_DECAY.get(name, 0) * network.tensors[name]
@@ -125,5 +126,5 @@ def test_histogram_buckets_hold_their_values():
     trace = small_network().forward(PIXELS)
     counts = measurements.activation_counts(trace)
     for layer, _, low, high, n in measurements.histogram_rows(counts):
-        assert n == ((low <= trace.outputs[layer]) & (trace.outputs[layer] < high)).sum()
-    assert measurements.sparsities(counts)["conv2/sparsity"] == (trace.outputs["conv2"] == 0).mean()
+        assert n == ((low <= trace.output(layer)) & (trace.output(layer) < high)).sum()
+    assert measurements.sparsities(counts)["conv2/sparsity"] == (trace.output("conv2") == 0).mean()
