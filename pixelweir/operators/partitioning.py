@@ -11,7 +11,7 @@ from pixelweir.session import parallelism
 from pixelweir.sources import storage
 
 # Rows of a few keys and numbers, so that a broadcast stays within some tens of megabytes.
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_ROWS = 250_000
 
 # About 150 MB of packed images, and some minutes of scoring with the full network.
 IMAGES_PER_TASK = 50_000

@@ -26,6 +26,8 @@ def rank(rows: DataFrame, order: Sequence[str], within: Sequence[str] = ()) -> D
 
     ``order`` must be unique within a group. This is for narrow rows; see ``rank_images``.
     """
+    if not within:
+        return rank(rows.withColumn("_all", F.lit(0)), order, ["_all"]).drop("_all")
     ranged = _in_ranges(rows, [*within, *order])
     group = Window.partitionBy(*within)
     rows_before = F.sum("size").over(group.orderBy("_range")) - F.col("size")

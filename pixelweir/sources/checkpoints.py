@@ -46,11 +46,19 @@ def _needed_values() -> Column:
 def _completeness(chunks: DataFrame) -> DataFrame:
     values = F.array_size("vals")
     first, second = (F.array_size(name) if name in chunks.columns else F.lit(0) for name in MOMENTS)
-    tensors = chunks.groupBy(*CHECKPOINT_KEY, "tensor").agg(
+    sizes = chunks.select(
+        *CHECKPOINT_KEY,
+        "tensor",
+        values.alias("values"),
+        _needed_values().alias("needed"),
+        ((first == values) & (second == values)).alias("has_moments"),
+    )
+    by_tensor = sizes.repartition(*CHECKPOINT_KEY).groupBy(*CHECKPOINT_KEY, "tensor")
+    tensors = by_tensor.agg(
         F.count("*").alias("n_chunks"),
-        F.sum(values).alias("n_values"),
-        (F.sum(values) < F.max(_needed_values())).alias("short"),
-        F.bool_and((first == values) & (second == values)).alias("has_moments"),
+        F.sum("values").alias("n_values"),
+        (F.sum("values") < F.max("needed")).alias("short"),
+        F.bool_and("has_moments").alias("has_moments"),
     )
     whole_tensors = F.count_if(F.col("tensor").isin(TENSOR_NAMES) & ~F.col("short"))
     return tensors.groupBy(*CHECKPOINT_KEY).agg(
