@@ -21,9 +21,3 @@ def whole_division(dividend: ColumnOrName, divisor: ColumnOrName | int) -> Colum
 def sum_of(vector: ColumnOrName, term: Callable[[Column], Column] = lambda value: value) -> Column:
     """The sum of ``term`` over the elements of an array, in double precision."""
     return F.aggregate(vector, F.lit(0.0), lambda total, value: total + term(value.cast("double")))
-
-
-def is_vector_within(vector: ColumnOrName, width: Column | int, low: float, high: float) -> Column:
-    """Whether an array has exactly ``width`` values in ``low..high``, none null or NaN."""
-    sound = (F.array_size(vector) == width) & F.forall(vector, lambda v: v.between(low, high))
-    return F.coalesce(sound, F.lit(False))

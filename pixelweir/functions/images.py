@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 
 from pixelweir.codecs.vectors import as_column, as_matrix, packed_rows, scattered
 from pixelweir.domain import CHANNELS, IMAGE_SIZE, MAX_PIXEL
-from pixelweir.functions import ColumnOrName, is_vector_within
+from pixelweir.functions import ColumnOrName
 from pixelweir.network import layers
 from pixelweir.network.model import image_maps
 
 
 def is_sound_image(image: ColumnOrName) -> Column:
     """Whether an array is exactly 3,072 integers in 0..255."""
-    return is_vector_within(image, IMAGE_SIZE, 0, MAX_PIXEL)
+    all_bytes = F.forall(image, lambda value: F.shiftright(value, 8) == 0)
+    return F.coalesce((F.array_size(image) == IMAGE_SIZE) & all_bytes, F.lit(False))
 
 
 def over_pixels(
@@ -29,7 +30,7 @@ def over_pixels(
 ) -> Column:
     """Apply a function of a matrix with one sound image per row.
 
-    Lambdas over arrays are interpreted element by element, which is too slow for images.
+    Spark interprets array lambdas element by element, which is too slow for arithmetic on images.
     """
 
     def apply(images: pa.Array) -> pa.Array:

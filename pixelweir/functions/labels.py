@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pixelweir.domain import FINE_CLASSES
-from pixelweir.functions import ColumnOrName, as_col, is_vector_within, sum_of
+from pixelweir.functions import ColumnOrName, as_col, sum_of
 
 TARGET_TYPE = "array<tinyint>"
 
@@ -24,9 +24,24 @@ def one_hot(label: ColumnOrName, classes: Column | int) -> Column:
     return F.when(is_class(label, classes), vector.cast(TARGET_TYPE))
 
 
+def _is_vector_within(vector: ColumnOrName, width: Column | int, low: float, high: float) -> Column:
+    """Whether an array has exactly ``width`` values in ``low..high``, none null or NaN.
+
+    NaN sorts above every number, and searching for an absent value gives null only if an element
+    is null. Neither needs a lambda, so the whole check is compiled.
+    """
+    sound = (
+        (F.array_size(vector) == width)
+        & (F.array_min(vector) >= low)
+        & (F.array_max(vector) <= high)
+        & ~F.array_contains(vector, float("-inf"))
+    )
+    return F.coalesce(sound, F.lit(False))
+
+
 def is_sound_label_vector(vector: ColumnOrName, classes: Column | int = FINE_CLASSES) -> Column:
     """Whether an array is exactly one number in 0..1 per class."""
-    return is_vector_within(vector, classes, 0, 1)
+    return _is_vector_within(vector, classes, 0, 1)
 
 
 def as_target(vector: ColumnOrName, classes: Column | int = FINE_CLASSES) -> Column:
@@ -40,9 +55,14 @@ def class_of(vector: ColumnOrName) -> Column:
     return F.when(first == 0, 0).otherwise(first - 1).cast("int")
 
 
+def count_ones(target: ColumnOrName) -> Column:
+    """The number of classes that a vector of zeros and ones names."""
+    return F.array_size(F.array_remove(target, 0))
+
+
 def are_sound_logits(logits: ColumnOrName, classes: int = FINE_CLASSES) -> Column:
     """Whether an array is exactly one finite number per class."""
-    return is_vector_within(logits, classes, -sys.float_info.max, sys.float_info.max)
+    return _is_vector_within(logits, classes, -sys.float_info.max, sys.float_info.max)
 
 
 def argmax(vector: ColumnOrName) -> Column:
@@ -52,14 +72,12 @@ def argmax(vector: ColumnOrName) -> Column:
 
 def cross_entropy(logits: ColumnOrName, target: ColumnOrName) -> Column:
     """The softmax loss of logits against a vector of zeros and ones, safe for large logits."""
-
-    def given_top(top):
-        def given_spread(spread):
-            return sum_of(F.zip_with(target, logits, lambda y, z: y * (top - z + spread)))
-
-        return _bound(F.log(sum_of(logits, lambda z: F.exp(z - top))), given_spread)
-
-    return _bound(F.array_max(logits).cast("double"), given_top)
+    top = F.array_max(logits).cast("double")
+    mass = _bound(top, lambda top: sum_of(logits, lambda z: F.exp(z - top)))
+    below_top = F.when(count_ones(target) == 1, top - F.get(logits, class_of(target))).otherwise(
+        _bound(top, lambda top: sum_of(F.zip_with(target, logits, lambda y, z: y * (top - z))))
+    )
+    return below_top + count_ones(target) * F.log(mass)
 
 
 def _bound(value: Column, use) -> Column:

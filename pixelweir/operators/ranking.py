@@ -71,11 +71,10 @@ def running_totals(
 
 
 def sample_per_split(examples: DataFrame, size: int, seed: int = 0) -> DataFrame:
-    """Draw exactly ``size`` examples of each split, or all of a smaller one. Adds its ``total``.
+    """The ids of exactly ``size`` examples of each split, or of all, with the split's ``total``.
 
     Those with the lowest seeded hash of their id are drawn, so row order does not matter.
     """
     draw = F.xxhash64(F.lit(seed), "example_id").alias("draw")
-    ids = examples.select("split", "example_id", draw)
-    drawn = rank(ids, ["draw", "example_id"], ["split"]).where(F.col("ordinal") < size)
-    return attach(examples, drawn.select("example_id", "total"), ["example_id"])
+    ranked = rank(examples.select("split", "example_id", draw), ["draw", "example_id"], ["split"])
+    return ranked.where(F.col("ordinal") < size).select("example_id", "total")

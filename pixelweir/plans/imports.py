@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pixelweir.domain import CSV_LABEL_FOLDERS, IMAGES_FOLDER
 from pixelweir.functions.images import pixel_check
-from pixelweir.functions.labels import class_of
+from pixelweir.functions.labels import class_of, count_ones
 from pixelweir.functions.text import field_count
 from pixelweir.jobs import ingest
 from pixelweir.plans import definitions as sql
@@ -37,8 +37,7 @@ def csv_label_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every label line as numbers, truncate them and decode the class."""
     lines = load(spark, data_dir, "csv_lines")
     parsed = csv_files.parse_labels(lines.where(F.col("folder").isin(*CSV_LABEL_FOLDERS.values())))
-    n_ones = F.array_size(F.array_remove("target", 0)).alias("n_ones")
-    label = class_of("target").alias("label")
+    n_ones, label = count_ones("target").alias("n_ones"), class_of("target").alias("label")
     return parsed.select("split", "shard_id", "folder", "line_no", "status", "width", n_ones, label)
 
 

@@ -13,7 +13,7 @@ from pixelweir.network.architecture import weight_penalty
 from pixelweir.operators import evaluation
 from pixelweir.operators.batching import BATCH_SIZE, with_batches
 from pixelweir.operators.pairing import Labelled
-from pixelweir.operators.partitioning import spread, spread_small_scan
+from pixelweir.operators.partitioning import attach, spread, spread_small_scan
 from pixelweir.operators.ranking import rank, sample_per_split
 from pixelweir.operators.scoring import score
 from pixelweir.operators.validation import sound_examples, with_target
@@ -136,10 +136,14 @@ def sampled_accuracy(
     spark: SparkSession, data_dir: str, size: int = 500, seed: int = 0
 ) -> DataFrame:
     """Estimate the full model's accuracy on each split from a uniform sample of it."""
-    examples = sound_examples(load(spark, data_dir, "examples"))
-    sample = sample_per_split(examples, size, seed)
-    chosen = sample.select("split", "total", F.col("fine_label").alias("label"), "image")
-    scored = score(spread(chosen), saved_model(spark, data_dir, FULL).network)
+    examples = load(spark, data_dir, "examples")
+    drawn, model = concurrently(
+        spark,
+        lambda: sample_per_split(sound_examples(examples), size, seed),
+        lambda: saved_model(spark, data_dir, FULL),
+    )
+    sample = attach(examples, drawn, ["example_id"]).withColumnRenamed("fine_label", "label")
+    scored = score(spread(sample.select("split", "total", "label", "image")), model.network)
     return scored.groupBy("split", F.col("total").alias("n_examples")).agg(
         F.count("*").alias("n_sampled"), evaluation.accuracy().alias("estimate")
     )

@@ -95,7 +95,8 @@ def test_a_sample_depends_on_the_seed_but_not_on_row_order(skewed):
     sample = rows(ranking.sample_per_split(examples, 400, seed=1))
     assert sample == rows(ranking.sample_per_split(examples.orderBy("weight"), 400, seed=1))
     assert sample != rows(ranking.sample_per_split(examples, 400, seed=2))
-    weights = Counter(weight for _, split, weight, _ in sample if split == "hot")
+    hot = dict(rows(examples.where("split = 'hot'").drop("split")))
+    weights = Counter(hot[example_id] for example_id, _ in sample if example_id in hot)
     assert weights.total() == 400 and len(sample) == 800
     assert weights[1] + weights[3] == pytest.approx(400 * 5 / 9, abs=40)
 
