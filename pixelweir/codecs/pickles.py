@@ -2,6 +2,7 @@
 
 import io
 import pickle
+import pickletools
 
 import numpy as np
 
@@ -41,12 +42,20 @@ class _Unpickler(pickle.Unpickler):
         return _ALLOWED[module, name]
 
 
+def _require_plausible(content: bytes) -> None:
+    """Walk the opcodes first, because the unpickler allocates whatever sizes a pickle claims."""
+    for opcode, argument, _ in pickletools.genops(content):
+        if opcode.name.endswith("PUT") and argument > len(content):
+            raise pickle.UnpicklingError("a memo index is larger than the pickle")
+
+
 def load(content: bytes | None) -> object:
     """The pickled object, or None if the pickle is missing, damaged or names another global.
 
     Arrays within the object stay unbuilt until they are passed to ``numeric_array``.
     """
     try:
+        _require_plausible(content or b"")
         return _Unpickler(io.BytesIO(content), encoding="latin1").load()
     except Exception:
         # Damaged pickles raise almost any type of exception.

@@ -145,10 +145,20 @@ class MergeTable:
             version = max(folder_numbers(self.spark, self.path, "version"), default=0) + 1
             publish(merged, f"{self.path}/version={version}", ["bucket"])
 
-    def _read_buckets(self, wanted: Sequence[int]) -> DataFrame:
+    def superseded(self) -> list[str]:
+        """The folders that no new reader needs, for whoever expires old data."""
+        folders = self._bucket_folders()
+        current = set(dict(folders).values())
+        return [folder for _, folder in folders if folder not in current]
+
+    def _bucket_folders(self) -> list[tuple[int, str]]:
+        """Every stored bucket and its folder, oldest first."""
         found = sorted(
             (*map(int, re.search(r"version=(\d+)/bucket=(\d+)$", folder).groups()), folder)
             for folder in storage.matching(self.spark, f"{self.path}/version=*/bucket=*")
         )
-        current = {bucket: folder for _, bucket, folder in found if bucket in wanted}
+        return [(bucket, folder) for _, bucket, folder in found]
+
+    def _read_buckets(self, wanted: Sequence[int]) -> DataFrame:
+        current = {bucket: folder for bucket, folder in self._bucket_folders() if bucket in wanted}
         return self.spark.read.schema(self.schema).parquet(*current.values())

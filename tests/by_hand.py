@@ -110,7 +110,7 @@ def raw_examples(data_dir):
     return sharded(filter(has_sound_labels, found))
 
 
-def _parse_line(line, pattern, convert):
+def parse_line(line, pattern, convert):
     fields = [] if line is None else [field.strip(" \t\r") for field in line.split(",")]
     return [convert(field) for field in fields] if all(map(pattern.fullmatch, fields)) else None
 
@@ -130,8 +130,8 @@ def csv_pairs(data_dir):
     pairs = []
     for shard, lines in grouped(rows_of(data_dir, "csv_lines"), "split", "shard_id").items():
         files = grouped(lines, "folder")
-        images = {row.line_no: _parse_line(row.line, INTEGER, int) for row in files["images",]}
-        labels = {row.line_no: _parse_line(row.line, NUMBER, float) for row in files["fineLabels",]}
+        images = {row.line_no: parse_line(row.line, INTEGER, int) for row in files["images",]}
+        labels = {row.line_no: parse_line(row.line, NUMBER, float) for row in files["fineLabels",]}
         pairs += _pairs(*shard, images, labels)
     return pairs
 

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pixelweir.codecs import block_files, framing, messages, pickles, pixel_text, vectors
-from tests import wire
+from tests import by_hand, wire
 from tests.awkward_tables import line, picture
 
 repeatable = settings(deadline=None, derandomize=True, database=None, max_examples=300)
@@ -109,6 +109,12 @@ def test_an_array_of_object_pointers_is_never_built():
     assert pickles.load_vectors(content) is None
 
 
+@pytest.mark.parametrize("claim", [b"]r\xff\xff\xff\x7f", b"\x96" + (2**40).to_bytes(8, "little")])
+def test_a_pickle_cannot_claim_a_huge_allocation(claim):
+    # Made-up hostile pickles: a memo index in the billions, and a terabyte of announced bytes.
+    assert pickles.load(b"\x80\x02" + claim + b".") is None
+
+
 def test_written_blocks_load_with_and_without_the_guard():
     matrix = np.array([picture(1), picture(2)])
     block = pickles.dump_vectors(matrix)
@@ -131,6 +137,16 @@ def test_pixel_lines_round_trip():
     np.testing.assert_array_equal(vectors.as_matrix(parsed.field("image")), pixels)
 
 
+@repeatable
+@given(st.text("0123456789+- \t\r\n.,e", max_size=6), st.sampled_from([0, 100, 3071]))
+def test_any_field_is_read_like_the_plain_parser_does(field, place):
+    text = ",".join(field if index == place else "7" for index in range(3072))
+    values = by_hand.parse_line(text, by_hand.INTEGER, int)
+    (parsed,) = pixel_text.parse_lines(pa.array([text])).to_pylist()
+    assert parsed["image"] == (bytes(values) if by_hand.is_sound_image(values) else None)
+    assert (parsed["status"] == "not_integer") == (values is None)
+
+
 @pytest.mark.parametrize("column", [[[1, 2], [3]], [[1, 2], None], [[1, None]], [b"abc", b"d"]])
 def test_unsound_vectors_make_no_matrix(column):
     with pytest.raises(ValueError):
