@@ -1,14 +1,7 @@
 """Prepare, convert, train on and score labelled image tables with Apache Spark."""
 
-import gc
-from importlib import import_module
-
-from pyspark import TaskContext
+from pixelweir.worker import tune_if_worker
 
 __version__ = "0.1.0"
 
-# A Python worker collects garbage after every task, and walking the objects of the imported
-# libraries takes longer than a training step does. They live as long as the worker anyway.
-if TaskContext.get() is not None:
-    import_module("pandas")
-    gc.freeze()
+tune_if_worker()

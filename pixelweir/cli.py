@@ -11,7 +11,7 @@ from importlib import import_module
 import numpy as np
 from pyspark.sql import SparkSession
 
-from pixelweir import plans
+from pixelweir import plans, storage, tables
 from pixelweir.domain import CLASS_COUNTS
 from pixelweir.jobs import infer, ingest, prepare, train
 from pixelweir.jobs.runs import Run
@@ -22,7 +22,7 @@ from pixelweir.operators.batching import BATCH_SIZE, SHARDS, STEP_BUDGET, Stairc
 from pixelweir.operators.evaluation import accuracy
 from pixelweir.operators.pairing import Labelled
 from pixelweir.session import get_session
-from pixelweir.sources import checkpoints, formats, raw_files, storage, tables
+from pixelweir.sources import checkpoints, formats, raw_files
 
 WIDTHS = {"full": FULL, "slim": SLIM}
 

@@ -1,6 +1,6 @@
 """Column functions over images, label vectors, logits and lines of text."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,3 +21,8 @@ def whole_division(dividend: ColumnOrName, divisor: ColumnOrName | int) -> Colum
 def sum_of(vector: ColumnOrName, term: Callable[[Column], Column] = lambda value: value) -> Column:
     """The sum of ``term`` over the elements of an array, in double precision."""
     return F.aggregate(vector, F.lit(0.0), lambda total, value: total + term(value.cast("double")))
+
+
+def lookup(key: ColumnOrName, values: Mapping) -> Column:
+    """The value that a small constant mapping has for a column, or null."""
+    return F.create_map(*(F.lit(item) for pair in values.items() for item in pair))[as_col(key)]

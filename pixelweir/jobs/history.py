@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pixelweir import tables
 from pixelweir.functions.text import to_prediction_line
 from pixelweir.operators.evaluation import check_metrics, decode_scores
-from pixelweir.sources import tables
-from pixelweir.sources.tables import MergeTable
+from pixelweir.tables import MergeTable
 
 
 def newest_predictions(spark: SparkSession, path: str) -> MergeTable:

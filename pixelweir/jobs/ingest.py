@@ -5,13 +5,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pixelweir import storage
 from pixelweir.domain import OK
 from pixelweir.operators.evaluation import LINE_KEY, is_correct, parse_predictions
 from pixelweir.operators.pairing import Labelled
 from pixelweir.operators.validation import check_examples, for_storage
 from pixelweir.session import concurrently
-from pixelweir.sources import labeled_lines, record_files, storage
-from pixelweir.sources.tables import accepted, rejected, write_table
+from pixelweir.sources import labeled_lines, record_files
+from pixelweir.tables import accepted, rejected, write_table
 
 
 @dataclass(frozen=True)

@@ -5,10 +5,10 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 
+from pixelweir import storage
 from pixelweir.network import measurements
 from pixelweir.network.adam import TrainingState
 from pixelweir.operators.training import StepSummary
-from pixelweir.sources import storage
 from pixelweir.sources.checkpoints import CheckpointStore, NoCompleteCheckpoint
 from pixelweir.sources.summaries import SummaryLog
 

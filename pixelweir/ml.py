@@ -10,6 +10,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pixelweir import storage
 from pixelweir.domain import FINE_CLASSES
 from pixelweir.functions.labels import one_hot
 from pixelweir.jobs.classifiers import SMALL_SETTINGS
@@ -19,7 +20,6 @@ from pixelweir.network.architecture import SMALL, Widths
 from pixelweir.operators.scoring import score
 from pixelweir.operators.validation import packed
 from pixelweir.session import configure
-from pixelweir.sources import storage
 
 
 def _param(name: str, description: str, converter) -> Param:

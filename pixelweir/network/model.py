@@ -39,10 +39,6 @@ OUTPUTS = ["conv1", *STAGES]
 # Images per pass through the network. It bounds a task's memory whatever the batch size.
 PASS_SIZE = 50
 
-# Once it has seen a block of this size freed, the C allocator keeps smaller ones for reuse. Without
-# that, a third of a narrow network's time goes to page faults on its temporary arrays.
-_LARGEST_REUSED_BLOCK = 31 * 2**20
-
 
 def image_maps(pixels: np.ndarray, layout: str) -> np.ndarray:
     """View one flat pixel vector per row as maps shaped (row, column, image, channel)."""
@@ -92,6 +88,7 @@ class Network:
     layout: str = "hwc"
 
     def __reduce__(self):
+        # The cached filter spectrum is larger than the network, so each worker makes its own.
         return Network, (self.tensors, self.layout)
 
     @property
@@ -108,7 +105,6 @@ class Network:
 
     @cached_property
     def _operands(self) -> Tensors:
-        np.empty(_LARGEST_REUSED_BLOCK, np.uint8)
         spectrum = spectral.filter_spectrum(self.tensors["conv2/weights"], SIDE // 2)
         return self.tensors | {"conv2/weights": spectrum}
 
@@ -117,12 +113,12 @@ class Network:
 
     def forward(self, pixels: np.ndarray, until: str = OUTPUT_LAYER) -> Trace:
         """Scale a matrix of pixels to 0..1 and run it as far as the output ``until`` needs."""
-        trace = Trace(self.tensors)
+        trace, last = Trace(self.tensors), "conv1/responses" if until == "conv1" else until
         flow = image_maps(pixels, self.layout) / self.dtype.type(MAX_PIXEL)
         for stage, (layer, tensor) in STAGES.items():
             operands = [self._operands[tensor]] if tensor else []
             flow, trace.backwards[stage] = layer(flow, *operands)
             trace.outputs[stage] = flow
-            if until in (stage, "conv1"):
+            if stage == last:
                 break
         return trace

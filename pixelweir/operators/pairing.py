@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pixelweir.domain import IMAGES_FOLDER, OK
 from pixelweir.functions.labels import class_of
 from pixelweir.operators.partitioning import attach, with_group_sums
-from pixelweir.sources.tables import accepted, publish, rejected
+from pixelweir.tables import accepted, publish, rejected
 
 SHARD_KEY = ["split", "shard_id"]
 POSITION_KEY = [*SHARD_KEY, "place"]

@@ -7,8 +7,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pixelweir import storage
 from pixelweir.session import parallelism
-from pixelweir.sources import storage
 
 # Rows of a few keys and numbers, so that a broadcast stays within some tens of megabytes.
 MAX_BROADCAST_ROWS = 250_000

@@ -10,7 +10,7 @@ import logging
 
 from pyspark.sql import SparkSession
 
-from pixelweir.sources import storage
+from pixelweir import storage
 
 _log = logging.getLogger(__name__)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pixelweir import tables
 from pixelweir.functions import images, sum_of
 from pixelweir.functions.text import to_csv_line, to_label_line
 from pixelweir.jobs.ingest import ingest_examples
@@ -10,7 +11,7 @@ from pixelweir.network.model import LAYOUTS
 from pixelweir.operators.validation import check_labels, sound_examples, sound_images, with_target
 from pixelweir.plans import definitions as sql
 from pixelweir.plans import output_folder
-from pixelweir.sources import record_files, tables
+from pixelweir.sources import record_files
 from pixelweir.sources.catalog import load
 
 

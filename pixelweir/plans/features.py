@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pixelweir import tables
 from pixelweir.operators import activations, features
 from pixelweir.operators.features import row_per_element
 from pixelweir.operators.partitioning import spread_small_scan
 from pixelweir.operators.validation import sound_images, unsound_images
 from pixelweir.plans import output_folder
 from pixelweir.plans.models import SLIM, saved_model
-from pixelweir.sources import tables
 from pixelweir.sources.catalog import load
 from pixelweir.sources.summaries import SummaryLog
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pixelweir import storage
 from pixelweir.domain import CSV_LABEL_FOLDERS, IMAGES_FOLDER
 from pixelweir.functions.images import pixel_check
 from pixelweir.functions.labels import class_of, count_ones
@@ -10,7 +11,7 @@ from pixelweir.functions.text import field_count
 from pixelweir.jobs import ingest
 from pixelweir.plans import definitions as sql
 from pixelweir.plans import output_folder
-from pixelweir.sources import csv_files, pickle_files, record_files, storage
+from pixelweir.sources import csv_files, pickle_files, record_files
 from pixelweir.sources.catalog import load
 
 

@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pixelweir import storage
 from pixelweir.domain import TEST
 from pixelweir.jobs import infer
 from pixelweir.network.architecture import weight_penalty
@@ -20,7 +21,7 @@ from pixelweir.operators.validation import sound_examples, with_target
 from pixelweir.plans import output_folder
 from pixelweir.plans.models import FULL, SLIM, saved_model
 from pixelweir.session import concurrently
-from pixelweir.sources import checkpoints, csv_files, pickle_files, record_files, storage
+from pixelweir.sources import checkpoints, csv_files, pickle_files, record_files
 from pixelweir.sources.catalog import load, table_path
 
 

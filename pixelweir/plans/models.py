@@ -5,11 +5,13 @@ from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pixelweir import tables
 from pixelweir.network.adam import TrainingState
+from pixelweir.operators import weights
+from pixelweir.operators.weights import CHECKPOINT_KEY, tensor_values
 from pixelweir.plans import output_folder
-from pixelweir.sources import checkpoints, tables
+from pixelweir.sources import checkpoints
 from pixelweir.sources.catalog import load
-from pixelweir.sources.checkpoints import CHECKPOINT_KEY, tensor_values
 
 FULL, SLIM = "full", "slim"
 
@@ -28,7 +30,7 @@ def saved_state(spark: SparkSession, data_dir: str, dtype: DTypeLike = np.float6
 
 def checkpoint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell complete checkpoints from half-written ones, and mark the one to restore."""
-    return checkpoints.audit(load(spark, data_dir, "checkpoints"))
+    return weights.audit(load(spark, data_dir, "checkpoints"))
 
 
 CHECKPOINT_COMPLETENESS_SQL = """
@@ -53,7 +55,7 @@ def checkpoint_save_restore(
     """Save every checkpoint to its own folder; checksum what is restored from those folders."""
     path = output_folder(spark, output, "models")
     saved = tables.write_table(load(spark, data_dir, "checkpoints"), path, CHECKPOINT_KEY)
-    return checkpoints.tensor_checksums(checkpoints.latest_chunks(saved))
+    return weights.tensor_checksums(weights.latest_chunks(saved))
 
 
 LATEST_TENSOR_CHECKS_SQL = f"""
@@ -70,7 +72,7 @@ FROM cells GROUP BY model, tensor, step, shape
 
 def weight_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the weight-decay term of every complete checkpoint, tensor by tensor."""
-    return checkpoints.weight_penalties(load(spark, data_dir, "checkpoints"))
+    return weights.weight_penalties(load(spark, data_dir, "checkpoints"))
 
 
 WEIGHT_PENALTIES_SQL = f"""
@@ -90,8 +92,8 @@ def weights_init(
     spark: SparkSession, data_dir: str, output: str | None = None, seed: int = 0
 ) -> DataFrame:
     """Write fresh weights in each saved model's shapes as its step 0; give their statistics."""
-    latest = checkpoints.latest_chunks(load(spark, data_dir, "checkpoints"))
-    fresh = checkpoints.fresh_chunks(latest.select("model", "tensor", "shape").distinct(), seed)
+    latest = weights.latest_chunks(load(spark, data_dir, "checkpoints"))
+    fresh = weights.fresh_chunks(latest.select("model", "tensor", "shape").distinct(), seed)
     saved = tables.write_table(fresh, output_folder(spark, output, "models"), CHECKPOINT_KEY)
     return (
         tensor_values(saved, value="vals")

@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pixelweir import storage
 from pixelweir.domain import CSV_LABEL_FOLDERS, IMAGES_FOLDER
 from pixelweir.functions.images import pixel_check, pixel_sum
 from pixelweir.functions.labels import class_of
 from pixelweir.jobs import prepare
 from pixelweir.plans import definitions as sql
 from pixelweir.plans import output_folder
-from pixelweir.sources import csv_files, formats, record_files, shard_files, storage
+from pixelweir.sources import csv_files, formats, record_files, shard_files
 from pixelweir.sources.catalog import load
 
 

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pixelweir import tables
 from pixelweir.domain import OK
 from pixelweir.jobs import history, ingest
 from pixelweir.operators import evaluation
 from pixelweir.operators.evaluation import LINE_KEY, decode_scores
 from pixelweir.plans import definitions as sql
 from pixelweir.plans import output_folder
-from pixelweir.sources import tables
 from pixelweir.sources.catalog import load
 
 

@@ -11,7 +11,7 @@ from importlib import resources
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-from pixelweir.sources import storage
+from pixelweir import storage
 
 # Spark's defaults assume rows of some hundred bytes. An image row is 12 KB in memory, compresses
 # well on disk and costs milliseconds to score, so batches and the smallest file splits shrink.

@@ -5,12 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pixelweir import storage
 from pixelweir.codecs import pixel_text
 from pixelweir.domain import CLASS_COUNTS, CSV_LABEL_FOLDERS, IMAGE_SIZE, IMAGES_FOLDER, OK
-from pixelweir.functions import text
+from pixelweir.functions import lookup, text
 from pixelweir.functions.labels import as_target
 from pixelweir.operators.pairing import Labelled, pair_by_position
-from pixelweir.sources import shard_files, storage
+from pixelweir.sources import shard_files
 from pixelweir.sources.shard_files import FileKind
 
 FOLDER_WIDTHS = {IMAGES_FOLDER: IMAGE_SIZE} | {
@@ -28,9 +29,7 @@ def file_kinds(targets: Mapping[str, Column]) -> list[FileKind]:
 
 def proper_width() -> Column:
     """The number of values that a line of its ``folder`` should have."""
-    return F.create_map(*(F.lit(item) for pair in FOLDER_WIDTHS.items() for item in pair))[
-        F.col("folder")
-    ]
+    return lookup("folder", FOLDER_WIDTHS)
 
 
 def parse_images(lines: DataFrame) -> DataFrame:

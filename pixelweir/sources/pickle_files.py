@@ -8,15 +8,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pixelweir import storage
 from pixelweir.codecs import block_files, pickles
 from pixelweir.codecs.vectors import as_matrix, pack_if_sound
 from pixelweir.domain import IMAGES_FOLDER, OK, PICKLE_LABEL_FOLDER, class_count
 from pixelweir.functions.labels import as_target
+from pixelweir.operators.decoding import expand
 from pixelweir.operators.pairing import Labelled, pair_by_position
 from pixelweir.operators.partitioning import attach
 from pixelweir.operators.ranking import running_totals
-from pixelweir.sources import shard_files, storage
-from pixelweir.sources.decoding import expand
+from pixelweir.sources import shard_files
 from pixelweir.sources.shard_files import FileKind
 
 FILE_KEY = ["split", "shard_id", "folder"]

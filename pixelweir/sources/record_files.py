@@ -9,17 +9,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pixelweir import storage
 from pixelweir.codecs import framing, messages
 from pixelweir.codecs.vectors import as_matrix, pack_if_sound
 from pixelweir.domain import OK, class_count
 from pixelweir.functions import ColumnOrName
 from pixelweir.functions.labels import as_target, class_of
+from pixelweir.operators.decoding import expand
 from pixelweir.operators.pairing import Labelled
 from pixelweir.operators.partitioning import spread_small_scan
-from pixelweir.sources import shard_files, storage
-from pixelweir.sources.decoding import expand
+from pixelweir.sources import shard_files
 from pixelweir.sources.shard_files import FileKind
-from pixelweir.sources.tables import accepted, rejected
+from pixelweir.tables import accepted, rejected
 
 RECORD_KEY = ["file_id", "place"]
 FRAME_BYTES = framing.FRAME_BYTES

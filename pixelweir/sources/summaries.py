@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelweir.sources import tables
+from pixelweir import tables
 
 SCHEMAS = {
     "metrics": "step long, split string, tag string, value double",

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from pixelweir import storage, tables
 from pixelweir.operators.validation import for_storage
 from pixelweir.session import concurrently
-from pixelweir.sources import raw_files, storage, tables
+from pixelweir.sources import raw_files
 from pixelweir.streaming import each_batch
 
 EXAMPLES = (

@@ -1,6 +1,5 @@
 """Score images, and learn from them, as they arrive."""
 
-from collections import deque
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -8,6 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from pixelweir import tables
 from pixelweir.domain import TRAIN
 from pixelweir.jobs.infer import PREDICTIONS, predict
 from pixelweir.jobs.runs import Run
@@ -18,7 +18,6 @@ from pixelweir.operators.scoring import score
 from pixelweir.operators.training import LocalSteps
 from pixelweir.operators.validation import sound_examples, sound_images, unsound_images, with_target
 from pixelweir.session import concurrently
-from pixelweir.sources import tables
 from pixelweir.streaming import each_batch
 
 
@@ -61,8 +60,10 @@ def keep_training(
             return
         labelled = with_target(sound_examples(batch, TRAIN), label_kind)
         epochs = Epochs(labelled.select("example_id", "image", "target"), settings)
-        for trained, _ in deque(epochs.run(replace(state, position=0), plan), maxlen=1):
-            trained = replace(trained, position=number + 1)
+        trained = state
+        for after_cycle, _ in epochs.run(replace(state, position=0), plan):
+            trained = replace(after_cycle, position=number + 1)
+        if trained is not state:
             run.store.save(trained)
             state = trained
 

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from pixelweir.domain import OK
 from pixelweir.operators.evaluation import LINE_KEY, check_metrics, n_correct, parse_predictions
-from pixelweir.sources.tables import MergeTable
 from pixelweir.streaming import each_batch
+from pixelweir.tables import MergeTable
 
 
 def _merge_updates(figures: DataFrame, table: MergeTable, output: str) -> DataStreamWriter:

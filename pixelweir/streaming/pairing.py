@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from pixelweir import tables
 from pixelweir.domain import CSV_LABEL_FOLDERS, IMAGES_FOLDER, OK
 from pixelweir.functions.labels import class_of
 from pixelweir.operators.pairing import SHARD_KEY
 from pixelweir.operators.partitioning import attach, with_group_sums
-from pixelweir.sources import csv_files, tables
+from pixelweir.sources import csv_files
 from pixelweir.streaming import with_progress
 
 LINE_KEY = [*SHARD_KEY, "line_no"]

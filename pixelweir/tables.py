@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pixelweir import storage
 from pixelweir.domain import OK
-from pixelweir.sources import storage
 
 COMPLETE_MARKER = "_SUCCESS"
 

@@ -12,7 +12,7 @@ from pixelweir.jobs import prepare, verify
 from pixelweir.sources import csv_files, formats, pickle_files, raw_files, record_files
 from pixelweir.sources.catalog import SCHEMAS, load
 from pixelweir.sources.shard_files import FileKind
-from pixelweir.sources.tables import small_table
+from pixelweir.tables import small_table
 from tests import by_hand, wire
 from tests.awkward_tables import delivery, hot, line, picture
 from tests.compare import assert_rows, rows, settings

@@ -9,13 +9,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from pixelweir import storage
 from pixelweir.functions import images, labels
 from pixelweir.jobs.ingest import ingest_examples
 from pixelweir.network.model import Network
 from pixelweir.operators import batching, features, partitioning, ranking, reduction, validation
-from pixelweir.sources import storage
 from pixelweir.sources.catalog import load
-from pixelweir.sources.tables import small_table
+from pixelweir.tables import small_table
 from tests import plain_network as plain
 from tests.awkward_tables import picture, tensors
 from tests.compare import assert_rows, plan_of, rows, settings
