@@ -19,7 +19,7 @@ from pixelweir.codecs.vectors import as_matrix, runs_by_key
 from pixelweir.domain import MAX_PIXEL, require_positive
 from pixelweir.functions import whole_division
 from pixelweir.operators import partitioning
-from pixelweir.session import parallelism
+from pixelweir.session import shuffle_tasks
 
 SHARDS = 10
 BATCH_SIZE = 100
@@ -162,5 +162,5 @@ def map_minibatches(
             results = apply(Minibatch(pa.concat_batches(list(pieces))), *prepared())
             yield pa.RecordBatch.from_pydict(results, arrow_schema)
 
-    placed = batched.repartition(parallelism(batched.sparkSession), *batch_key)
+    placed = batched.repartition(shuffle_tasks(batched.sparkSession), *batch_key)
     return placed.sortWithinPartitions(*batch_key, "slot").mapInArrow(run, declared)

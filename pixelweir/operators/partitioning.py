@@ -4,11 +4,11 @@ import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pixelweir import storage
-from pixelweir.session import parallelism
+from pixelweir.session import cores, shuffle_tasks
 
 # Rows of a few keys and numbers, so that a broadcast stays within some tens of megabytes.
 MAX_BROADCAST_ROWS = 250_000
@@ -17,13 +17,17 @@ MAX_BROADCAST_ROWS = 250_000
 IMAGES_PER_TASK = 50_000
 
 
+def whole_waves(spark: SparkSession, at_least: float) -> int:
+    """The smallest number of tasks from ``at_least`` on that gives every core equally many."""
+    return cores(spark) * max(1, math.ceil(at_least / cores(spark)))
+
+
 def spread(rows: DataFrame, at_least: float = 1) -> DataFrame:
     """Deal rows evenly over the cluster, ahead of work that costs far more than a shuffle.
 
     ``at_least`` asks for more tasks, so that a lost executor takes little work with it.
     """
-    tasks = parallelism(rows.sparkSession)
-    return rows.repartition(tasks * max(1, math.ceil(at_least / tasks)))
+    return rows.repartition(whole_waves(rows.sparkSession, at_least))
 
 
 def spread_images(rows: DataFrame) -> DataFrame:
@@ -33,7 +37,7 @@ def spread_images(rows: DataFrame) -> DataFrame:
 
 def scan_tasks(scan: DataFrame) -> int:
     """An upper bound for the number of tasks of ``spread_small_scan(scan)``."""
-    return max(scan.rdd.getNumPartitions(), parallelism(scan.sparkSession))
+    return max(scan.rdd.getNumPartitions(), cores(scan.sparkSession))
 
 
 def spread_small_scan(scan: DataFrame) -> DataFrame:
@@ -42,7 +46,7 @@ def spread_small_scan(scan: DataFrame) -> DataFrame:
     Those may be too few or too uneven to keep the cluster busy. Many splits balance themselves,
     so a large input is not shuffled.
     """
-    return scan if scan_tasks(scan) > 2 * parallelism(scan.sparkSession) else spread(scan)
+    return scan if scan_tasks(scan) > 2 * cores(scan.sparkSession) else spread(scan)
 
 
 def attach(
@@ -69,7 +73,7 @@ def with_group_sums(
     Rows are salted by ``row_key``. Only one partial sum per group and salt meets in a window,
     and the totals return to the rows by a join on group and salt.
     """
-    salt_bits = parallelism(rows.sparkSession).bit_length()
+    salt_bits = shuffle_tasks(rows.sparkSession).bit_length()
     salted = rows.withColumn("_salt", F.shiftright(F.xxhash64(row_key), 64 - salt_bits))
     partial = salted.groupBy(*group, "_salt").agg(*(F.sum(v).alias(k) for k, v in sums.items()))
     totals = partial.withColumns({k: F.sum(k).over(Window.partitionBy(*group)) for k in sums})

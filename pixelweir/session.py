@@ -60,10 +60,14 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def parallelism(spark: SparkSession) -> int:
-    """How many tasks to spread heavy work over: one per core, or more if the session asks."""
-    chosen = int(spark.conf.get(SHUFFLE_PARTITIONS, None) or 0)
-    return max(chosen, spark.sparkContext.defaultParallelism)
+def cores(spark: SparkSession) -> int:
+    """How many tasks run at once. With dynamic allocation, set ``spark.default.parallelism``."""
+    return spark.sparkContext.defaultParallelism
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Tasks for a shuffle of unknown size: one per core, or more if the session asks for more."""
+    return max(cores(spark), int(spark.conf.get(SHUFFLE_PARTITIONS, None) or 0))
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
