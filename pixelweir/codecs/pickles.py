@@ -3,35 +3,43 @@
 import io
 import pickle
 import pickletools
+import re
 
 import numpy as np
 
 
-class _Recipe:
-    """Stands in for a NumPy constructor and only notes what it was given."""
+class _ElementType:
+    """Stands in for ``numpy.dtype`` and only notes the type's name."""
 
-    arguments = state = None
+    def __init__(self, name: str, *_flags):
+        self.name = name
 
-    def __init__(self, *arguments):
-        self.arguments = arguments
+    def __setstate__(self, state: tuple):
+        self.name = state[1] + self.name
 
-    def __setstate__(self, state):
-        self.state = state
 
+class _Array:
+    """Stands in for NumPy's array constructors. It builds nothing but plain numbers."""
 
-class _ArrayRecipe(_Recipe):
-    pass
+    values: np.ndarray | None = None
 
+    def __init__(self, shape, element_type=None, content=None):
+        if isinstance(element_type, _ElementType):
+            self.__setstate__((shape, element_type, False, content))
 
-class _TypeRecipe(_Recipe):
-    pass
+    def __setstate__(self, state: tuple):
+        shape, element_type, by_column, content = state[-4:]
+        if re.fullmatch(r"[<>|=][iuf][0-9]+", element_type.name):
+            content = content.encode("latin1") if isinstance(content, str) else content
+            flat = np.frombuffer(content, element_type.name)
+            self.values = flat.reshape(shape, order="F" if by_column else "C")
 
 
 # The only globals that a pickle may name.
 _ALLOWED = {
-    ("numpy.core.multiarray", "_reconstruct"): _ArrayRecipe,
-    ("numpy", "ndarray"): _ArrayRecipe,
-    ("numpy", "dtype"): _TypeRecipe,
+    ("numpy.core.multiarray", "_reconstruct"): _Array,
+    ("numpy", "ndarray"): _Array,
+    ("numpy", "dtype"): _ElementType,
 }
 
 
@@ -52,7 +60,7 @@ def _require_plausible(content: bytes) -> None:
 def load(content: bytes | None) -> object:
     """The pickled object, or None if the pickle is missing, damaged or names another global.
 
-    Arrays within the object stay unbuilt until they are passed to ``numeric_array``.
+    Arrays within the object have to be taken out with ``numeric_array``.
     """
     try:
         _require_plausible(content or b"")
@@ -63,21 +71,8 @@ def load(content: bytes | None) -> object:
 
 
 def numeric_array(loaded: object) -> np.ndarray | None:
-    """Build an array that ``load`` found, or give None unless it holds plain numbers."""
-    if not isinstance(loaded, _ArrayRecipe):
-        return None
-    try:
-        if loaded.state is None:
-            (shape, kind, content), by_column = loaded.arguments, False
-        else:
-            shape, kind, by_column, content = loaded.state[-4:]
-        dtype = np.dtype(kind.state[1] + kind.arguments[0])
-        if dtype.kind not in "iuf":
-            return None
-        content = content.encode("latin1") if isinstance(content, str) else content
-        return np.frombuffer(content, dtype).reshape(shape, order="F" if by_column else "C")
-    except (AttributeError, LookupError, OverflowError, SyntaxError, TypeError, ValueError):
-        return None
+    """The array of plain numbers that ``load`` found, or None for anything else."""
+    return loaded.values if isinstance(loaded, _Array) else None
 
 
 def load_vectors(payload: bytes | None) -> list[np.ndarray] | None:

@@ -16,6 +16,9 @@ MAX_BROADCAST_ROWS = 250_000
 # About 150 MB of packed images, and some minutes of scoring with the full network.
 IMAGES_PER_TASK = 50_000
 
+# Rather than let every task write more small files than this, rows are shuffled into large ones.
+_MOST_FILES_PER_TASK = 8
+
 
 def whole_waves(spark: SparkSession, at_least: float) -> int:
     """The smallest number of tasks from ``at_least`` on that gives every core equally many."""
@@ -82,11 +85,11 @@ def with_group_sums(
 
 @contextmanager
 def feed(
-    rows: DataFrame, n_rows: int, lanes: int, ordered: bool = True
+    rows: DataFrame, n_rows: int, parts: int, lanes: int, ordered: bool = True
 ) -> Iterator[Callable[[int], DataFrame]]:
-    """Lay rows out so that one ``part`` can be read without scanning the others.
+    """Lay rows out so that each of their ``parts`` can be read without scanning the others.
 
-    Yields a function from a part's number to its rows, in at most ``lanes`` partitions. If
+    Yields a function from a ``part`` number to its rows, in at most ``lanes`` partitions. If
     ``ordered``, each partition is one ``lane``, sorted by ``place``. A small feed is shuffled once
     and cached. A large one is written to the shared folder, with a folder per part.
     """
@@ -103,8 +106,11 @@ def feed(
             cached.unpersist()
         return
 
+    if parts > _MOST_FILES_PER_TASK:
+        files_per_part = math.ceil(n_rows / parts / IMAGES_PER_TASK)
+        rows = rows.repartition("part", F.pmod(F.xxhash64("lane", "place"), files_per_part))
     with storage.staging_scope():
-        stored = storage.stage(rows.repartition("part", "lane"), ["part"])
+        stored = storage.stage(rows, ["part"])
 
         def read(part: int) -> DataFrame:
             of_part = stored.where(F.col("part") == part)

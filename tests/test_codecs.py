@@ -115,6 +115,11 @@ def test_a_pickle_cannot_claim_a_huge_allocation(claim):
     assert pickles.load(b"\x80\x02" + claim + b".") is None
 
 
+def test_an_array_whose_bytes_do_not_fill_its_shape_is_unreadable():
+    # Made-up damage: the element type is twice as wide as the stored values.
+    assert pickles.load(wire.old_pickle({"data": picture(1)}).replace(b"u1", b"u2", 1)) is None
+
+
 def test_written_blocks_load_with_and_without_the_guard():
     matrix = np.array([picture(1), picture(2)])
     block = pickles.dump_vectors(matrix)

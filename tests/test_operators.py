@@ -65,14 +65,15 @@ def test_attach_broadcasts_only_up_to_the_limit(skewed, monkeypatch, limit, join
     assert_rows(joined.select(skewed.columns), rows(skewed))
 
 
+@pytest.mark.parametrize("parts", [2, 20])
 @pytest.mark.parametrize("per_task", [10, 10_000], ids=["stored", "cached"])
-def test_a_feed_gives_each_lane_one_sorted_partition(spark, monkeypatch, per_task):
+def test_a_feed_gives_each_lane_one_sorted_partition(spark, monkeypatch, per_task, parts):
     monkeypatch.setattr(partitioning, "IMAGES_PER_TASK", per_task)
-    laid_out = spark.range(300).selectExpr("id", "id % 2 part", "id % 3 lane", "-id place")
-    with partitioning.feed(laid_out, 300, 3) as rows_of:
+    laid_out = spark.range(300).selectExpr("id", f"id % {parts} part", "id % 3 lane", "-id place")
+    with partitioning.feed(laid_out, 300, parts, lanes=3) as rows_of:
         found = rows_of(1).select(F.spark_partition_id(), "id").collect()
-        assert rows_of(2).isEmpty()
-    assert found == [(lane, n) for lane in range(3) for n in range(299, 0, -2) if n % 3 == lane]
+        assert rows_of(parts).isEmpty()
+    assert found == [(k, n) for k in range(3) for n in range(1, 300, parts)[::-1] if n % 3 == k]
 
 
 @pytest.mark.parametrize("collected_bytes", [1, 2**30], ids=["tree", "direct"])
