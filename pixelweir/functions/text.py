@@ -6,15 +6,18 @@ from pyspark.sql import functions as F
 from pixelweir.codecs import pixel_text
 from pixelweir.functions import ColumnOrName, as_col
 
-# Possessive quantifiers never backtrack, so lines of any length match without deep recursion.
+# The fields of a line. Possessive quantifiers let lines of any length match without recursion.
 _PADDING = r"[ \t\r]*+"
 _INTEGER = rf"{_PADDING}[+-]?+[0-9]++{_PADDING}"
 _NUMBER = rf"{_PADDING}[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+{_PADDING}"
 
+# A prediction line: an ISO time with no or six decimals, and two classes of one or two digits.
 _TIME = r"(?!0000)\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{6})?"
 _PREDICTION_LINE = rf"\A{_TIME} Label: \d\d?, Prediction: \d\d?\r?\z"
 
+# What a run on several devices puts before the tags that it logs.
 _TOWER_PREFIX = "tower_[0-9]*/"
+
 _MICROSECONDS = 1_000_000
 
 
@@ -30,7 +33,7 @@ def vector_width(line: ColumnOrName) -> Column:
 
 def is_number_line(line: ColumnOrName) -> Column:
     """Whether every field is a decimal number. Words such as ``nan`` are not."""
-    # Plain digits are by far the commonest field, and skipping them first is several times faster.
+    # Plain digits are by far the commonest field, so they are skipped by a simpler pattern.
     return as_col(line).rlike(rf"\A(?:[0-9]++,)*+{_NUMBER}(?:,{_NUMBER})*+\z")
 
 

@@ -69,6 +69,7 @@ class Widths:
         return shapes
 
 
+# The two standard sizes of the network.
 FULL = Widths(256, 128, 1024, 256)
 SLIM = Widths(16, 12, 96, 48)
 

@@ -21,6 +21,7 @@ from pixelweir.functions import whole_division
 from pixelweir.operators import partitioning
 from pixelweir.session import shuffle_tasks
 
+# Default shards per split, examples per batch and steps per run.
 SHARDS = 10
 BATCH_SIZE = 100
 STEP_BUDGET = 1000

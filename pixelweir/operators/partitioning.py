@@ -20,7 +20,7 @@ IMAGES_PER_TASK = 50_000
 _MOST_FILES_PER_TASK = 8
 
 
-def whole_waves(spark: SparkSession, at_least: float) -> int:
+def even_task_count(spark: SparkSession, at_least: float) -> int:
     """The smallest number of tasks from ``at_least`` on that gives every core equally many."""
     return cores(spark) * max(1, math.ceil(at_least / cores(spark)))
 
@@ -30,7 +30,7 @@ def spread(rows: DataFrame, at_least: float = 1) -> DataFrame:
 
     ``at_least`` asks for more tasks, so that a lost executor takes little work with it.
     """
-    return rows.repartition(whole_waves(rows.sparkSession, at_least))
+    return rows.repartition(even_task_count(rows.sparkSession, at_least))
 
 
 def spread_images(rows: DataFrame) -> DataFrame:
