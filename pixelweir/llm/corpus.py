@@ -42,11 +42,15 @@ def keyed(docs: DataFrame, *more: Column | str) -> DataFrame:
     return docs.select(document_key().alias("doc"), whole_text().alias("text"), *more)
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """Each row's key as ``doc``, and all its columns as the struct ``row``, safe from clashes."""
+    return docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose key is no ``doc`` of ``rejected``."""
-    packed = docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
     keys = sized(storage.stage(rejected.select("doc")))
-    return packed.join(keys, "doc", "left_anti").select("row.*")
+    return packed(docs).join(keys, "doc", "left_anti").select("row.*")
 
 
 def in_fold(fold: int, folds: int) -> Column:

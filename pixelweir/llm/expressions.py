@@ -46,7 +46,7 @@ def running_totals(numbers: Column) -> Column:
 
     def add_earlier(sums: Column, power: Column) -> Column:
         reach = F.pow(2, power).cast("int")
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        return F.transform(sums, lambda own, at: F.coalesce(own + F.get(sums, at - reach), own))
 
     def scan(bound: Column) -> Column:
         powers = F.sequence(F.lit(0), F.log2(F.size(bound) + 1).cast("int"))

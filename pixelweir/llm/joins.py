@@ -16,16 +16,23 @@ def sized(table: DataFrame) -> DataFrame:
     return table.hint("broadcast" if _is_small(table) else "merge")
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "inner",
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
     """Join ``rows`` to a stored ``table`` that has about one narrow row per ``key``.
 
     A small table is broadcast. Otherwise each hot key is salted in proportion to its rows, and
     its row of the table is repeated once per salt. Hot keys are found on a sample, which decides
-    only where rows meet; ``rows`` is read three times for that and should be cheap to read.
+    only where rows meet. It takes two more reads of ``rows``, so if those are costly, name a
+    cheaper table with the same keys as ``keys_like``.
     """
     if _is_small(table):
         return rows.join(F.broadcast(table), key, how)
-    hot = _hot_keys(rows, key)
+    hot = _hot_keys(rows if keys_like is None else keys_like, key)
 
     def with_salt(side: DataFrame, salt) -> DataFrame:
         marked = side.join(F.broadcast(hot), F.xxhash64(key) == F.col("_hot"), "left")

@@ -1,10 +1,32 @@
 """Ready-made runs of each operator over a data folder, reduced to a few columns per document."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelweir.llm import chat, corpus, line_dedup, quality, secret_scan
-from pixelweir.llm.expressions import sha256
+from pixelweir.llm import (
+    chat,
+    corpus,
+    decontamination,
+    language_id,
+    line_dedup,
+    mixing,
+    near_dedup,
+    quality,
+    secret_scan,
+    token_output,
+    toxicity,
+)
+from pixelweir.llm.expressions import sha256, total
+from pixelweir.llm.minhash import MinHash
+from pixelweir.plans import output_folder
+
+TOKENIZER_FILE = "byte_bpe_50k.json"
+END_ID = 2
+
+# The sources weigh 1, 2, 3, 1, 2, 3 and so on in the order of their names.
+CYCLIC_RECIPE = mixing.Recipe(lambda sources: [1 + place % 3 for place in range(len(sources))])
 
 
 def chat_digests(conversations: DataFrame) -> DataFrame:
@@ -67,6 +89,37 @@ FROM judged GROUP BY doc_id
 """
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each document whether it holds a benchmark item, and where."""
+    docs, benchmark = (corpus.load(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_leaks(docs, benchmark).select(
+        "doc_id",
+        "contaminated",
+        total(F.col("leaks.n_tokens")).alias("n_leaked_tokens"),
+        F.to_json("leaks").alias("leaks"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose three-word shingles overlap by 85% or more."""
+    method = MinHash(shingle_words=3, min_percent=85)
+    return near_dedup.near_duplicates(corpus.load(spark, data_dir, "documents"), method)
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    """Fit to the folder's labels of these documents, holding a third of them out."""
+    labels = corpus.load(spark, data_dir, "labels")
+    return toxicity.fit_toxicity(docs, labels.where(~corpus.in_fold(1, 3)))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, and mark those whose labels the model has not seen."""
+    docs = corpus.load(spark, data_dir, "documents")
+    score = toxicity_model(spark, docs, data_dir).score().alias("score")
+    scored = docs.select("doc_id", corpus.in_fold(1, 3).alias("held_out"), score)
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and digest each text's secrets of known patterns, and list all its spans."""
 
@@ -88,6 +141,40 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how many words of each document a mix of the corpus's own size takes."""
+    return mixing.plan_mix(corpus.load(spark, data_dir, "documents"), CYCLIC_RECIPE).drop("pieces")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each text and judge it without the boilerplate of its source."""
     return quality.apply_quality_rules(corpus.load(spark, data_dir, "documents")).drop("text")
+
+
+def stored_token_digests(
+    docs: DataFrame, output: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write documents as token ids, and describe each as it is read back from the files.
+
+    The tokenizer is taken from ``tokenizer_dir``, or else from the folder in ``TOKENIZER_DIR``.
+    """
+    spark = docs.sparkSession
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    output = output_folder(spark, output, "tokens")
+    token_output.write_tokens(docs, output, tokenizer, END_ID)
+    stored = token_output.read_tokens(spark, output)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def token_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the whole corpus as token ids and read it back."""
+    return stored_token_digests(corpus.load(spark, data_dir, "documents"), output)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn languages from four fifths of the documents and identify those of all."""
+    docs, held_out = corpus.load(spark, data_dir, "documents"), corpus.in_fold(0, 5)
+    found = language_id.identify_languages(docs, language_id.fit_languages(docs.where(~held_out)))
+    spans = F.transform("spans", lambda s: F.concat_ws(":", s["lang"], s["start"], s["end"]))
+    listed = F.concat_ws(",", spans).alias("spans")
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", listed)
