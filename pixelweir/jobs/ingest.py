@@ -12,7 +12,7 @@ from pixelweir.operators.pairing import Labelled
 from pixelweir.operators.validation import check_examples, for_storage
 from pixelweir.session import concurrently
 from pixelweir.sources import labeled_lines, record_files
-from pixelweir.tables import accepted, rejected, write_table
+from pixelweir.tables import accepted, publish_apart, read_table, rejected, write_table
 
 
 @dataclass(frozen=True)
@@ -40,7 +40,10 @@ def _store(sound: DataFrame, others: DataFrame, output: str) -> Ingested:
 def ingest_examples(examples: DataFrame, output: str, strict: bool = False) -> Ingested:
     """Check an image table. In strict mode a bad row fails the job before anything is published."""
     checked = check_examples(examples, strict).withColumn("width", F.array_size("image"))
-    return _store(accepted(checked), rejected(checked, *examples.columns, "width"), output)
+    paths = f"{output}/accepted", f"{output}/quarantine"
+    publish_apart(checked, F.col("status") == OK, *paths)
+    schemas = accepted(checked).schema, rejected(checked, *examples.columns, "width").schema
+    return Ingested(*(read_table(examples.sparkSession, *table) for table in zip(paths, schemas)))
 
 
 def ingest_labelled(labelled: Labelled, output: str, keep_packed: bool = False) -> Ingested:

@@ -37,12 +37,13 @@ CHECKPOINT_COMPLETENESS_SQL = """
 WITH tensors AS (
     SELECT model, step, tensor, count(*) AS n_chunks, sum(len(vals)) AS n_values,
            n_values < max(list_product(shape)) AS short,
+           n_values = max(list_product(shape)) AS whole,
            bool_and(len(adam_m) = len(vals) AND len(adam_v) = len(vals)) AS has_moments
     FROM checkpoints GROUP BY model, step, tensor),
 steps AS (
     SELECT model, step, count(*)::INTEGER AS n_tensors, sum(n_chunks)::BIGINT AS n_chunks,
            sum(n_values)::BIGINT AS n_values, count(*) FILTER (short)::INTEGER AS n_short_tensors,
-           count(*) = 10 AND NOT bool_or(short) AS complete, bool_and(has_moments) AS has_moments
+           count(*) FILTER (whole) = 10 AS complete, bool_and(has_moments) AS has_moments
     FROM tensors GROUP BY model, step)
 SELECT *, complete AND step = max(step) FILTER (complete) OVER (PARTITION BY model) AS is_latest
 FROM steps

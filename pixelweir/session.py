@@ -3,8 +3,9 @@
 import io
 import weakref
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from importlib import resources
 
@@ -83,6 +84,27 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     return [action.result() for action in running]
 
 
+@contextmanager
+def in_background(spark: SparkSession) -> Iterator[Callable[[Callable[[], object]], None]]:
+    """Yield a function that starts an action and returns, once the action before it has ended.
+
+    So actions run in order, a failure surfaces at the next one, and the block waits for the last.
+    """
+    running = []
+
+    def finish() -> None:
+        while running:
+            running.pop().result()
+
+    def start(action: Callable[[], object]) -> None:
+        finish()
+        running.append(pool.submit(copy_context().run, inheritable_thread_target(spark)(action)))
+
+    with ThreadPoolExecutor(1) as pool:
+        yield start
+        finish()
+
+
 def _package_archive() -> bytes:
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w") as archive:

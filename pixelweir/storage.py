@@ -1,13 +1,17 @@
 """Folders and small files on whichever file system the session is set up for."""
 
 import json
+import posixpath
 import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -66,20 +70,45 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     move(spark, unfinished, path)
 
 
-def claim(spark: SparkSession, folder: str, settings: dict) -> None:
-    """Record what a folder is written from, or check that a restarted job still agrees."""
-    path = f"{folder}/{_CLAIM_FILE}"
-    system, location = _locate(spark, path)
+def resolve(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path under which a task reaches a qualified Spark path."""
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(quote(re.sub(r"\As3a:", "s3:", uri), safe=":/@"))
+
+
+@contextmanager
+def new_file(system: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    """Write a file under a hidden name, and give it its own once it is whole."""
+    folder, name = posixpath.split(path)
+    system.create_dir(folder)
+    unfinished = f"{folder}/_{name}.{uuid.uuid4().hex}"
+    with system.open_output_stream(unfinished, compression=None) as stream:
+        yield stream
+    system.move(unfinished, path)
+
+
+def claimed(spark: SparkSession, folder: str) -> dict:
+    """The settings with which a folder was claimed, or none."""
+    system, location = _locate(spark, f"{folder}/{_CLAIM_FILE}")
     if not system.exists(location):
-        write_bytes(spark, path, json.dumps(settings).encode())
-        return
+        return {}
     stream = system.open(location)
     try:
-        recorded = json.loads(stream.readAllBytes())
+        return json.loads(stream.readAllBytes())
     finally:
         stream.close()
-    if recorded != settings:
-        raise ValueError(f"{folder} was started with {recorded} and cannot go on with {settings}")
+
+
+def claim(spark: SparkSession, folder: str, settings: dict) -> None:
+    """Record what a folder is written from, or check that a restarted job still agrees."""
+    if not is_claimed(spark, folder):
+        write_bytes(spark, f"{folder}/{_CLAIM_FILE}", json.dumps(settings).encode())
+        return
+    recorded = claimed(spark, folder)
+    if changed := [key for key in recorded | settings if recorded.get(key) != settings.get(key)]:
+        before, now = ({key: side.get(key) for key in changed} for side in (recorded, settings))
+        raise ValueError(f"{folder} was started with {before} and cannot go on with {now}")
 
 
 def is_claimed(spark: SparkSession, folder: str) -> bool:
@@ -107,18 +136,34 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return qualified(spark, f"{shared_folder(spark)}/pixelweir/{purpose}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def work_folder(spark: SparkSession, beside: str) -> Iterator[str]:
+    """A new hidden folder to move finished files out of. It is removed when the block ends."""
+    folder = hidden_sibling(beside, "unfinished")
+    try:
+        yield folder
+    finally:
+        system, location = _locate(spark, folder)
+        system.delete(location, True)
+
+
+def staging_folder(spark: SparkSession) -> str:
+    """An unused path in the shared folder, which is removed with the present ``staging_scope``."""
+    folder = new_folder(spark, "stage")
+    if (staged := _staged_in_scope.get()) is not None:
+        staged.append(_locate(spark, folder))
+    return folder
+
+
 def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once into the shared folder and read them from there.
 
     Unlike a cache this survives the loss of executors, and unlike a checkpoint it lets a later
     step read the keys without reading the images.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "stage")
-    if (staged := _staged_in_scope.get()) is not None:
-        staged.append(_locate(spark, folder))
+    folder = staging_folder(rows.sparkSession)
     rows.write.partitionBy(*partition_by).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

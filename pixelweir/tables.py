@@ -4,12 +4,11 @@ Everything is written under a hidden name and then renamed, so a folder that has
 is whole. Nothing that an earlier run wrote is ever deleted.
 """
 
-import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -52,16 +51,34 @@ def publish(
     **options: object,
 ) -> None:
     """Write a table, replacing an earlier one, which is kept beside it as ``_replaced-*``."""
-    spark = rows.sparkSession
-    taken = storage.exists(spark, path)
-    if taken and not is_complete(spark, path):
-        raise FileExistsError(f"{path} exists and is not a table that can be replaced")
+    _require_replaceable(rows.sparkSession, path)
     unfinished = storage.hidden_sibling(path, "unfinished")
     rows.write.format(file_format).partitionBy(*partition_by).save(unfinished, **options)
-    mark_complete(spark, unfinished)
-    if taken:
+    _put_in_place(rows.sparkSession, unfinished, path)
+
+
+def publish_apart(rows: DataFrame, condition: Column, if_true: str, otherwise: str) -> None:
+    """``publish`` the rows that meet a condition and the others as two tables, in one pass."""
+    spark, paths = rows.sparkSession, {"true": if_true, "false": otherwise}
+    for path in paths.values():
+        _require_replaceable(spark, path)
+    with storage.work_folder(spark, beside=if_true) as unfinished:
+        marked = rows.withColumn("met", condition.eqNullSafe(True))
+        marked.write.partitionBy("met").parquet(unfinished)
+        for met, path in paths.items():
+            _put_in_place(spark, f"{unfinished}/met={met}", path)
+
+
+def _require_replaceable(spark: SparkSession, path: str) -> None:
+    if storage.exists(spark, path) and not is_complete(spark, path):
+        raise FileExistsError(f"{path} exists and is not a table that can be replaced")
+
+
+def _put_in_place(spark: SparkSession, written: str, path: str) -> None:
+    mark_complete(spark, written)
+    if storage.exists(spark, path):
         storage.move(spark, path, storage.hidden_sibling(path, "replaced"))
-    storage.move(spark, unfinished, path)
+    storage.move(spark, written, path)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -110,11 +127,11 @@ def quarantine(checked: DataFrame, path: str, *columns: str) -> DataFrame:
 class MergeTable:
     """A table with one row per key, which is the row that ranks highest by ``newest``.
 
-    That rule makes merging indifferent to order and repetition. Rows are stored in buckets by
-    their first key column. A merge rewrites only the buckets that its delivery touches, as a new
-    version, and a reader takes each bucket from the last version that has it. The work is
-    shuffled by the whole key, so a large bucket is still written by many tasks. There must be
-    only one writer at a time.
+    That rule makes merging indifferent to order and repetition. So a merge only appends the
+    winners of its own delivery, as a folder ``merges=<n>-<n>``, and readers apply the rule across
+    folders. When ``fan_in`` folders cover equally many merges they are compacted into one, which
+    keeps both the number of folders and the rewrites of a row logarithmic in the number of merges.
+    There must be only one writer at a time.
     """
 
     spark: SparkSession
@@ -122,43 +139,57 @@ class MergeTable:
     schema: str
     keys: Sequence[str]
     newest: Sequence[str]
-    buckets: int = 8
+    fan_in: int = 16
 
     def read(self) -> DataFrame:
-        return self._read_buckets(range(self.buckets))
+        return self._read(self._current())
 
     def merge(self, delivery: DataFrame) -> None:
-        storage.claim(self.spark, self.path, {"keys": list(self.keys), "buckets": self.buckets})
-        bucket = F.pmod(F.xxhash64(self.keys[0]), self.buckets).alias("bucket")
-        with storage.staging_scope():
-            delivery = storage.stage(delivery.to(StructType.fromDDL(self.schema)))
-            touched = [row.bucket for row in delivery.select(bucket).distinct().collect()]
-            if not touched:
+        storage.claim(self.spark, self.path, {"keys": list(self.keys), "newest": list(self.newest)})
+        number = max((span.stop for span in self._current()), default=1)
+        winners = self._winners(delivery.to(StructType.fromDDL(self.schema)))
+        publish(winners, self._folder(range(number, number + 1)))
+        while True:
+            last = self._current()[-self.fan_in :]
+            if len(last) < max(self.fan_in, 2) or len(last[0]) > len(last[-1]):
                 return
-            rest = [name for name in delivery.columns if name not in (*self.keys, *self.newest)]
-            merged = (
-                delivery.unionByName(self._read_buckets(touched))
-                .groupBy(*self.keys)
-                .agg(F.max(F.struct(*self.newest, *rest)).alias("winner"))
-                .select(*self.keys, "winner.*", bucket)
-            )
-            version = max(folder_numbers(self.spark, self.path, "version"), default=0) + 1
-            publish(merged, f"{self.path}/version={version}", ["bucket"])
+            self._compact(last)
+
+    def compact(self) -> None:
+        """Rewrite the table as one folder, which is then read without a shuffle."""
+        if len(spans := self._current()) > 1:
+            self._compact(spans)
 
     def superseded(self) -> list[str]:
         """The folders that no new reader needs, for whoever expires old data."""
-        folders = self._bucket_folders()
-        current = set(dict(folders).values())
-        return [folder for _, folder in folders if folder not in current]
-
-    def _bucket_folders(self) -> list[tuple[int, str]]:
-        """Every stored bucket and its folder, oldest first."""
-        found = sorted(
-            (*map(int, re.search(r"version=(\d+)/bucket=(\d+)$", folder).groups()), folder)
-            for folder in storage.matching(self.spark, f"{self.path}/version=*/bucket=*")
-        )
-        return [(bucket, folder) for _, bucket, folder in found]
-
-    def _read_buckets(self, wanted: Sequence[int]) -> DataFrame:
-        current = {bucket: folder for bucket, folder in self._bucket_folders() if bucket in wanted}
-        return self.spark.read.schema(self.schema).parquet(*current.values())
+        current = self._current()
+        return [self._folder(span) for span in self._stored() if span not in current]
+
+    def _folder(self, span: range) -> str:
+        return f"{self.path}/merges={span[0]}-{span[-1]}"
+
+    def _stored(self) -> list[range]:
+        """The merges that each folder covers, with wider folders before those within them."""
+        folders = storage.matching(self.spark, f"{self.path}/merges=*")
+        ends = (map(int, folder.rpartition("=")[2].split("-")) for folder in folders)
+        spans = (range(first, last + 1) for first, last in ends)
+        return sorted(spans, key=lambda span: (span.start, -span.stop))
+
+    def _current(self) -> list[range]:
+        current = []
+        for span in self._stored():
+            if not current or span.start >= current[-1].stop:
+                current.append(span)
+        return current
+
+    def _compact(self, spans: Sequence[range]) -> None:
+        publish(self._read(spans), self._folder(range(spans[0].start, spans[-1].stop)))
+
+    def _read(self, spans: Sequence[range]) -> DataFrame:
+        rows = self.spark.read.schema(self.schema).parquet(*map(self._folder, spans))
+        return self._winners(rows) if len(spans) > 1 else rows
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        rest = [name for name in rows.columns if name not in (*self.keys, *self.newest)]
+        best = rows.groupBy(*self.keys).agg(F.max(F.struct(*self.newest, *rest)).alias("winner"))
+        return best.select(*self.keys, "winner.*").select(*rows.columns)
