@@ -25,7 +25,6 @@ from pixelweir.llm.tokenizing import encoder_for
 from pixelweir.operators.partitioning import spread
 from pixelweir.operators.ranking import running_totals
 from pixelweir.session import configure
-from pixelweir.sources.shard_files import new_file, resolve
 
 INDEX = "file string, start long, n_ids long, n_documents long"
 
@@ -61,12 +60,12 @@ def write_tokens(
     shared = spark.sparkContext.broadcast(definition)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, folder = resolve(f"{root}/data")
+        system, folder = storage.resolve(f"{root}/data")
         encoder, blocks = encoder_for(shared.value), words.blocks(batches, _ENCODED_BYTES)
         task, attempt = TaskContext.get().partitionId(), uuid.uuid4().hex
         for number, first in enumerate(blocks):
             name = f"part-{task:08d}-{number:05d}-{attempt}.planes"
-            with new_file(system, f"{folder}/{name}") as stream:
+            with storage.new_file(system, f"{folder}/{name}") as stream:
                 writer = PlaneWriter(stream, layout)
                 for block in chain([first], blocks):
                     ids = encoder.encode(block["text"])
@@ -99,7 +98,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     root = storage.qualified(configure(spark), path)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, folder = resolve(f"{root}/data")
+        system, folder = storage.resolve(f"{root}/data")
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             with system.open_input_file(f"{folder}/{entry['file']}") as file:
                 reader = PlaneReader(file)
