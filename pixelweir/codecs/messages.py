@@ -12,7 +12,7 @@ _INTEGER_LIST = 3
 _VALUES = 1
 
 # Wire types, and the sizes of those that have a fixed one.
-_VARINT, _DELIMITED = 0, 2
+_VARINT, _DELIMITED, _GROUP_START, _GROUP_END = 0, 2, 3, 4
 _FIXED_SIZES = {1: 8, 5: 4}
 
 _MORE = 0x80
@@ -54,8 +54,8 @@ def _read_varint(message: bytes, start: int) -> tuple[int, int]:
 
 
 def _fields(message: bytes, wanted: int, wire_types=(_DELIMITED,)) -> Iterator[bytes]:
-    """The content of each occurrence of one field. Other fields only have to be whole."""
-    stop = 0
+    """The content of each occurrence of one field. Other fields and groups have to be whole."""
+    stop, open_groups = 0, []
     while stop < len(message):
         tag, start = _read_varint(message, stop)
         number, wire_type = divmod(tag, 8)
@@ -66,12 +66,19 @@ def _fields(message: bytes, wanted: int, wire_types=(_DELIMITED,)) -> Iterator[b
             stop = start + length
         elif wire_type in _FIXED_SIZES:
             stop = start + _FIXED_SIZES[wire_type]
+        elif wire_type == _GROUP_START:
+            stop = start
+            open_groups.append(number)
+        elif wire_type == _GROUP_END and open_groups and open_groups.pop() == number:
+            stop = start
         else:
-            raise MalformedMessage(f"wire type {wire_type} is not supported")
+            raise MalformedMessage(f"wire type {wire_type} is not possible here")
         if not 0 < number < 2**29 or stop > len(message):
             raise MalformedMessage("a field is cut off or has no valid number")
-        if number == wanted and wire_type in wire_types:
+        if number == wanted and wire_type in wire_types and not open_groups:
             yield message[start:stop]
+    if open_groups:
+        raise MalformedMessage("a group does not end")
 
 
 def _integers(packed: bytes) -> np.ndarray:

@@ -4,9 +4,14 @@ import io
 import pickle
 import pickletools
 import re
+from collections.abc import Iterator
 
 import numpy as np
 
+# What Java serialization puts before a byte[][] and before each byte[], ending in their lengths.
+_JAVA_ARRAYS = re.compile(rb"\xac\xed\x00\x05ur\x00\x03\[\[B.{8}\x02\x00\x00xp(.{4})", re.DOTALL)
+_JAVA_BYTES = re.compile(rb"u(?:r\x00\x02\[B.{8}\x02\x00\x00xp|q.{4})(.{4})", re.DOTALL)
+
 
 class _ElementType:
     """Stands in for ``numpy.dtype`` and only notes the type's name."""
@@ -43,11 +48,28 @@ _ALLOWED = {
 }
 
 
+def _array_from_buffer(content, element_type, shape, order) -> _Array:
+    array = _Array(shape)
+    array.__setstate__((shape, element_type, order == "F", content))
+    return array
+
+
+# The further globals by which NumPy 2 pickles its arrays, in older and in newer protocols.
+_NUMPY_2 = {
+    ("numpy._core.multiarray", "_reconstruct"): _Array,
+    ("numpy._core.numeric", "_frombuffer"): _array_from_buffer,
+}
+
+
 class _Unpickler(pickle.Unpickler):
+    def __init__(self, content: bytes, allowed: dict):
+        super().__init__(io.BytesIO(content), encoding="latin1")
+        self.allowed = allowed
+
     def find_class(self, module, name):
-        if (module, name) not in _ALLOWED:
+        if (module, name) not in self.allowed:
             raise pickle.UnpicklingError(f"{module}.{name} is not allowed")
-        return _ALLOWED[module, name]
+        return self.allowed[module, name]
 
 
 def _require_plausible(content: bytes) -> None:
@@ -57,14 +79,15 @@ def _require_plausible(content: bytes) -> None:
             raise pickle.UnpicklingError("a memo index is larger than the pickle")
 
 
-def load(content: bytes | None) -> object:
+def load(content: bytes | None, numpy2: bool = False) -> object:
     """The pickled object, or None if the pickle is missing, damaged or names another global.
 
-    Arrays within the object have to be taken out with ``numeric_array``.
+    Arrays within the object have to be taken out with ``numeric_array``. Those pickled by NumPy 2
+    are accepted only with ``numpy2``.
     """
     try:
         _require_plausible(content or b"")
-        return _Unpickler(io.BytesIO(content), encoding="latin1").load()
+        return _Unpickler(content, _ALLOWED | _NUMPY_2 if numpy2 else _ALLOWED).load()
     except Exception:
         # Damaged pickles raise almost any type of exception.
         return None
@@ -75,25 +98,35 @@ def numeric_array(loaded: object) -> np.ndarray | None:
     return loaded.values if isinstance(loaded, _Array) else None
 
 
-def load_vectors(payload: bytes | None) -> list[np.ndarray] | None:
+def load_vectors(payload: bytes | None, numpy2: bool = False) -> list[np.ndarray] | None:
     """The vectors of a pickled list of flat numeric arrays, or None for any other pickle."""
-    items = load(payload)
+    items = load(payload, numpy2)
     if not isinstance(items, list):
         return None
     vectors = [numeric_array(item) for item in items]
     return vectors if all(vector is not None and vector.ndim == 1 for vector in vectors) else None
 
 
-class _Pickler(pickle.Pickler):
-    def reducer_override(self, value):
-        # NumPy's own reducers name private modules, which differ between its versions.
-        if isinstance(value, np.ndarray):
-            return np.ndarray, (value.shape, value.dtype, value.tobytes())
-        return NotImplemented
+class Portable:
+    """Pickles as the array that it holds, naming only globals that every NumPy has."""
+
+    def __init__(self, values: np.ndarray):
+        self.values = values
+
+    def __reduce__(self):
+        return np.ndarray, (self.values.shape, self.values.dtype, self.values.tobytes())
 
 
-def dump_vectors(matrix: np.ndarray) -> bytes:
-    """Pickle the rows of a matrix as a list of flat arrays, naming only allowed globals."""
-    buffer = io.BytesIO()
-    _Pickler(buffer, protocol=4).dump(list(matrix))
-    return buffer.getvalue()
+def blocks_of(value: bytes) -> Iterator[bytes | None]:
+    """The pickles in one value of a Spark pickle file, ending with None if it is damaged.
+
+    The value is a Java array of byte arrays. Java's own reader would build any object that a file
+    names, so the arrays are only measured here, and nothing is built.
+    """
+    header = _JAVA_ARRAYS.match(value)
+    count, at = (int.from_bytes(header[1]), header.end()) if header else (-1, 0)
+    while count > 0 and (header := _JAVA_BYTES.match(value, at)):
+        count, at = count - 1, header.end() + int.from_bytes(header[1])
+        yield value[header.end() : at]
+    if count or at != len(value):
+        yield None

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from pixelweir.codecs.vectors import as_matrix, pack_if_sound
+from pixelweir.codecs.vectors import as_matrix, packed_if_sound
 from pixelweir.domain import IMAGE_SIZE, MAX_PIXEL, OK
 
 _INTEGER = r"[ \t\r]*[+-]?[0-9]+[ \t\r]*"
@@ -13,8 +13,6 @@ _INTEGER_LINE = rf"\A{_INTEGER}(?:,{_INTEGER})*\z"
 # Each pixel value's digits and comma, right-aligned in four bytes.
 _CELLS = np.frombuffer(b"".join(b"%3d," % value for value in range(MAX_PIXEL + 1)), np.uint32)
 
-_PARSED = pa.struct({"status": pa.string(), "image": pa.binary()})
-
 
 def format_lines(images: pa.Array) -> bytes:
     """One line per image, each ending in a line feed."""
@@ -23,19 +21,19 @@ def format_lines(images: pa.Array) -> bytes:
     return cells.tobytes().translate(None, b" ")
 
 
-def _parse(line: bytes | None, all_integers: bool | None) -> tuple[str, bytes | None]:
-    if not all_integers:
-        return "missing" if line is None else "not_integer", None
-    # An integer too long for 64 bits is read as the largest one, so it stays out of range.
-    values = np.fromstring(line, np.int64, sep=",")
-    if len(values) != IMAGE_SIZE:
-        return "bad_width", None
-    image = pack_if_sound(values)
-    return OK if image else "out_of_range", image
-
-
 def parse_lines(lines: pa.Array) -> pa.Array:
     """Give each line a ``status`` and, where that is ok, its packed ``image``."""
     lines = lines.cast(pa.large_binary())
-    all_integers = pc.match_substring_regex(lines, _INTEGER_LINE)
-    return pa.array(list(map(_parse, lines.to_pylist(), all_integers.to_pylist())), _PARSED)
+    all_integers = pc.match_substring_regex(lines, _INTEGER_LINE).fill_null(False)
+    # An integer too long for 64 bits is read as the largest one, so it stays out of range.
+    texts = pc.if_else(all_integers, lines, b"0").to_pylist()
+    vectors = [np.fromstring(text, np.int64, sep=",") for text in texts]
+    images = packed_if_sound(vectors)
+    faults = {
+        "missing": lines.is_null(),
+        "not_integer": pc.invert(all_integers),
+        "bad_width": np.fromiter(map(len, vectors), np.int64) != IMAGE_SIZE,
+        "out_of_range": images.is_null(),
+    }
+    status = np.select(list(map(np.asarray, faults.values())), list(faults), OK)
+    return pa.record_batch({"status": status, "image": images}).to_struct_array()

@@ -1,7 +1,7 @@
 """Move columns of equally long vectors between Arrow and NumPy."""
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby, pairwise
+from itertools import compress, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -54,12 +54,19 @@ def scattered(values: pa.Array, present: np.ndarray) -> pa.Array:
     return values.take(pa.array(np.cumsum(present) - 1, mask=~present))
 
 
-def pack_if_sound(values: np.ndarray) -> bytes | None:
-    """The packed form of a vector of exactly one image's whole pixel values, or else None."""
-    if len(values) != IMAGE_SIZE or not (values.min() >= 0 and values.max() <= MAX_PIXEL):
-        return None
-    pixels = values.astype(np.uint8)
-    return pixels.tobytes() if np.array_equal(pixels, values) else None
+def of_width(vectors: Sequence[np.ndarray], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """A matrix of those vectors that have ``width`` values, and which of all they are."""
+    chosen = np.array([len(vector) == width for vector in vectors], bool)
+    return np.array(list(compress(vectors, chosen))).reshape(-1, width), chosen
+
+
+def packed_if_sound(vectors: Sequence[np.ndarray]) -> pa.Array:
+    """A column of packed images, null where a vector is not exactly one image's pixel values."""
+    values, sound = of_width(vectors, IMAGE_SIZE)
+    pixels = np.where((values >= 0) & (values <= MAX_PIXEL), values, 0).astype(np.uint8)
+    exact = (pixels == values).all(axis=1)
+    sound[np.flatnonzero(sound)] = exact
+    return scattered(packed_rows(pixels[exact]), sound)
 
 
 def rebatched(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:

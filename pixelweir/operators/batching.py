@@ -19,6 +19,8 @@ from pixelweir.codecs.vectors import as_matrix, runs_by_key
 from pixelweir.domain import MAX_PIXEL, require_positive
 from pixelweir.functions import whole_division
 from pixelweir.operators import partitioning
+from pixelweir.operators.ranking import Runs, rank_within_runs, with_runs
+from pixelweir.operators.validation import packed
 from pixelweir.session import shuffle_tasks
 
 # Default shards per split, examples per batch and steps per run.
@@ -27,20 +29,42 @@ BATCH_SIZE = 100
 STEP_BUDGET = 1000
 
 
-def with_shards(ranked: DataFrame, shards: int | None = SHARDS) -> DataFrame:
-    """Cut each group into contiguous, near-equal shards. Adds ``shard`` and ``place`` within it.
-
-    With ``shards=None`` each group gets as many as keep a shard to the work of one task.
-    """
+def shard_runs(shards: int | None = SHARDS) -> Runs:
+    """Contiguous, near-equal shards; with None, as many as keep each to the work of one task."""
     if shards is None:
         shards = whole_division(F.col("total") - 1, partitioning.IMAGES_PER_TASK) + 1
     else:
         require_positive(shards=shards)
     shard = whole_division(F.col("ordinal") * shards, "total")
-    first_ordinal = whole_division(shard * F.col("total") + (shards - 1), shards)
-    return ranked.withColumns(
-        {"shard": shard.cast("int"), "place": F.col("ordinal") - first_ordinal}
-    )
+    return Runs(shard, whole_division(shard * F.col("total") + (shards - 1), shards))
+
+
+def batch_runs(spark: SparkSession, batch_size: int = BATCH_SIZE, shards: int = 1) -> Runs:
+    """Runs of whole batches within each shard, enough to occupy all tasks and none too long."""
+    require_positive(batch_size=batch_size)
+    share = whole_division("total", shuffle_tasks(spark))
+    share = F.least(share, F.lit(partitioning.IMAGES_PER_TASK))
+    length, shard = (whole_division(share, batch_size) + 1) * batch_size, shard_runs(shards)
+    start = F.col("ordinal") - (F.col("ordinal") - shard.start) % length
+    return Runs(shard.number + whole_division(start, length), start)
+
+
+def with_shards(ranked: DataFrame, shards: int | None = SHARDS) -> DataFrame:
+    """Cut each group into ``shard_runs``. Adds ``shard`` and ``place`` within it."""
+    shard, first = shard_runs(shards)
+    return ranked.withColumns({"shard": shard.cast("int"), "place": F.col("ordinal") - first})
+
+
+def first_of_batches(
+    rows: DataFrame, order: Sequence[str], within: str, count: int, batch_size: int = BATCH_SIZE
+) -> DataFrame:
+    """The first ``count`` images of each batch, ``with_batches``. No other image is shuffled."""
+    slot = F.col("ordinal") % batch_size
+    later = (slot >= count).cast("int")
+    number = 2 * whole_division("ordinal", batch_size) + later
+    routed = with_runs(rows, order, within, Runs(number, F.col("ordinal") - slot + later * count))
+    first = routed.where(F.col("run") % 2 == 0).withColumn("run", whole_division("run", 2))
+    return with_batches(rank_within_runs(packed(first), order, within), batch_size)
 
 
 def with_batches(
@@ -147,12 +171,14 @@ def map_minibatches(
     apply: Callable[..., Mapping[str, Sequence]],
     schema: str,
     setup: Callable[[], object] | None = None,
+    placed: bool = False,
 ) -> DataFrame:
     """Call ``apply(batch)``, or ``apply(batch, setup())``, on every mini-batch in the executors.
 
     ``apply`` returns the columns of ``schema`` by name, with any number of rows. ``setup`` runs
     once in each task that has a batch. Whole batches are the unit of distribution, so a large
-    shard or split is shared among all tasks.
+    shard or split is shared among all tasks. Rows that are ``placed`` already have each batch in
+    one task, as after ``rank_within_runs`` of ``batch_runs``, and are not shuffled again.
     """
     declared = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(declared)
@@ -163,5 +189,6 @@ def map_minibatches(
             results = apply(Minibatch(pa.concat_batches(list(pieces))), *prepared())
             yield pa.RecordBatch.from_pydict(results, arrow_schema)
 
-    placed = batched.repartition(shuffle_tasks(batched.sparkSession), *batch_key)
-    return placed.sortWithinPartitions(*batch_key, "slot").mapInArrow(run, declared)
+    if not placed:
+        batched = batched.repartition(shuffle_tasks(batched.sparkSession), *batch_key)
+    return batched.sortWithinPartitions(*batch_key, "slot").mapInArrow(run, declared)

@@ -1,39 +1,53 @@
-"""Apply a decoder of whole files, blocks or records to the rows of a DataFrame."""
+"""Apply a decoder of whole files or blocks to the rows of a DataFrame."""
 
-from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Some rows, as equally long arrays or lists by column name.
+Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
+
+_BATCH_BYTES = 2**21
+
 
 def expand(
-    rows: DataFrame,
-    column: str,
-    decode: Callable[[object], Iterable[dict]],
-    schema: str,
-    batch_rows: int = 512,
+    rows: DataFrame, column: str, decode: Callable[[object], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """Replace ``column`` by the rows that ``decode`` yields for its value.
+    """Replace ``column`` by the rows of all the ``Columns`` that ``decode`` yields for its value.
 
-    Fields of ``schema`` that a decoded row leaves out are null. Results leave in batches of
-    ``batch_rows``, so a long file is never held in memory in decoded form.
+    Fields of ``schema`` that are left out are null, and no fields at all are one row. Results leave
+    in batches of a few megabytes, so a file that is decoded in pieces is never held whole.
     """
-    kept = rows.drop(column).schema
-    result = StructType(kept.fields + StructType.fromDDL(schema).fields)
-    arrow_schema = to_arrow_schema(result)
+    added = StructType.fromDDL(schema)
+    result = StructType(rows.drop(column).schema.fields + added.fields)
+    added_fields = to_arrow_schema(added)
 
-    def decoded_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                for found in decode(row.pop(column)):
-                    yield row | found
+    def as_batch(found: Columns) -> pa.RecordBatch:
+        size = len(next(iter(found.values()), [None]))
+        arrays = [found.get(field.name, pa.nulls(size, field.type)) for field in added_fields]
+        return pa.record_batch(arrays, schema=added_fields)
+
+    def joined(kept: pa.RecordBatch, pieces: list[tuple[int, pa.RecordBatch]]) -> pa.RecordBatch:
+        origins, decoded = zip(*pieces)
+        repeated = np.repeat(origins, list(map(len, decoded)))
+        arrays = [array.take(repeated) for array in kept.columns]
+        return pa.record_batch(arrays + pa.concat_batches(decoded).columns, names=result.names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = decoded_rows(batches)
-        while some := list(islice(pending, batch_rows)):
-            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+        for batch in batches:
+            kept, pieces, size = batch.drop_columns(column), [], 0
+            for origin, value in enumerate(batch[column]):
+                for piece in map(as_batch, decode(value.as_py())):
+                    pieces.append((origin, piece))
+                    size += piece.get_total_buffer_size()
+                    if size >= _BATCH_BYTES:
+                        yield joined(kept, pieces)
+                        pieces, size = [], 0
+            if pieces:
+                yield joined(kept, pieces)
 
     return rows.mapInArrow(run, result)

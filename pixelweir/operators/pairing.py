@@ -1,5 +1,6 @@
 """Pair images with labels that lie in separate files and are linked only by position."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -7,7 +8,8 @@ from pyspark.sql import functions as F
 
 from pixelweir.domain import IMAGES_FOLDER, OK
 from pixelweir.functions.labels import class_of
-from pixelweir.operators.partitioning import attach, with_group_sums
+from pixelweir.operators import partitioning
+from pixelweir.operators.partitioning import attach, spread, with_group_sums
 from pixelweir.tables import accepted, publish, rejected
 
 SHARD_KEY = ["split", "shard_id"]
@@ -16,10 +18,14 @@ POSITION_KEY = [*SHARD_KEY, "place"]
 
 @dataclass(frozen=True)
 class Labelled:
-    """Sound examples with ``image``, ``target`` and ``label``, and what was left out and why."""
+    """Sound examples with ``image``, ``target`` and ``label``, and what was left out and why.
+
+    ``at_most`` gives a bound on the number of examples without touching their images.
+    """
 
     examples: DataFrame
     rejects: DataFrame
+    at_most: Callable[[], int]
 
     @property
     def keys(self) -> list[str]:
@@ -28,7 +34,16 @@ class Labelled:
 
     def of_split(self, split: str) -> "Labelled":
         chosen = F.col("split") == split
-        return Labelled(self.examples.where(chosen), self.rejects.where(chosen))
+        return Labelled(self.examples.where(chosen), self.rejects.where(chosen), self.at_most)
+
+    def for_scoring(self, *columns: str) -> DataFrame:
+        """The keys, ``image`` and further columns of the examples, in tasks of about equal work.
+
+        Few examples may lie in few tasks and are spread. Many are already spread, by their scan or
+        by the join that paired them, and stay where they are.
+        """
+        rows = self.examples.select(*self.keys, *columns, "image")
+        return spread(rows) if self.at_most() <= partitioning.MAX_BROADCAST_ROWS else rows
 
     def quarantine(self, path: str) -> DataFrame:
         """Write the rejects to a table and return the examples."""
@@ -69,7 +84,7 @@ def pair_by_position(vectors: DataFrame, label_folder: str) -> Labelled:
         .checkpoint()
     )
     images = vectors.where(is_image).select(*POSITION_KEY, "image")
-    pairs = attach(images, accepted(verdicts), POSITION_KEY, at_most=verdicts.count())
-    return Labelled(
-        pairs.withColumn("label", class_of("target")), rejected(verdicts, *POSITION_KEY)
-    )
+    n_positions = verdicts.count()
+    pairs = attach(images, accepted(verdicts), POSITION_KEY, at_most=n_positions)
+    examples = pairs.withColumn("label", class_of("target"))
+    return Labelled(examples, rejected(verdicts, *POSITION_KEY), lambda: n_positions)

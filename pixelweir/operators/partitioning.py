@@ -3,11 +3,16 @@
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pixelweir import storage
+from pixelweir.functions import whole_division
 from pixelweir.session import cores, shuffle_tasks
 
 # Rows of a few keys and numbers, so that a broadcast stays within some tens of megabytes.
@@ -19,6 +24,8 @@ IMAGES_PER_TASK = 50_000
 # Rather than let every task write more small files than this, rows are shuffled into large ones.
 _MOST_FILES_PER_TASK = 8
 
+_ROWS_PER_BATCH = 1024
+
 
 def even_task_count(spark: SparkSession, at_least: float) -> int:
     """The smallest number of tasks from ``at_least`` on that gives every core equally many."""
@@ -33,9 +40,15 @@ def spread(rows: DataFrame, at_least: float = 1) -> DataFrame:
     return rows.repartition(even_task_count(rows.sparkSession, at_least))
 
 
-def spread_images(rows: DataFrame) -> DataFrame:
-    """``spread`` rows that are cheap to count over tasks of a bounded number of images."""
-    return spread(rows, rows.count() / IMAGES_PER_TASK)
+def dealt(rows: DataFrame, group: Sequence[str], number: str) -> DataFrame:
+    """Bring together the rows of each ``number`` of a group, with consecutive ones in other tasks.
+
+    Adds ``_task``. A window that is partitioned by it needs no further shuffle.
+    """
+    tasks = shuffle_tasks(rows.sparkSession)
+    first_task = F.pmod(F.hash(*group, whole_division(number, tasks)), tasks)
+    task = F.pmod(first_task + F.col(number) % tasks, tasks).cast("int")
+    return rows.withColumn("_task", task).repartitionById(tasks, "_task")
 
 
 def scan_tasks(scan: DataFrame) -> int:
@@ -53,7 +66,11 @@ def spread_small_scan(scan: DataFrame) -> DataFrame:
 
 
 def attach(
-    wide: DataFrame, narrow: DataFrame, keys: Sequence[str], at_most: int | None = None
+    wide: DataFrame,
+    narrow: DataFrame,
+    keys: Sequence[str],
+    at_most: int | None = None,
+    how: str = "inner",
 ) -> DataFrame:
     """Join image rows to narrow rows that have one row per key.
 
@@ -65,7 +82,7 @@ def attach(
         narrow = narrow.checkpoint()
         at_most = narrow.count()
     strategy = "broadcast" if at_most <= MAX_BROADCAST_ROWS else "merge"
-    return wide.join(narrow.hint(strategy), list(keys))
+    return wide.join(narrow.hint(strategy), list(keys), how)
 
 
 def with_group_sums(
@@ -91,29 +108,44 @@ def feed(
 
     Yields a function from a ``part`` number to its rows, in at most ``lanes`` partitions. If
     ``ordered``, each partition is one ``lane``, sorted by ``place``. A small feed is shuffled once
-    and cached. A large one is written to the shared folder, with a folder per part.
+    and cached. A large one is written to the shared folder once, and read without a shuffle.
     """
-
-    def in_lanes(some: DataFrame) -> DataFrame:
-        placed = some.repartitionById(lanes, F.col("lane").cast("int"))
-        return placed.sortWithinPartitions("part", "place")
-
     if n_rows <= lanes * IMAGES_PER_TASK:
-        cached = in_lanes(rows).persist()
+        placed = rows.repartitionById(lanes, F.col("lane").cast("int"))
+        cached = placed.sortWithinPartitions("part", "place").persist()
         try:
             yield lambda part: cached.where(F.col("part") == part)
         finally:
             cached.unpersist()
         return
 
-    if parts > _MOST_FILES_PER_TASK:
-        files_per_part = math.ceil(n_rows / parts / IMAGES_PER_TASK)
-        rows = rows.repartition("part", F.pmod(F.xxhash64("lane", "place"), files_per_part))
     with storage.staging_scope():
+        if ordered:
+            yield _stored_lanes(rows, lanes)
+            return
+        if parts > _MOST_FILES_PER_TASK:
+            files_per_part = math.ceil(n_rows / parts / IMAGES_PER_TASK)
+            rows = rows.repartition("part", F.pmod(F.xxhash64("lane", "place"), files_per_part))
         stored = storage.stage(rows, ["part"])
+        yield lambda part: stored.where(F.col("part") == part).coalesce(lanes)
+
 
-        def read(part: int) -> DataFrame:
-            of_part = stored.where(F.col("part") == part)
-            return in_lanes(of_part) if ordered else of_part.coalesce(lanes)
+def _stored_lanes(rows: DataFrame, lanes: int) -> Callable[[int], DataFrame]:
+    """Write one sorted file per part and lane.
 
-        yield read
+    Spark's own scan would split and combine files by size, so each task opens that of its lane.
+    """
+    spark, folder = rows.sparkSession, storage.staging_folder(rows.sparkSession)
+    placed = dealt(rows, ["part"], "lane").sortWithinPartitions("part", "lane", "place")
+    placed.drop("_task").write.partitionBy("part", "lane").parquet(folder)
+    schema = rows.drop("part", "lane").schema.toNullable()
+
+    def read(part: int, requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (lane,) = (lane for batch in requests for lane in batch["id"].to_pylist())
+        system, path = storage.resolve(f"{folder}/part={part}/lane={lane}")
+        listed = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+        for name in sorted(file.path for file in listed if file.extension == "parquet"):
+            with pq.ParquetFile(name, filesystem=system) as file:
+                yield from file.iter_batches(_ROWS_PER_BATCH, use_threads=False)
+
+    return lambda part: spark.range(0, lanes, 1, lanes).mapInArrow(partial(read, part), schema)

@@ -6,11 +6,30 @@ one summary row per range and group goes through a window to find where the rang
 """
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pixelweir.operators.partitioning import attach
+from pixelweir.operators.partitioning import attach, dealt
+
+# The first keys of this many runs are broadcast, at some tens of bytes each.
+MAX_RUNS = 1_000_000
+
+_RUN_COLUMNS = ["run", "run_start", "total"]
+
+
+class Runs(NamedTuple):
+    """Cuts a ranked group into runs of consecutive rows, in terms of ``ordinal`` and ``total``.
+
+    ``number`` ascends from run to run, and ``start`` is the first ordinal of a row's run.
+    """
+
+    number: Column
+    start: Column
 
 
 def _in_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -46,11 +65,55 @@ def rank(rows: DataFrame, order: Sequence[str], within: Sequence[str] = ()) -> D
 
 
 def rank_images(rows: DataFrame, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
-    """``rank`` for a stored table with images. Only its keys are sorted."""
+    """``rank`` for a stored table with images. Only its keys are sorted.
+
+    A large table is shuffled to meet its ranks. If it is to be shuffled anyway, use ``with_runs``.
+    """
     keys = [*within, *order]
     return attach(rows, rank(rows.select(*keys), order, within), keys)
 
 
+def with_runs(rows: DataFrame, order: Sequence[str], within: str, runs: Runs) -> DataFrame:
+    """Add each image's ``run``, its ``run_start`` and its group's ``total``, where the image lies.
+
+    ``order`` names integer columns. Only the keys are ranked, and each image then finds its run by
+    bisection among the first keys of all runs. Beyond ``MAX_RUNS`` the images are joined instead.
+    """
+    keys = [within, *order]
+    ranked = rank(rows.select(*keys), order, [within]).withColumns(
+        {"run": runs.number.cast("long"), "run_start": runs.start.cast("long")}
+    )
+    firsts = ranked.where(F.col("ordinal") == F.col("run_start")).limit(MAX_RUNS + 1).toArrow()
+    if len(firsts) > MAX_RUNS:
+        return attach(rows, ranked.select(*keys, *_RUN_COLUMNS), keys)
+
+    def comparable(groups: pa.Array, group: pa.Array, *places: pa.Array) -> np.ndarray:
+        return np.rec.fromarrays([key.to_numpy() for key in (pc.index_in(group, groups), *places)])
+
+    firsts = firsts.sort_by([(key, "ascending") for key in keys]).combine_chunks()
+    known = firsts[within].unique()
+    bounds = comparable(known, *(firsts[key] for key in keys))
+    shared = rows.sparkSession.sparkContext.broadcast((known, bounds, firsts.select(_RUN_COLUMNS)))
+
+    @F.arrow_udf("run long, run_start long, total long")
+    def find(key: pa.Array) -> pa.Array:
+        groups, starts, answers = shared.value
+        found = np.searchsorted(starts, comparable(groups, *key.flatten()), "right") - 1
+        return answers.take(found).to_struct_array().combine_chunks()
+
+    # Marked so, it is neither repeated for a later filter nor run ahead of an earlier one.
+    found = find.asNondeterministic()(F.struct(*keys))
+    return rows.withColumn("_found", found).select(*rows.columns, "_found.*")
+
+
+def rank_within_runs(routed: DataFrame, order: Sequence[str], within: str) -> DataFrame:
+    """Shuffle rows ``with_runs`` once, each run to one task, and add their ``ordinal``."""
+    run = Window.partitionBy("_task", within, "run").orderBy(*order)
+    ordinal = F.col("run_start") + F.row_number().over(run) - 1
+    ranked = dealt(routed, [within], "run").withColumn("ordinal", ordinal)
+    return ranked.drop("_task", "run", "run_start")
+
+
 def running_totals(
     rows: DataFrame, order: Sequence[str], within: Sequence[str], totals: Mapping[str, str]
 ) -> DataFrame:
@@ -75,6 +138,13 @@ def sample_per_split(examples: DataFrame, size: int, seed: int = 0) -> DataFrame
 
     Those with the lowest seeded hash of their id are drawn, so row order does not matter.
     """
-    draw = F.xxhash64(F.lit(seed), "example_id").alias("draw")
-    ranked = rank(examples.select("split", "example_id", draw), ["draw", "example_id"], ["split"])
-    return ranked.where(F.col("ordinal") < size).select("example_id", "total")
+    draw, order = F.xxhash64(F.lit(seed), "example_id").alias("draw"), ["draw", "example_id"]
+    keys = examples.select("split", "example_id", draw)
+    if size > int(keys.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        return rank(keys, order, ["split"]).where(F.col("ordinal") < size)["example_id", "total"]
+    # Up to that size, Spark keeps only each task's first rows of a split before the shuffle.
+    keys = keys.checkpoint()
+    number = F.row_number().over(Window.partitionBy("split").orderBy(*order))
+    drawn = keys.withColumn("number", number).where(F.col("number") <= size)
+    totals = keys.groupBy("split").agg(F.count("*").alias("total"))
+    return drawn.join(totals, "split").select("example_id", "total")

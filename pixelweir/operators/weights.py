@@ -5,9 +5,10 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pixelweir.codecs.vectors import as_column
 from pixelweir.functions import lookup, sum_of, whole_division
 from pixelweir.network.architecture import CHUNK_SIZE, TENSOR_NAMES, WEIGHT_DECAY, fresh_chunk
-from pixelweir.operators.decoding import expand
+from pixelweir.operators.decoding import Columns, expand
 from pixelweir.operators.partitioning import spread
 
 CHECKPOINT_KEY = ["model", "step"]
@@ -19,7 +20,7 @@ def _needed_values() -> Column:
 
 
 def completeness(chunks: DataFrame) -> DataFrame:
-    """One row per checkpoint: what it holds, and whether all ten tensors are whole."""
+    """One row per checkpoint: what it holds, and whether all ten tensors fit their shapes."""
     values = F.array_size("vals")
     first, second = (F.array_size(name) if name in chunks.columns else F.lit(0) for name in MOMENTS)
     sizes = chunks.select(
@@ -33,16 +34,16 @@ def completeness(chunks: DataFrame) -> DataFrame:
     tensors = by_tensor.agg(
         F.count("*").alias("n_chunks"),
         F.sum("values").alias("n_values"),
-        (F.sum("values") < F.max("needed")).alias("short"),
+        (F.sum("values") - F.max("needed")).alias("surplus"),
         F.bool_and("has_moments").alias("has_moments"),
     )
-    whole_tensors = F.count_if(F.col("tensor").isin(TENSOR_NAMES) & ~F.col("short"))
+    whole_tensors = F.count_if(F.col("tensor").isin(TENSOR_NAMES) & (F.col("surplus") == 0))
     return tensors.groupBy(*CHECKPOINT_KEY).agg(
         F.count("*").cast("int").alias("n_tensors"),
         F.sum("n_chunks").alias("n_chunks"),
         F.sum("n_values").alias("n_values"),
-        F.count_if("short").cast("int").alias("n_short_tensors"),
-        ((whole_tensors == len(TENSOR_NAMES)) & ~F.bool_or("short")).alias("complete"),
+        F.count_if(F.col("surplus") < 0).cast("int").alias("n_short_tensors"),
+        (whole_tensors == len(TENSOR_NAMES)).alias("complete"),
         F.bool_and("has_moments").alias("has_moments"),
     )
 
@@ -105,8 +106,8 @@ def weight_penalties(chunks: DataFrame) -> DataFrame:
 def fresh_chunks(shapes: DataFrame, seed: int) -> DataFrame:
     """Draw checkpoints at step 0 for rows of ``model``, ``tensor`` and ``shape``."""
 
-    def draw(request: dict) -> Iterator[dict]:
-        yield {"vals": fresh_chunk(seed=seed, **request)}
+    def draw(request: dict) -> Iterator[Columns]:
+        yield {"vals": as_column(fresh_chunk(seed=seed, **request)[None])}
 
     last_chunk = whole_division(_needed_values() - 1, CHUNK_SIZE).cast("int")
     requests = shapes.select(
@@ -116,6 +117,6 @@ def fresh_chunks(shapes: DataFrame, seed: int) -> DataFrame:
         F.explode(F.sequence(F.lit(0), last_chunk)).alias("chunk"),
         "shape",
     ).withColumn("request", F.struct("tensor", "shape", "chunk"))
-    drawn = expand(spread(requests), "request", draw, "vals array<float>", batch_rows=8)
+    drawn = expand(spread(requests), "request", draw, "vals array<float>")
     zeros = F.array_repeat(F.lit(0).cast("float"), F.array_size("vals"))
     return drawn.withColumns(dict.fromkeys(MOMENTS, zeros))

@@ -1,9 +1,12 @@
 """Row-by-row work on the example table: checks, label vectors, tensors and serialization."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelweir import tables
+from pixelweir.domain import CLASS_COUNTS
 from pixelweir.functions import images, sum_of
 from pixelweir.functions.text import to_csv_line, to_label_line
 from pixelweir.jobs.ingest import ingest_examples
@@ -15,10 +18,12 @@ from pixelweir.sources import record_files
 from pixelweir.sources.catalog import load
 
 
-def validate_examples(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def validate_examples(
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
     """Write the sound examples and quarantine the others; list every row's outcome."""
     examples = load(spark, data_dir, "examples")
-    stored = ingest_examples(examples, output_folder(spark, output, "validated"))
+    stored = ingest_examples(examples, output_folder(spark, output, "validated"), strict)
     return stored.all_rows().select("example_id", "split", "width", "status")
 
 
@@ -35,9 +40,15 @@ FROM examples
 """
 
 
-def one_hot_labels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def one_hot_labels(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    class_counts: Mapping[str, int] = CLASS_COUNTS,
+    splits: Sequence[str] = (),
+) -> DataFrame:
     """Expand each coarse and fine label to a one-hot line, and report those out of range."""
-    checked = check_labels(load(spark, data_dir, "examples"))
+    checked = check_labels(load(spark, data_dir, "examples"), class_counts, splits)
     columns = ["example_id", "kind", "split", "label"]
     sound = tables.quarantine(checked, output_folder(spark, output, "rejected-labels"), *columns)
     return sound.select(*columns, to_label_line("target").alias("one_hot"))

@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelweir.domain import IMAGE_SIZE, TRAIN
+from pixelweir.functions.images import unpack
 from pixelweir.functions.text import to_csv_line
 from pixelweir.jobs.prepare import shard_table
 from pixelweir.operators import batching
-from pixelweir.operators.batching import BATCH_SIZE, Minibatch, Staircase
-from pixelweir.operators.partitioning import attach
-from pixelweir.operators.ranking import rank, rank_images
+from pixelweir.operators.batching import BATCH_SIZE, SHARDS, Minibatch, Staircase
+from pixelweir.operators.ranking import rank, rank_within_runs, with_runs
 from pixelweir.operators.validation import packed, sound_examples, with_target
 from pixelweir.plans import definitions as sql
 from pixelweir.plans import output_folder
@@ -25,9 +25,12 @@ def _ranked_training_ids(spark: SparkSession, data_dir: str, *columns: str) -> D
     return rank(training.select("split", "example_id", *columns), ["example_id"], ["split"])
 
 
-def shard_examples(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def shard_examples(
+    spark: SparkSession, data_dir: str, output: str | None = None, shards: int | None = SHARDS
+) -> DataFrame:
     """Write each split as ten contiguous, ordered shards; say where every example went."""
-    stored = shard_table(load(spark, data_dir, "examples"), output_folder(spark, output, "shards"))
+    examples = load(spark, data_dir, "examples")
+    stored = shard_table(examples, output_folder(spark, output, "shards"), shards)
     return stored.select("example_id", "split", "ordinal", "shard", "place")
 
 
@@ -38,6 +41,13 @@ FROM (SELECT *, (10 * ordinal // total)::INTEGER AS shard FROM {sql.RANKED_EXAMP
 """
 
 
+def _placed(examples: DataFrame, batch_size: int, shards: int = 1) -> DataFrame:
+    """Rank each split's images in the one shuffle that also brings each batch into one task."""
+    runs = batching.batch_runs(examples.sparkSession, batch_size, shards)
+    routed = with_runs(examples, ["example_id"], "split", runs)
+    return rank_within_runs(packed(routed), ["example_id"], "split")
+
+
 def _describe_batch(batch: Minibatch) -> dict:
     return {
         "split": batch["split"][:1],
@@ -53,13 +63,13 @@ def _describe_batch(batch: Minibatch) -> dict:
 def minibatch_feed(spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Deliver each split as matrices of scaled pixels and one-hot labels; describe each batch."""
     examples = with_target(sound_examples(load(spark, data_dir, "examples")))
-    examples = packed(examples.select("split", "example_id", "image", "target"))
-    batched = batching.with_batches(rank_images(examples, ["example_id"], ["split"]), batch_size)
+    ranked = _placed(examples.select("split", "example_id", "image", "target"), batch_size)
+    batched, key = batching.with_batches(ranked, batch_size), ["split", "batch_id"]
     schema = (
         "split string, batch_id long, n_examples int, first_id long, last_id long, labels string, "
         "input_check double"
     )
-    return batching.map_minibatches(batched, ["split", "batch_id"], _describe_batch, schema)
+    return batching.map_minibatches(batched, key, _describe_batch, schema, placed=True)
 
 
 BATCH_DESCRIPTIONS_SQL = f"""
@@ -128,13 +138,11 @@ FROM {sql.RANKED_TRAINING_EXAMPLES}
 
 def batch_image_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the first ten images of every batch for visual inspection."""
-    examples = load(spark, data_dir, "examples")
-    ids = sound_examples(examples).select("split", "example_id", F.col("fine_label").alias("label"))
-    batched = batching.with_batches(rank(ids, ["example_id"], ["split"]))
-    first = batched.where(F.col("slot") < PREVIEW_IMAGES)
-    return attach(examples.select("example_id", "image"), first, ["example_id"]).select(
-        "split", "batch_id", "slot", "example_id", "label", to_csv_line("image").alias("pixels")
-    )
+    examples = with_target(sound_examples(load(spark, data_dir, "examples")))
+    examples = examples.select("split", "example_id", "label", "image")
+    first = batching.first_of_batches(examples, ["example_id"], "split", PREVIEW_IMAGES)
+    pixels = to_csv_line(unpack("image")).alias("pixels")
+    return first.select("split", "batch_id", "slot", "example_id", "label", pixels)
 
 
 FIRST_IMAGES_SQL = f"""
@@ -161,20 +169,24 @@ def _score_linearly(batch: Minibatch, weights: np.ndarray) -> dict:
     }
 
 
-def map_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def map_batches(
+    spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE, shards: int = SHARDS
+) -> DataFrame:
     """Run a function with one-time setup, here a linear scorer, over every shard's batches."""
     examples = sound_examples(load(spark, data_dir, "examples")).select("example_id", "image")
-    sharded = batching.with_shards(rank_images(packed(examples), ["example_id"]))
+    as_one_split = examples.withColumn("split", F.lit(""))
+    sharded = batching.with_shards(_placed(as_one_split, batch_size, shards), shards)
     schema = (
         "example_id long, shard int, batch_no long, batch_size int, best_class int, "
         "best_score long, batch_best long"
     )
     return batching.map_minibatches(
-        batching.with_batches(sharded, position="place"),
+        batching.with_batches(sharded, batch_size, position="place"),
         ["shard", "batch_id"],
         _score_linearly,
         schema,
         setup=_linear_weights,
+        placed=True,
     )
 
 

@@ -1,5 +1,8 @@
 """Export delivered files in each format, convert between formats, and read the results back."""
 
+from collections.abc import Sequence
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,8 +11,10 @@ from pixelweir.domain import CSV_LABEL_FOLDERS, IMAGES_FOLDER
 from pixelweir.functions.images import pixel_check, pixel_sum
 from pixelweir.functions.labels import class_of
 from pixelweir.jobs import prepare
+from pixelweir.operators.batching import SHARDS
 from pixelweir.plans import definitions as sql
 from pixelweir.plans import output_folder
+from pixelweir.session import concurrently
 from pixelweir.sources import csv_files, formats, record_files, shard_files
 from pixelweir.sources.catalog import load
 
@@ -22,38 +27,51 @@ def _digest(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"n_chars": F.length("line"), "line_md5": F.md5("line")}).drop("line")
 
 
-def _export(spark: SparkSession, data_dir: str, output: str | None, file_format: str) -> str:
+def _export(
+    spark: SparkSession, data_dir: str, output: str | None, file_format: str, **options
+) -> str:
     output = output_folder(spark, output, f"{file_format}-export")
-    prepare.prepare_dataset(spark, load(spark, data_dir, "raw_files"), output, file_format)
+    files = load(spark, data_dir, "raw_files")
+    prepare.prepare_dataset(spark, files, output, file_format, **options)
     return output
 
 
-def prepare_csv_dataset(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def prepare_csv_dataset(
+    spark: SparkSession, data_dir: str, output: str | None = None, shards: int | None = SHARDS
+) -> DataFrame:
     """Export images and both one-hot labels as aligned CSV folders; digest every written line."""
-    root = _export(spark, data_dir, output, "csv")
+    root = _export(spark, data_dir, output, "csv", shards=shards)
     lines = shard_files.read_lines(spark, root, _digest, list(csv_files.FOLDER_WIDTHS))
     return lines.select("split", "folder", _shard(), "line_no", "n_chars", "line_md5")
 
 
 def prepare_labeled_lines(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    shards: int | None = SHARDS,
+    label_kind: str = "fine",
 ) -> DataFrame:
     """Export lines that carry both label and image; digest every written line."""
 
     def label_and_digest(lines):
         return _digest(lines.withColumn("label", F.substring_index("line", "|", 1).cast("int")))
 
-    root = _export(spark, data_dir, output, "csv2")
+    root = _export(spark, data_dir, output, "csv2", shards=shards, label_kind=label_kind)
     lines = shard_files.read_lines(spark, root, label_and_digest)
     return lines.select("split", _shard(), "line_no", "label", "n_chars", "line_md5")
 
 
 def prepare_pickle_dataset(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    shards: int | None = SHARDS,
+    label_kind: str = "fine",
 ) -> DataFrame:
     """Export image and label vectors as aligned pickle folders; pair them up again."""
-    pairs = formats.read_export(spark, _export(spark, data_dir, output, "pickle"), "pickle")
-    return pairs.examples.select(
+    root = _export(spark, data_dir, output, "pickle", shards=shards, label_kind=label_kind)
+    return formats.read_export(spark, root, "pickle", label_kind).examples.select(
         "split",
         _shard(),
         "place",
@@ -65,14 +83,48 @@ def prepare_pickle_dataset(
 
 
 def prepare_record_dataset(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    shards: int | None = SHARDS,
+    label_kind: str = "fine",
 ) -> DataFrame:
     """Export checksummed record files; decode every written record."""
-    records = record_files.read_intact(spark, _export(spark, data_dir, output, "tfr"))
+    root = _export(spark, data_dir, output, "tfr", shards=shards, label_kind=label_kind)
+    records = record_files.read_intact(spark, root, label_kind)
     check = pixel_check("image").alias("pixel_check")
     return records.select("split", _shard(), "place", "payload_bytes", "label", check)
 
 
+def prepare_coarse_exports(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    shards: int | None = SHARDS,
+    label_kind: str = "coarse",
+    file_formats: Sequence[str] = ("csv2", "pickle", "tfr"),
+) -> DataFrame:
+    """Export labelled lines, pickles and records with coarse labels; list what each one holds."""
+    output, files = output_folder(spark, output, "exports"), load(spark, data_dir, "raw_files")
+    prepare.prepare_dataset(spark, files, output, file_formats, shards, label_kind)
+
+    def read_back(name: str) -> DataFrame:
+        examples = formats.read_export(spark, f"{output}/{name}", name, label_kind).examples
+        width = F.lit(None).cast("int") if name == "csv2" else F.array_size("target")
+        return examples.select(
+            F.lit(name).alias("format"),
+            "split",
+            _shard(),
+            "place",
+            "label",
+            width.alias("label_width"),
+            pixel_check("image").alias("pixel_check"),
+        )
+
+    readers = (partial(read_back, formats.canonical_name(name)) for name in file_formats)
+    return reduce(DataFrame.unionByName, concurrently(spark, *readers))
+
+
 def prepare_example_table(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -83,22 +135,30 @@ def prepare_example_table(
     return table.select("file_id", "place", "split", "ordinal", "coarse_label", "fine_label", check)
 
 
-def prepare_and_verify(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def prepare_and_verify(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    shards: int | None = SHARDS,
+    file_formats: Sequence[str] = tuple(formats.FORMATS),
+) -> DataFrame:
     """Export in all four formats, then count and sample each export from its files."""
     return prepare.prepare_dataset(
         spark,
         load(spark, data_dir, "raw_files"),
         output_folder(spark, output, "exports"),
-        list(formats.FORMATS),
+        file_formats,
+        shards,
         mode="write_verify",
     )
 
 
-def prepare_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def prepare_restart(
+    spark: SparkSession, data_dir: str, output: str | None = None, shards: int | None = SHARDS
+) -> DataFrame:
     """Stop a CSV export after its first shard and finish it; check the order in every file."""
-    output = output_folder(spark, output, "csv-export")
-    prepare.prepare_dataset(spark, load(spark, data_dir, "raw_files"), output, max_shards=1)
-    vectors = csv_files.read_vectors(spark, _export(spark, data_dir, output, "csv"))
+    output = _export(spark, data_dir, output, "csv", shards=shards, max_shards=1)
+    vectors = csv_files.read_vectors(spark, _export(spark, data_dir, output, "csv", shards=shards))
     value = F.coalesce(pixel_sum("image") % 1000, class_of("target"))
     return (
         vectors.select("split", "folder", _shard(), ((F.col("place") + 1) * value).alias("term"))
@@ -139,13 +199,13 @@ FROM records GROUP BY split, shard_id
 
 
 def convert_records_to_csv(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, shards: int | None = SHARDS
 ) -> DataFrame:
     """Compact record files into ten CSV shards per split; digest both lines of every position."""
     output = output_folder(spark, output, "csv-export")
     with storage.staging_scope():
         frames = record_files.unframe(load(spark, data_dir, "record_files"))
-        prepare.compact_records_to_csv(record_files.sound_records(frames), output)
+        prepare.compact_records_to_csv(record_files.sound_records(frames), output, shards)
     digests = {IMAGES_FOLDER: "image_md5", CSV_LABEL_FOLDERS["fine"]: "label_md5"}
     lines = shard_files.read_lines(spark, output, _digest, list(digests))
     by_position = lines.groupBy("split", _shard(), "line_no").pivot("folder", list(digests))

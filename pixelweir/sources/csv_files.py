@@ -12,7 +12,7 @@ from pixelweir.functions import lookup, text
 from pixelweir.functions.labels import as_target
 from pixelweir.operators.pairing import Labelled, pair_by_position
 from pixelweir.sources import shard_files
-from pixelweir.sources.shard_files import FileKind
+from pixelweir.sources.shard_files import FileKind, Location
 
 FOLDER_WIDTHS = {IMAGES_FOLDER: IMAGE_SIZE} | {
     folder: CLASS_COUNTS[kind] for kind, folder in CSV_LABEL_FOLDERS.items()
@@ -69,18 +69,18 @@ def parse_vectors(lines: DataFrame) -> DataFrame:
     return parsed.drop("line", "width", "_image")
 
 
-def read_lines(spark: SparkSession, root: str) -> DataFrame:
+def read_lines(spark: SparkSession, root: Location) -> DataFrame:
     """An export's files as a table of unparsed lines."""
     return shard_files.read_lines(spark, root, lambda lines: lines, list(FOLDER_WIDTHS))
 
 
-def read_vectors(spark: SparkSession, root: str) -> DataFrame:
+def read_vectors(spark: SparkSession, root: Location) -> DataFrame:
     """The images and label vectors of an export's files, each at its ``place``."""
     lines = shard_files.read_lines(spark, root, parse_vectors, list(FOLDER_WIDTHS))
     return lines.withColumnRenamed("line_no", "place")
 
 
-def read_examples(spark: SparkSession, root: str, label_kind: str = "fine") -> Labelled:
+def read_examples(spark: SparkSession, root: Location, label_kind: str = "fine") -> Labelled:
     """Pair the n-th image line with the n-th label line in each shard of an export's files."""
     return pair_by_position(read_vectors(spark, root), CSV_LABEL_FOLDERS[label_kind])
 

@@ -1,85 +1,140 @@
-"""Pickle exports: blocks of vectors, with images and labels in separate files."""
+"""Pickle exports: blocks of vectors, with images and labels in separate files.
 
-from collections.abc import Iterator
-from typing import BinaryIO
+Spark writes these files and Hadoop's reader takes them apart, in splits and compressed or not.
+``SparkContext.pickleFile`` would also run whatever a block names and forget which file it is from,
+so blocks leave the reader as plain bytes.
+"""
+
+import logging
+import re
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark import RDD
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelweir import storage
-from pixelweir.codecs import block_files, pickles
-from pixelweir.codecs.vectors import as_matrix, pack_if_sound
+from pixelweir.codecs import pickles
+from pixelweir.codecs.vectors import as_column, of_width, packed_if_sound, scattered
 from pixelweir.domain import IMAGES_FOLDER, OK, PICKLE_LABEL_FOLDER, class_count
 from pixelweir.functions.labels import as_target
-from pixelweir.operators.decoding import expand
+from pixelweir.operators.decoding import Columns, expand
 from pixelweir.operators.pairing import Labelled, pair_by_position
 from pixelweir.operators.partitioning import attach
 from pixelweir.operators.ranking import running_totals
 from pixelweir.sources import shard_files
-from pixelweir.sources.shard_files import FileKind
+from pixelweir.sources.shard_files import Location, SavedKind, ShardFile
+from pixelweir.tables import small_table
 
 FILE_KEY = ["split", "shard_id", "folder"]
 BLOCK_KEY = [*FILE_KEY, "block_no"]
 
+_BLOCKS = "split string, shard_id long, folder string, block_no long, payload binary"
+_VECTORS_PER_BLOCK = 100
+
+_log = logging.getLogger(__name__)
+
 
-def _render_images(images: pa.Array) -> bytes:
-    return block_files.entry(pickles.dump_vectors(as_matrix(images)))
+def _save_images(images: RDD, path: str) -> None:
+    vectors = images.map(lambda image: pickles.Portable(np.frombuffer(image, np.uint8)))
+    vectors.saveAsPickleFile(path, _VECTORS_PER_BLOCK)
 
 
-def _render_labels(targets: pa.Array) -> bytes:
-    vectors = as_matrix(targets, len(targets[0])).astype(np.float64)
-    return block_files.entry(pickles.dump_vectors(vectors))
+def _save_labels(targets: RDD, path: str) -> None:
+    vectors = targets.map(lambda target: pickles.Portable(np.array(target, np.float64)))
+    vectors.saveAsPickleFile(path, _VECTORS_PER_BLOCK)
 
 
-def file_kinds(target: Column) -> list[FileKind]:
+def file_kinds(target: Column) -> list[SavedKind]:
     """An image file and a label file, both readable with ``SparkContext.pickleFile``."""
     return [
-        FileKind(IMAGES_FOLDER, F.col("image"), _render_images, block_files.FILE_HEADER),
-        FileKind(PICKLE_LABEL_FOLDER, target, _render_labels, block_files.FILE_HEADER),
+        SavedKind(IMAGES_FOLDER, F.col("image"), _save_images),
+        SavedKind(PICKLE_LABEL_FOLDER, target, _save_labels),
     ]
 
 
-def _numbered_blocks(stream: BinaryIO, _size: int) -> Iterator[dict]:
-    for block_no, payload in enumerate(block_files.read_blocks(stream)):
-        yield {"block_no": block_no, "payload": payload}
+def read_blocks(spark: SparkSession, root: Location) -> DataFrame:
+    """The still pickled blocks of an export's files. A damaged file is one block without payload.
 
-
-def read_blocks(spark: SparkSession, root: str) -> DataFrame:
-    """The still pickled blocks of an export's files, spread over the cluster."""
+    Files are split as by ``spark.sql.files.maxPartitionBytes``. ``block_no`` ascends with gaps.
+    """
     files = shard_files.list_files(spark, root)
     if len({(f.split, f.folder, f.shard) for f in files if f.shard is not None}) < len(files):
         raise ValueError(f"every file in a folder of {root} needs its own shard number")
-    schema = "block_no long, payload binary"
-    blocks = shard_files.read_binary(spark, files, _numbered_blocks, schema, batch_rows=4)
-    return blocks.select(*BLOCK_KEY, "payload")
+    return _readable_blocks(spark, files) if files else small_table(spark, [], _BLOCKS)
+
+
+def _readable_blocks(spark: SparkSession, files: Sequence[ShardFile]) -> DataFrame:
+    """Hadoop's reader fails the job on a damaged file, so such files are found by halving."""
+    try:
+        return storage.stage(_scan(spark, files))
+    except Py4JJavaError as error:
+        if "org.apache.hadoop.io.SequenceFile" not in str(error):
+            raise
+    if middle := len(files) // 2:
+        first, second = (_readable_blocks(spark, half) for half in (files[:middle], files[middle:]))
+        return first.union(second)
+    (file,) = files
+    _log.warning("%s is not a whole pickle file", file.uri)
+    return small_table(spark, [(file.split, file.shard, file.folder, 0, None)], _BLOCKS)
+
+
+def _scan(spark: SparkSession, files: Sequence[ShardFile]) -> DataFrame:
+    # Hadoop takes a comma-separated list of glob patterns.
+    patterns = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.uri) for file in files)
+    listed = ",".join(re.sub(r"[\\,]", r"\\\g<0>", pattern) for pattern in patterns)
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    values = spark.sparkContext.newAPIHadoopRDD(
+        "org.apache.hadoop.mapreduce.lib.input.SequenceFileInputFormat",
+        "org.apache.hadoop.io.NullWritable",
+        "org.apache.hadoop.io.BytesWritable",
+        conf={
+            "mapreduce.input.fileinputformat.inputdir": listed,
+            "mapreduce.input.fileinputformat.split.maxsize": str(split_bytes),
+        },
+    )
+    by_uri = {file.uri: (file.split, file.shard, file.folder) for file in files}
+    splits = (part.serializableHadoopSplit().value() for part in values._jrdd.partitions())
+    keys = [by_uri[split.getPath().toString()] for split in splits]
+
+    def numbered(partition: int, entries: Iterator[tuple]) -> Iterator[tuple]:
+        contents = (value if isinstance(value, bytes | bytearray) else b"" for _, value in entries)
+        blocks = (block for content in contents for block in pickles.blocks_of(content))
+        return ((*keys[partition], *block) for block in enumerate(blocks, partition << 32))
+
+    return spark.createDataFrame(values.mapPartitionsWithIndex(numbered), _BLOCKS)
 
 
 def count_vectors(blocks: DataFrame) -> DataFrame:
     """Replace each block's ``payload`` by ``n_vectors``, which is null if it is not readable."""
 
-    def count(payload):
+    def count(payload: bytes | None) -> Iterator[Columns]:
         vectors = pickles.load_vectors(payload)
-        yield {} if vectors is None else {"n_vectors": len(vectors)}
+        yield {} if vectors is None else {"n_vectors": [len(vectors)]}
 
     return expand(blocks, "payload", count, "n_vectors long")
 
 
-def unpickle(blocks: DataFrame, label_kind: str = "fine") -> DataFrame:
+def unpickle(blocks: DataFrame, label_kind: str = "fine", numpy2: bool = False) -> DataFrame:
     """One row per vector, at ``index`` in its block, with a sound ``image`` or ``target`` or none.
 
     A block that is not readable gives one row without an index.
     """
     classes = class_count(label_kind)
 
-    def decode(payload):
-        vectors = pickles.load_vectors(payload)
+    def decode(payload: bytes | None) -> Iterator[Columns]:
+        vectors = pickles.load_vectors(payload, numpy2)
         if vectors is None:
             yield {}
-        for index, vector in enumerate(vectors or ()):
-            values = vector.astype(np.float64) if len(vector) == classes else None
-            yield {"index": index, "image": pack_if_sound(vector), "target": values}
+        elif vectors:
+            labels, is_label = of_width(vectors, classes)
+            yield {
+                "index": np.arange(len(vectors)),
+                "image": packed_if_sound(vectors),
+                "target": scattered(as_column(labels.astype(np.float64)), is_label),
+            }
 
     is_image = F.col("folder") == IMAGES_FOLDER
     sound = {
@@ -95,9 +150,9 @@ def unpickle(blocks: DataFrame, label_kind: str = "fine") -> DataFrame:
     return vectors.withColumns(sound).withColumn("status", status)
 
 
-def place_vectors(blocks: DataFrame, label_kind: str = "fine") -> DataFrame:
+def place_vectors(blocks: DataFrame, label_kind: str = "fine", numpy2: bool = False) -> DataFrame:
     """``unpickle``, with each vector's ``place`` counted through all blocks of its file."""
-    vectors = storage.stage(unpickle(blocks, label_kind))
+    vectors = storage.stage(unpickle(blocks, label_kind, numpy2))
     sizes = vectors.groupBy(*BLOCK_KEY).agg(F.count("index").alias("_size"))
     ends = running_totals(sizes, ["block_no"], FILE_KEY, {"_end": "_size"})
     place = F.col("_end") - F.col("_size") + F.col("index")
@@ -105,6 +160,6 @@ def place_vectors(blocks: DataFrame, label_kind: str = "fine") -> DataFrame:
     return placed.select(*FILE_KEY, "place", "image", "target", "status")
 
 
-def pair_blocks(blocks: DataFrame, label_kind: str = "fine") -> Labelled:
+def pair_blocks(blocks: DataFrame, label_kind: str = "fine", numpy2: bool = False) -> Labelled:
     """Pair the image and label vectors of equal place, whatever blocks they came in."""
-    return pair_by_position(place_vectors(blocks, label_kind), PICKLE_LABEL_FOLDER)
+    return pair_by_position(place_vectors(blocks, label_kind, numpy2), PICKLE_LABEL_FOLDER)

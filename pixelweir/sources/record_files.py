@@ -2,24 +2,26 @@
 
 import io
 from collections.abc import Iterator
+from itertools import islice
 from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelweir import storage
 from pixelweir.codecs import framing, messages
-from pixelweir.codecs.vectors import as_matrix, pack_if_sound
+from pixelweir.codecs.vectors import as_matrix, packed_if_sound
 from pixelweir.domain import OK, class_count
 from pixelweir.functions import ColumnOrName
 from pixelweir.functions.labels import as_target, class_of
-from pixelweir.operators.decoding import expand
+from pixelweir.operators.decoding import Columns, expand
 from pixelweir.operators.pairing import Labelled
 from pixelweir.operators.partitioning import spread_small_scan
 from pixelweir.sources import shard_files
-from pixelweir.sources.shard_files import FileKind
+from pixelweir.sources.shard_files import FileKind, Location
 from pixelweir.tables import accepted, rejected
 
 RECORD_KEY = ["file_id", "place"]
@@ -27,6 +29,7 @@ FRAME_BYTES = framing.FRAME_BYTES
 
 _FRAMES = "place long, payload binary, ending string"
 _NO_VALUES = np.empty(0, np.int64)
+_RECORDS_AT_ONCE = 256
 
 
 def serialize(image: ColumnOrName, target: ColumnOrName) -> Column:
@@ -55,18 +58,18 @@ def file_kinds(target: Column) -> list[FileKind]:
     return [FileKind("", framed(serialize("image", target)))]
 
 
-def _frames(stream: BinaryIO, size: int) -> Iterator[dict]:
-    place, status = 0, OK
-    for status, payload in framing.read_records(stream, size):
-        if status == OK:
-            yield {"place": place, "payload": payload}
-            place += 1
-    yield {"place": place, "ending": status}
+def _frames(stream: BinaryIO, size: int) -> Iterator[Columns]:
+    place, ending, records = 0, OK, framing.read_records(stream, size)
+    while some := list(islice(records, _RECORDS_AT_ONCE)):
+        ending, payloads = some[-1][0], [payload for status, payload in some if status == OK]
+        yield {"place": np.arange(place, place + len(payloads)), "payload": payloads}
+        place += len(payloads)
+    yield {"place": [place], "ending": [ending]}
 
 
-def _frames_of_content(content: bytes | None) -> Iterator[dict]:
+def _frames_of_content(content: bytes | None) -> Iterator[Columns]:
     if content is None:
-        yield {"place": 0, "ending": "missing"}
+        yield {"place": [0], "ending": ["missing"]}
     else:
         yield from _frames(io.BytesIO(content), len(content))
 
@@ -81,24 +84,34 @@ def unframe(files: DataFrame) -> DataFrame:
     return spread_small_scan(expand(files, "content", _frames_of_content, _FRAMES))
 
 
-def read_frames(spark: SparkSession, root: str) -> DataFrame:
+def read_frames(spark: SparkSession, root: Location) -> DataFrame:
     """``unframe`` for files below ``<root>/<split>/``, which are streamed and may have any size."""
     files = shard_files.list_files(spark, root)
     return shard_files.read_binary(spark, files, _frames, _FRAMES).drop("folder")
 
 
-def _decode(payload: bytes | None) -> Iterator[dict]:
-    if payload is None:
-        yield {}
-        return
+def _lists(payload: bytes | None) -> dict[str, np.ndarray] | None:
     try:
-        lists = messages.decode(payload)
+        return None if payload is None else messages.decode(payload)
     except messages.MalformedMessage:
-        yield {"payload_bytes": len(payload)}
-        return
-    image, label = lists.get("image", _NO_VALUES), lists.get("label", _NO_VALUES)
-    sizes = {"payload_bytes": len(payload), "image_width": len(image), "label_width": len(label)}
-    yield sizes | {"image": pack_if_sound(image), "target": label.astype(np.int64)}
+        return None
+
+
+def _decode(payloads: pa.Array) -> pa.Array:
+    """Only the walk through a message is done one by one. Checks and packing take all at once."""
+    decoded = [_lists(payload) for payload in payloads.to_pylist()]
+    unread = np.array([lists is None for lists in decoded])
+    images, labels = ([(d or {}).get(k, _NO_VALUES) for d in decoded] for k in ("image", "label"))
+    image_widths, label_widths = (np.fromiter(map(len, v), np.int32) for v in (images, labels))
+    label_values = np.concatenate([_NO_VALUES, *labels])
+    columns = {
+        "payload_bytes": pc.binary_length(payloads),
+        "image_width": pa.array(image_widths, mask=unread),
+        "label_width": pa.array(label_widths, mask=unread),
+        "image": packed_if_sound(images),
+        "target": pa.ListArray.from_arrays(np.cumsum([0, *label_widths]), label_values),
+    }
+    return pa.record_batch(columns).to_struct_array()
 
 
 def deserialize(frames: DataFrame, label_kind: str = "fine") -> DataFrame:
@@ -114,8 +127,11 @@ def deserialize(frames: DataFrame, label_kind: str = "fine") -> DataFrame:
         .when(F.isnull("target"), "bad_label")
         .otherwise(OK)
     )
+    # Were it marked deterministic, a later filter would be pushed below it and decode once more.
+    decoded = F.arrow_udf(_decode, schema).asNondeterministic()("payload")
     return (
-        expand(frames, "payload", _decode, schema)
+        frames.withColumn("_decoded", decoded)
+        .select(*frames.drop("payload").columns, "_decoded.*")
         .withColumn("target", as_target("target", class_count(label_kind)))
         .withColumn("status", status)
         .withColumns({k: F.when(F.col("status") == OK, F.col(k)) for k in ("image", "target")})
@@ -131,8 +147,9 @@ def check_records(frames: DataFrame, label_kind: str = "fine") -> DataFrame:
 def sound_records(frames: DataFrame, label_kind: str = "fine") -> Labelled:
     """The sound examples among the records, and all that was left out."""
     checked = storage.stage(check_records(frames, label_kind))
-    examples = accepted(checked).select(*RECORD_KEY, "split", "image", "target", "label")
-    return Labelled(examples, rejected(checked, *RECORD_KEY, "split"))
+    keys = [name for name in (*RECORD_KEY, "split", "shard_id") if name in frames.columns]
+    examples = accepted(checked).select(*keys, "image", "target", "label")
+    return Labelled(examples, rejected(checked, *keys), checked.count)
 
 
 def read_intact(spark: SparkSession, root: str, label_kind: str = "fine") -> DataFrame:

@@ -3,11 +3,14 @@
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pixelweir import tables
 
+# The general trainer takes examples with any keys, so it names them by a JSON object, ``origin``.
 SCHEMAS = {
     "metrics": "step long, split string, tag string, value double",
     "histograms": "step long, layer string, bucket int, lo double, hi double, n long",
@@ -16,6 +19,11 @@ SCHEMAS = {
         "example_id long, loop_step long, label int, prediction int, label_probability double, "
         "batch_accuracy double"
     ),
+    "inputs": "step long, slot int, origin string, label int, image binary",
+    "evaluated": (
+        "step long, evaluated_at timestamp, held_out boolean, origin string, label int, "
+        "prediction int, loss double, batch_accuracy double, image binary"
+    ),
 }
 
 
@@ -26,9 +34,14 @@ class SummaryLog:
     spark: SparkSession
     path: str
 
-    def append(self, table: str, step: int, rows: DataFrame | Iterable[Sequence]) -> None:
+    def append(
+        self, table: str, step: int, rows: DataFrame | pa.Table | Iterable[Sequence]
+    ) -> None:
         """Add the rows logged from ``step`` on. A restarted run does not add them again."""
-        if not isinstance(rows, DataFrame):
+        if isinstance(rows, pa.Table):
+            declared = StructType.fromDDL(SCHEMAS[table])
+            rows = self.spark.createDataFrame(rows.select(declared.names), declared).coalesce(1)
+        elif not isinstance(rows, DataFrame):
             rows = tables.small_table(self.spark, rows, SCHEMAS[table]).coalesce(1)
         if "step" not in rows.columns:
             rows = rows.withColumn("step", F.lit(step).cast("long"))

@@ -2,7 +2,9 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -22,35 +24,41 @@ LINE_KEY = [*SHARD_KEY, "line_no"]
 _BLOCK_BITS = 8
 
 _WAITING = "waiting"
-_LINE = "line_no long, folder string, image binary, target array<tinyint>"
-_STATE = f"waiting array<struct<{_LINE}>>"
-_EVENTS = f"split string, shard_id long, {_LINE}, status string"
+_EVENTS = (
+    "split string, shard_id long, line_no long, folder string, image binary, "
+    "target array<tinyint>, status string"
+)
+
+# The waiting lines of a block are one Arrow batch, which is stored and restored without a loop.
+_STATE = "waiting binary"
+_LINES = pa.schema(
+    {"line_no": "int64", "folder": "string", "image": "binary", "target": pa.list_(pa.int8())}
+)
 
 
 def _match(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
-    split, shard_id, _ = key
-    waiting = {line[0]: tuple(line) for line in state.get[0]} if state.exists else {}
-    events = {}
-    for lines in arrivals:
-        for line in lines.itertuples():
-            line_no, image = int(line.line_no), line.image
-            target = None if line.target is None else line.target.tolist()
-            partner = waiting.get(line_no)
-            if partner is None:
-                waiting[line_no] = (line_no, line.folder, image, target)
-                events[line_no] = (line.folder, None, None, _WAITING)
-            elif partner[1] != line.folder:
-                _, _, other_image, other_target = waiting.pop(line_no)
-                image, target = image or other_image, target or other_target
-                status = "bad_image" if not image else "bad_label" if not target else OK
-                events[line_no] = (None, image, target, status)
-    if waiting:
-        state.update((list(waiting.values()),))
+    frames = [frame[_LINES.names].assign(is_new=True) for frame in arrivals]
+    if state.exists:
+        earlier = pa.ipc.read_record_batch(pa.py_buffer(state.get[0]), _LINES)
+        frames.insert(0, earlier.to_pandas().assign(is_new=False))
+    lines = pd.concat(frames, ignore_index=True).drop_duplicates(["line_no", "folder"])
+
+    is_image = lines.folder == IMAGES_FOLDER
+    labels = lines.loc[~is_image, ["line_no", "target"]]
+    pairs = lines.loc[is_image, ["line_no", "image"]].merge(labels).assign(folder=None)
+    faults = [pairs.image.isna(), pairs.target.isna()]
+    pairs["status"] = np.select(faults, ["bad_image", "bad_label"], OK)
+
+    waiting = lines[~lines.line_no.isin(pairs.line_no)]
+    if len(waiting):
+        stored = pa.RecordBatch.from_pandas(waiting, _LINES, preserve_index=False)
+        state.update((stored.serialize().to_pybytes(),))
     else:
         state.remove()
-    if events:
-        rows = [(split, shard_id, line_no, *event) for line_no, event in events.items()]
-        yield pd.DataFrame(rows, columns=[*LINE_KEY, "folder", "image", "target", "status"])
+    arrived = waiting[waiting.is_new].assign(image=None, target=None, status=_WAITING)
+    for events in (pairs, arrived.drop(columns="is_new")):
+        if len(events):
+            yield events.assign(split=key[0], shard_id=key[1])
 
 
 def pair_lines(lines: DataFrame, output: str, label_kind: str = "fine") -> DataStreamWriter:

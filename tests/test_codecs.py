@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pixelweir.codecs import block_files, framing, messages, pickles, pixel_text, vectors
+from pixelweir.codecs import framing, messages, pickles, pixel_text, vectors
 from tests import by_hand, wire
 from tests.awkward_tables import line, picture
 
@@ -93,6 +93,11 @@ def test_messages_agree_with_the_protocol_buffer_library():
     payload = factory.GetMessages([schema])["Example"](features={"entry": entries})
     assert messages.encode({k: bytes(v) for k, v in lists.items()}) == payload.SerializeToString()
     assert decoded(payload.SerializeToString()) == lists
+    # An unknown group 5, holding a group 6 and what would be a malformed field 1 outside of it.
+    grouped = b"\x2b\x33\x34\x0a\x01\xff\x2c" + payload.SerializeToString()
+    assert type(payload).FromString(grouped).features == payload.features
+    assert decoded(grouped) == lists
+    assert decoded(b"\x2b") is decoded(b"\x2c") is decoded(b"\x2b\x34") is None
 
 
 def test_a_pickle_that_names_another_global_is_not_run(tmp_path):
@@ -122,16 +127,28 @@ def test_an_array_whose_bytes_do_not_fill_its_shape_is_unreadable():
 
 def test_written_blocks_load_with_and_without_the_guard():
     matrix = np.array([picture(1), picture(2)])
-    block = pickles.dump_vectors(matrix)
+    block = pickle.dumps(list(map(pickles.Portable, matrix)))
     np.testing.assert_array_equal(pickles.load_vectors(block), matrix)
     np.testing.assert_array_equal(pickle.loads(block), matrix)
 
 
-def test_a_cut_block_file_ends_with_an_unreadable_block():
-    whole = block_files.FILE_HEADER + block_files.entry(b"one") + block_files.entry(b"two")
-    assert list(block_files.read_blocks(io.BytesIO(whole))) == [b"one", b"two"]
-    assert list(block_files.read_blocks(io.BytesIO(whole[:-25]))) == [b"one", None]
-    assert list(block_files.read_blocks(io.BytesIO(b"other"))) == [None]
+@pytest.mark.parametrize("protocol", [4, 5])
+def test_arrays_of_numpy_2_load_only_on_request(protocol):
+    block = pickle.dumps([picture(1), np.arange(3.0)], protocol)
+    assert pickles.load_vectors(block) is None
+    np.testing.assert_equal(pickles.load_vectors(block, numpy2=True), [picture(1), np.arange(3.0)])
+    assert pickles.load(pickle.dumps([np.float64(1)], protocol), numpy2=True) is None
+
+
+def test_only_a_whole_java_array_of_byte_arrays_gives_blocks(spark):
+    def serialized(value):
+        return spark._jvm.org.apache.spark.util.Utils.serialize(value)
+
+    arrays = spark.sparkContext._gateway.new_array(spark._jvm.byte, 2, 0)
+    arrays[0], arrays[1] = b"one", b"two"
+    assert list(pickles.blocks_of(serialized(arrays))) == [b"one", b"two"]
+    assert list(pickles.blocks_of(serialized(arrays)[:-5])) == [b"one", None]
+    assert list(pickles.blocks_of(serialized(spark._jvm.java.util.Date()))) == [None]
 
 
 def test_pixel_lines_round_trip():

@@ -1,7 +1,9 @@
 """Exports as folders of real files: options, restarts, damage and other tools' files."""
 
+import shutil
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pixelweir.codecs.vectors import concatenated
 from pixelweir.jobs import prepare, verify
-from pixelweir.sources import csv_files, formats, pickle_files, raw_files, record_files
+from pixelweir.sources import csv_files, formats, pickle_files, raw_files, record_files, shard_files
 from pixelweir.sources.catalog import SCHEMAS, load
 from pixelweir.sources.shard_files import FileKind
 from pixelweir.tables import small_table
@@ -107,6 +109,99 @@ def test_verification_fails_on_a_lost_line(spark, coarse_exports, output, folder
         prepare.prepare_dataset(spark, None, output, mode="verify")
 
 
+@pytest.mark.parametrize("name", formats.FORMATS)
+@pytest.mark.parametrize(("lost", "left"), [("part-00001", 1), ("test", 0)], ids=["shard", "split"])
+def test_verification_fails_on_lost_files(spark, coarse_exports, output, name, lost, left):
+    shutil.copytree(f"{coarse_exports}/{name}", output, ignore=shutil.ignore_patterns(lost))
+    with pytest.raises(verify.ExportDamaged, match=f"'test' .* has {left} examples, but 2 were"):
+        prepare.prepare_dataset(spark, None, output, name, label_kind="coarse", mode="verify")
+
+
+def test_a_large_compressed_pickle_file_is_read_by_several_tasks(spark, tmp_path):
+    plain, root = str(tmp_path / "plain"), str(tmp_path / "odd, [name] {1}*")
+    noise = [np.random.default_rng(n).bytes(3000) for n in range(400)]
+    spark.sparkContext.parallelize(noise, 1).saveAsPickleFile(plain, 2)
+    spark.sparkContext.sequenceFile(plain).coalesce(1).saveAsSequenceFile(
+        f"{root}/train/images", "org.apache.hadoop.io.compress.DefaultCodec"
+    )
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300k"}):
+        blocks = pickle_files.read_blocks(spark, root).orderBy("block_no").collect()
+    assert [item for block in blocks for item in wire.read_pickle(block.payload)] == noise
+    assert len({block.block_no >> 32 for block in blocks}) > 1
+
+
+def test_damaged_pickle_files_cost_only_their_shards(spark, coarse_exports, output):
+    # Made-up damage: one file is cut off, one is empty and one is something else.
+    shutil.copytree(f"{coarse_exports}/pickle", output, ignore=shutil.ignore_patterns("*.crc"))
+    cut = Path(output, "train/images/part-00000")
+    cut.write_bytes(cut.read_bytes()[:-25])
+    Path(output, "test/labels/part-00000").write_bytes(b"")
+    Path(output, "test/images/part-00000").write_bytes(b"1,2,3\n" * 100)
+    paired = formats.read_export(spark, output, "pickle", "coarse")
+    found = paired.examples.groupBy("split", "shard_id").count()
+    assert rows(found) == [("test", 1, 1), ("train", 1, 7)]
+    reasons = paired.rejects.select("split", "shard_id", "status").distinct()
+    assert rows(reasons) == [("test", 0, "unreadable_shard"), ("train", 0, "unreadable_shard")]
+
+
+@pytest.mark.parametrize(
+    ("name", "images", "labels"),
+    [
+        ("csv", "images", "coarseLabels"),
+        ("pickle", "images", "labels"),
+        ("csv2", "", None),
+        ("tf", "", None),
+    ],
+)
+def test_flat_folders_of_any_name(spark, coarse_exports, tmp_path, name, images, labels):
+    split = Path(coarse_exports, formats.canonical_name(name), "train")
+    paths = [
+        str(shutil.copytree(split / folder, tmp_path / copy)) if folder is not None else None
+        for folder, copy in ((images, "some/pictures"), (labels, "labels"))
+    ]
+    folders = formats.flat_folders(name, "mine", *paths, "coarse")
+    found = formats.read_export(spark, folders, name, "coarse").examples
+    expected = [("mine", *divmod(n, 7), 1 + n, bytes(p)) for n, p in enumerate(TRAINING_PICTURES)]
+    assert_rows(found.select("split", "shard_id", "place", "label", "image"), expected)
+    with pytest.raises(ValueError, match="label path"):
+        formats.flat_folders(name, "mine", paths[0], None if labels else "unwanted")
+
+
+def test_pickles_of_numpy_2_are_read_only_on_request(spark, output):
+    for name, vectors in {"x": [picture(1), picture(2)], "y": np.eye(100)[[4, 9]]}.items():
+        spark.sparkContext.parallelize(list(vectors), 1).saveAsPickleFile(f"{output}/{name}")
+    folders = formats.flat_folders("pickle", "test", f"{output}/x", f"{output}/y")
+    assert formats.read_export(spark, folders, "pickle").examples.isEmpty()
+    found = formats.read_export(spark, folders, "pickle", numpy2=True).examples
+    assert_rows(found.select("label", "image"), [(4, bytes(picture(1))), (9, bytes(picture(2)))])
+
+
+def test_files_are_dealt_to_tasks_by_size(spark):
+    tasks = spark.sparkContext.defaultParallelism
+    files = [(size,) for _ in range(tasks) for size in [10**7] + [10**5] * (tasks - 1)]
+    listing = shard_files.balanced_listing(spark, files, "size long")
+    loads = rows(listing.groupBy(F.spark_partition_id()).sum("size"))
+    assert len(loads) == tasks and len({load for _, load in loads}) == 1
+
+
+def test_every_file_of_a_folder_is_accounted_for(spark, tmp_path, output):
+    files = {"10": delivery(1, 3), "9": delivery(2, 2), "11": delivery(3, 9)}
+    (tmp_path / "in/train").mkdir(parents=True)
+    for name, content in (files | {"-2": b"", "-10": b"?"}).items():
+        (tmp_path / "in/train" / name).write_bytes(content)
+    accounts = prepare.prepare_folder(spark, f"{tmp_path}/in", output, shards=2, max_bytes=20_000)
+    checked = verify.checks_by_delivery(accounts, output)
+    sums = [int(picture(seed).sum()) for seed in (200, 201, 100, 101, 102)]
+    assert rows(checked["file_id", "status", "n_exported", "first_place", "image_check"]) == [
+        (0, "unreadable", 0, None, 0),
+        (1, "empty", 0, None, 0),
+        (2, "ok", 2, 0, sums[0] + 2 * sums[1]),
+        (3, "ok", 3, 2, 3 * sums[2] + sums[3] + 2 * sums[4]),
+        (4, "oversized", 0, None, 0),
+    ]
+    assert spark.read.parquet(f"{output}/{prepare.QUARANTINE}").count() == 3
+
+
 def test_a_stopped_export_is_finished_but_only_from_the_same_input(
     spark, delivered, coarse_exports, output
 ):
@@ -197,7 +292,7 @@ def test_an_example_table_from_a_folder_of_files(spark, tmp_path, output):
     ]
     assert_rows(table.select("split", "ordinal", "image"), expected)
     quarantine = spark.read.parquet(f"{output}/quarantine")
-    assert rows(quarantine.select("status")) == [("unreadable",)] * 2
+    assert rows(quarantine.select("status")) == [("empty",), ("unreadable",)]
 
 
 def test_a_sharded_table_has_one_ordered_file_per_shard(spark, awkward_dir, output):

@@ -1,10 +1,18 @@
 """With the size limits turned down, whole plans take the paths that only large inputs would."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
-from pixelweir.operators import partitioning, reduction
-from pixelweir.plans import fine_tuning, imports, preparation
-from tests.compare import assert_rows, rows, settings
+from pixelweir import tables
+from pixelweir.jobs import prepare
+from pixelweir.operators import partitioning, ranking, reduction
+from pixelweir.operators.scoring import score
+from pixelweir.plans import feeds, fine_tuning, imports, inference, models, preparation
+from pixelweir.sources import csv_files, shard_files
+from pixelweir.sources.catalog import load
+from tests.compare import assert_rows, plan_of, rows, settings
 
 AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -17,6 +25,10 @@ AS_IF_LARGE = {
     [
         preparation.prepare_csv_dataset,
         imports.pickle_pair_import,
+        feeds.map_batches,
+        feeds.batch_image_preview,
+        inference.infer_from_csv,
+        inference.infer_restart,
         fine_tuning.train_step_budget,
         fine_tuning.train_with_summaries,
         fine_tuning.train_shard_averaging,
@@ -27,6 +39,67 @@ def test_the_result_is_the_same(spark, awkward_dir, monkeypatch, plan):
     expected = rows(plan(spark, awkward_dir))
     monkeypatch.setattr(partitioning, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(partitioning, "IMAGES_PER_TASK", 5)
+    monkeypatch.setattr(ranking, "MAX_RUNS", 3)
     monkeypatch.setattr(reduction, "MAX_COLLECTED_BYTES", 0)
     with settings(spark, AS_IF_LARGE):
         assert_rows(plan(spark, awkward_dir), expected)
+
+
+@pytest.fixture
+def no_broadcasts(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_ROWS", 0)
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        yield
+
+
+def shuffled_images(frame):
+    """The type of the column ``image`` in each shuffle of a plan that carries it."""
+    pending, found = [frame._jdf.queryExecution().executedPlan()], []
+    while pending:
+        node = pending.pop()
+        pending += [node.children().apply(n) for n in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            found += re.findall(r"\bimage:(\w+)", node.schema().catalogString())
+    return found
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [feeds.minibatch_feed, feeds.map_batches, feeds.batch_image_preview],
+    ids=lambda plan: plan.__name__,
+)
+def test_feeds_shuffle_images_once_and_packed(spark, awkward_dir, no_broadcasts, plan):
+    assert shuffled_images(plan(spark, awkward_dir)) == ["binary"]
+
+
+def test_a_table_is_sharded_in_one_packed_shuffle(spark, awkward_dir, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(tables, "write_table", lambda unwritten, *_: unwritten)
+    sharded = prepare.shard_table(load(spark, awkward_dir, "examples"), "unused")
+    assert shuffled_images(sharded) == ["binary"]
+
+
+def test_images_reach_the_export_writer_unshuffled(spark, awkward_dir, no_broadcasts, monkeypatch):
+    found, write = [], shard_files.write_shards
+
+    def watched(sharded, exports):
+        found.append(shuffled_images(sharded))
+        write(sharded, exports)
+
+    monkeypatch.setattr(shard_files, "write_shards", watched)
+    lines = preparation.prepare_labeled_lines(spark, awkward_dir, shards=2, label_kind="coarse")
+    assert found == [[]]
+    shard, label = lines.agg(F.max("shard"), F.max("label")).first()
+    assert shard == 1 and label < 20
+
+
+def test_pairs_are_scored_in_the_partitions_of_their_join(spark, awkward_dir, no_broadcasts):
+    pairs = csv_files.pair_lines(load(spark, awkward_dir, "csv_lines"))
+    scored = score(pairs.for_scoring("label"), models.saved_model(spark, awkward_dir).network)
+    assert shuffled_images(scored) == ["binary"]
+
+
+def test_a_stored_feed_is_read_without_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "IMAGES_PER_TASK", 5)
+    laid_out = spark.range(99).selectExpr("id % 2 part", "id % 3 lane", "id place")
+    with partitioning.feed(laid_out, 99, parts=2, lanes=3) as rows_of:
+        assert "Exchange" not in plan_of(rows_of(1)) and len(rows_of(1).collect()) == 49

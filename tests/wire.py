@@ -93,18 +93,25 @@ def _read_varint(stream):
 
 
 def _read_fields(content, wanted, kind=bytes):
-    stream, found = io.BytesIO(content), []
-    while stream.tell() < len(content):
+    fields = _all_fields(io.BytesIO(content), len(content))
+    return [value for number, value in fields if number == wanted and isinstance(value, kind)]
+
+
+def _all_fields(stream, size, group=None):
+    found = []
+    while group or stream.tell() < size:
         number, wire_type = divmod(_read_varint(stream), 8)
-        if not 0 < number < 2**29 or wire_type not in (0, 1, 2, 5):
+        if (number, wire_type) == (group, 4):
+            break
+        if not 0 < number < 2**29 or wire_type not in (0, 1, 2, 3, 5):
             raise ValueError("bad tag")
-        if wire_type in (1, 5):
+        if wire_type == 3:
+            _all_fields(stream, size, number)
+        elif wire_type in (1, 5):
             _exactly(stream, 8 if wire_type == 1 else 4)
-            continue
-        value = _read_varint(stream)
-        value = _exactly(stream, value) if wire_type == 2 else value
-        if number == wanted and isinstance(value, kind):
-            found.append(value)
+        else:
+            value = _read_varint(stream)
+            found.append((number, _exactly(stream, value) if wire_type == 2 else value))
     return found
 
 
