@@ -6,13 +6,14 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 from importlib import import_module
 
 import numpy as np
 from pyspark.sql import SparkSession
 
 from pixelweir import plans, storage, tables
-from pixelweir.domain import CLASS_COUNTS
+from pixelweir.domain import CLASS_COUNTS, TEST, TRAIN
 from pixelweir.jobs import infer, ingest, prepare, train
 from pixelweir.jobs.runs import Run
 from pixelweir.network.adam import LEARNING_RATE
@@ -49,8 +50,15 @@ def _prepare(spark: SparkSession, options: argparse.Namespace) -> None:
         summary.orderBy("split").show(truncate=False)
 
 
-def _export(spark: SparkSession, options: argparse.Namespace) -> Labelled:
-    return formats.read_export(spark, options.input, options.format, options.labels)
+def _export(spark: SparkSession, options: argparse.Namespace, split: str = TRAIN) -> Labelled:
+    """The export at ``--input``, or else the flat folders that stand for ``split``."""
+    describe = partial(formats.flat_folders, options.format, label_kind=options.labels)
+    root = options.input or describe(split, options.images, options.label_path)
+    if test_images := vars(options).get("test_images"):
+        if options.input:
+            raise SystemExit("--test-images goes with --images; an export has its own test split")
+        root += describe(TEST, test_images, options.test_label_path)
+    return formats.read_export(spark, root, options.format, options.labels, options.numpy2)
 
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -72,12 +80,12 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     start = train.fresh_state(widths, options.seed, options.layout)
     run = Run(spark, options.output)
     final = train.train_on_export(_export(spark, options), start, run, settings)
-    print(f"saved step {final.step} in {run.store.path}")
+    print(f"saved step {final.step} in {run.store.path}" if final.step else "nothing was trained")
 
 
 def _infer(spark: SparkSession, options: argparse.Namespace) -> None:
     network = checkpoints.open_network(spark, options.checkpoints, options.model, np.float32)
-    labelled = _export(spark, options)
+    labelled = _export(spark, options, options.split or TEST)
     if options.split is not None:
         labelled = labelled.of_split(options.split)
     predictions = infer.infer(labelled, network, options.output, options.batch_size)
@@ -108,19 +116,29 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output", required=True, help="folder to write to")
         command.add_argument("--format", default="csv", choices=formats.NAMES)
         command.add_argument("--labels", default="fine", choices=CLASS_COUNTS)
+        return command
+
+    def reading_command(name, action, description):
+        command = export_command(name, action, description)
+        source = command.add_mutually_exclusive_group(required=True)
+        source.add_argument("--input", help="folder of an export, with a folder per split")
+        source.add_argument("--images", help="flat folder of image, labelled-line or record files")
+        command.add_argument("--label-path", help="flat folder of the label files of --images")
+        command.add_argument("--numpy2", action="store_true", help="accept pickles of NumPy 2")
         return command.add_argument
 
-    option = export_command("prepare", _prepare, "export delivered files, or verify an export")
+    command = export_command("prepare", _prepare, "export delivered files, or verify an export")
+    option = command.add_argument
     option("--input", help="folder of pickled files, with the split in the path")
     option("--shards", type=_count_or("auto"), default=SHARDS, help="files per split, or auto")
     option("--mode", default="write", choices=prepare.MODES)
 
-    option = export_command("import", _import, "load an export into a typed table")
-    option("--input", required=True, help="folder of the export")
+    option = reading_command("import", _import, "load an export into a typed table")
     option("--packed", action="store_true", help="store images as bytes, which is much faster")
 
-    option = export_command("train", _train, "train on an export, or resume a stopped run")
-    option("--input", required=True, help="folder of the export")
+    option = reading_command("train", _train, "train on an export, or resume a stopped run")
+    option("--test-images", help="flat folder of held-out images to evaluate on")
+    option("--test-label-path", help="flat folder of the label files of --test-images")
     option("--widths", default="full", choices=WIDTHS)
     option("--layout", default="chw", choices=LAYOUTS, help="chw for images stored plane by plane")
     option("--batch-size", type=int, default=BATCH_SIZE, help="examples per step and worker")
@@ -132,8 +150,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--decay-every", type=int, help="steps after which the rate drops tenfold")
     option("--seed", type=int, default=0)
 
-    option = export_command("infer", _infer, "score an export and write prediction lines")
-    option("--input", required=True, help="folder of the export")
+    option = reading_command("infer", _infer, "score an export and write prediction lines")
     option("--checkpoints", required=True, help="folder or table of saved models")
     option("--model", default=checkpoints.CheckpointStore.model, help="name of the saved model")
     option("--split", help="score only this split")

@@ -2,13 +2,17 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from pixelweir import storage
 from pixelweir.network import measurements
 from pixelweir.network.adam import TrainingState
 from pixelweir.operators.training import StepSummary
+from pixelweir.session import concurrently
 from pixelweir.sources.checkpoints import CheckpointStore, NoCompleteCheckpoint
 from pixelweir.sources.summaries import SummaryLog
 
@@ -28,32 +32,51 @@ class Run:
     def log(self) -> SummaryLog:
         return SummaryLog(self.spark, f"{self.path}/summaries")
 
-    def resume(self, start: TrainingState, **layout: int) -> TrainingState:
+    def resume(self, start: TrainingState, **settings: object) -> TrainingState:
         """The state that an earlier attempt saved, or else ``start`` at the top of the input.
 
-        ``layout`` says how the input is divided. A saved position means nothing under another
-        division, so that is refused.
+        ``settings`` are those that a saved state depends on, such as how the input is divided. An
+        attempt with other settings, or from another model, is refused.
         """
-        storage.claim(self.spark, self.path, layout)
+        model = {"model": start.network.fingerprint, "first_step": start.step}
+        storage.claim(self.spark, self.path, model | settings)
         try:
             return self.store.restore(start.network.dtype)
         except NoCompleteCheckpoint:
             return replace(start, position=0)
 
-    def log_steps(self, summaries: Sequence[StepSummary]) -> None:
-        """Append consecutive steps to the ``metrics`` table and, if measured, to ``histograms``."""
-        scalars, histograms = [], []
+    def log_steps(self, summaries: Sequence[StepSummary], held_out: bool = True) -> None:
+        """Append consecutive steps to ``metrics``, and to each other table that they have rows for.
+
+        Evaluations are tagged ``eval/accuracy`` if their examples were ``held_out``, and otherwise
+        ``train_sample/accuracy``.
+        """
+        scalars, histograms, inputs, evaluated = [], [], [], []
         for summary in summaries:
-            values = {
-                "learning_rate": summary.rate,
-                "total_loss": summary.fit.loss + summary.penalty,
-                "eval/accuracy": summary.held_out.accuracy,
-            }
+            step, total_loss = summary.step, summary.fit.loss + summary.penalty
+            values = {"learning_rate": summary.rate, "total_loss": total_loss}
             if summary.activations is not None:
                 values |= measurements.sparsities(summary.activations)
                 buckets = measurements.histogram_rows(summary.activations)
-                histograms += [(summary.step, *bucket) for bucket in buckets]
-            scalars += [(summary.step, None, k, v) for k, v in values.items() if v is not None]
-        for table, rows in (("metrics", scalars), ("histograms", histograms)):
-            if rows:
-                self.log.append(table, summaries[0].step, rows)
+                histograms += [(step, *bucket) for bucket in buckets]
+            if shown := summary.inputs:
+                slots = pa.array(range(len(shown)))
+                inputs.append(_with_constants(shown.append_column("slot", slots), step=step))
+            if scored := summary.evaluated:
+                share = float(np.mean(np.equal(scored["label"], scored["prediction"])))
+                values["eval/accuracy" if held_out else "train_sample/accuracy"] = share
+                about = {"step": step, "held_out": held_out, "batch_accuracy": share}
+                evaluated.append(_with_constants(scored, **about))
+            scalars += [(step, None, *item) for item in values.items()]
+
+        found = {"metrics": scalars, "histograms": histograms}
+        for table, parts in {"inputs": inputs, "evaluated": evaluated}.items():
+            found[table] = parts and pa.concat_tables(parts)
+        appends = [partial(self.log.append, k, summaries[0].step, v) for k, v in found.items() if v]
+        concurrently(self.spark, *appends)
+
+
+def _with_constants(rows: pa.Table, **constants: object) -> pa.Table:
+    for name, value in constants.items():
+        rows = rows.append_column(name, pa.repeat(value, len(rows)))
+    return rows

@@ -1,5 +1,6 @@
 """The classifier: two convolution blocks, two hidden layers and a linear output layer."""
 
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -103,6 +104,15 @@ class Network:
     def parameters(self) -> int:
         return sum(tensor.size for tensor in self.tensors.values())
 
+    @cached_property
+    def fingerprint(self) -> str:
+        """Tells this network from any with other weights, shapes or layout, in either precision."""
+        digest = hashlib.sha256(self.layout.encode())
+        for name, tensor in sorted(self.tensors.items()):
+            digest.update(f"{name}{tensor.shape}".encode())
+            digest.update(np.ascontiguousarray(tensor, np.float32))
+        return digest.hexdigest()[:16]
+
     @cached_property
     def _operands(self) -> Tensors:
         spectrum = spectral.filter_spectrum(self.tensors["conv2/weights"], SIDE // 2)

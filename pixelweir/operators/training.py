@@ -12,9 +12,10 @@ Tasks keep nothing between jobs, so a lost executor costs only the tasks that it
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
 from itertools import islice
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from pixelweir.codecs.vectors import as_matrix, rebatched
-from pixelweir.network import measurements
+from pixelweir.network import layers, measurements
 from pixelweir.network.adam import LEARNING_RATE, TrainingState
 from pixelweir.network.architecture import (
     TENSOR_NAMES,
@@ -41,6 +42,9 @@ from pixelweir.operators.reduction import add_into, sum_over_partitions
 # A learning rate, or a function that gives it for each step.
 Rate = float | Callable[[int], float]
 
+# How many input images of each step are logged.
+KEPT_IMAGES = 10
+
 
 def rate_at(rate: Rate, step: int) -> float:
     return rate(step) if callable(rate) else rate
@@ -77,7 +81,11 @@ def _held_out_fit(network: Network, batch: pa.RecordBatch) -> Tensors:
 
 @dataclass(frozen=True)
 class StepSummary:
-    """What was measured at one step, over all workers."""
+    """What was measured at one step, over all workers.
+
+    ``inputs`` are the first examples of one worker's batch, and ``evaluated`` the examples that
+    this worker scored after the step. Both are there only if ``LocalSteps`` asked for them.
+    """
 
     step: int
     rate: float
@@ -85,6 +93,8 @@ class StepSummary:
     penalty: float
     held_out: Fit = Fit()
     activations: np.ndarray | None = None
+    inputs: pa.Table | None = None
+    evaluated: pa.Table | None = None
 
 
 @dataclass(frozen=True)
@@ -153,7 +163,8 @@ class LocalSteps:
     """How each task trains on its own rows within an averaged cycle.
 
     With ``log_steps`` every step is summarized, and with ``log_activations`` its activations too.
-    After every ``evaluate_every``-th step the tasks score ``evaluation_batch`` between them.
+    The task of the ``lead`` lane also reports the first examples of each of its batches, and scores
+    each of the ``evaluations`` with its own model after the step of that number.
     """
 
     batch_size: int = BATCH_SIZE
@@ -161,12 +172,33 @@ class LocalSteps:
     stop_at_step: float = math.inf
     log_steps: bool = False
     log_activations: bool = False
-    evaluation_batch: pa.RecordBatch | None = None
-    evaluate_every: int = 100
+    lead: int | None = None
+    evaluations: Mapping[int, pa.RecordBatch] = field(default_factory=dict)
+
+
+def _evaluated(network: Network, batch: pa.RecordBatch) -> pa.RecordBatch:
+    passes = (as_matrix(some["image"]) for some in rebatched([batch], PASS_SIZE))
+    logits = np.concatenate([network.forward(pixels).logits for pixels in passes], dtype=np.float64)
+    results = {
+        "prediction": logits.argmax(axis=1),
+        "loss": layers.cross_entropy(logits, as_matrix(batch["target"], network.classes)),
+        "evaluated_at": [datetime.now(UTC)] * len(batch),
+    }
+    return pa.record_batch(dict(zip(batch.column_names, batch.columns)) | results)
+
+
+def _as_bytes(examples: pa.RecordBatch, classes: int) -> np.ndarray:
+    """Rows that only one task reports travel with the sums, as bytes to which nothing is added."""
+    labels = pa.array(as_matrix(examples["target"], classes).argmax(axis=1))
+    rows = examples.drop_columns("target").append_column("label", labels)
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema) as stream:
+        stream.write(rows)
+    return np.frombuffer(sink.getvalue(), np.uint8)
 
 
 def _train_lane(
-    state: TrainingState, batches: Iterator[pa.RecordBatch], plan: LocalSteps, lanes: int
+    state: TrainingState, batches: Iterator[pa.RecordBatch], plan: LocalSteps
 ) -> Tensors:
     """One task's trained state, times its number of examples, and its summaries by step."""
     sums, examples = {}, 0
@@ -179,9 +211,11 @@ def _train_lane(
         if plan.log_steps:
             logged = {name: value for name, value in totals.items() if name not in TENSOR_NAMES}
             logged["penalty"] = np.array([len(batch) * weight_penalty(tensors)])
-            if plan.evaluation_batch and step % plan.evaluate_every == 0:
-                share = plan.evaluation_batch[TaskContext.get().partitionId() :: lanes]
-                logged |= _held_out_fit(state.network, share)
+            if plan.lead == TaskContext.get().partitionId():
+                shown = {"inputs": batch[:KEPT_IMAGES]}
+                if step in plan.evaluations:
+                    shown["evaluated"] = _evaluated(state.network, plan.evaluations[step])
+                logged |= {k: _as_bytes(rows, state.network.classes) for k, rows in shown.items()}
             sums |= {f"log:{step}:{name}": value for name, value in logged.items()}
     if examples:
         sums |= {"examples": np.array([examples]), f"reached:{state.step}": np.ones(1)}
@@ -196,14 +230,14 @@ def averaged_cycle(
     """Train a copy of the state on each of the ``lanes`` partitions, then average the copies.
 
     Weights and moments are weighted by the examples that each copy has seen, and the step becomes
-    the highest one reached.
+    the highest one reached. A plan with a ``lead`` needs a column ``origin`` that names each row.
     """
     network = state.network
     with _shared(rows.sparkSession, state) as shared:
         sums = sum_over_partitions(
-            rows.select("image", "target"),
+            rows.select("image", "target", *([] if plan.lead is None else ["origin"])),
             lanes,
-            lambda batches: _train_lane(shared.value, batches, plan, lanes),
+            lambda batches: _train_lane(shared.value, batches, plan),
             3 * network.parameters * network.dtype.itemsize,
         )
     if not sums:
@@ -227,7 +261,9 @@ def _step_summaries(sums: Tensors, rate: Rate) -> list[StepSummary]:
             by_step[int(step)][name] = value
     summaries = []
     for step, logged in sorted(by_step.items()):
-        fit, held_out = Fit(*logged["fit"]), Fit(*logged.get("held_out", ()))
-        penalty, counts = logged["penalty"][0] / fit.examples, logged.get("activations")
-        summaries.append(StepSummary(step, rate_at(rate, step), fit, penalty, held_out, counts))
+        fit = Fit(*logged.pop("fit"))
+        penalty = logged.pop("penalty")[0] / fit.examples
+        for name in logged.keys() & {"inputs", "evaluated"}:
+            logged[name] = pa.ipc.open_stream(logged[name].tobytes()).read_all()
+        summaries.append(StepSummary(step, rate_at(rate, step), fit, penalty, **logged))
     return summaries

@@ -1,3 +1,4 @@
+import json
 from dataclasses import replace
 
 import numpy as np
@@ -5,6 +6,7 @@ import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
+from pixelweir import storage
 from pixelweir.jobs import classifiers, infer, train
 from pixelweir.jobs.runs import Run
 from pixelweir.jobs.train import Epochs, TrainingSettings
@@ -15,12 +17,15 @@ from pixelweir.operators.batching import Staircase
 from pixelweir.operators.training import LocalSteps
 from pixelweir.operators.validation import sound_examples, with_target
 from pixelweir.plans.models import saved_model
+from pixelweir.sources import csv_files
 from pixelweir.sources.catalog import load
+from pixelweir.sources.checkpoints import NoCompleteCheckpoint
 from tests import by_hand
 from tests import plain_network as plain
 from tests.compare import rows
 
-START = train.fresh_state(Widths(4, 3, 8, 8), scale_by_fan_in=True)
+WIDTHS = Widths(4, 3, 8, 8)
+START = train.fresh_state(WIDTHS, scale_by_fan_in=True)
 SETTINGS = TrainingSettings(batch_size=10, workers=3, local_steps=4, rate=1e-3)
 
 
@@ -48,8 +53,14 @@ def test_a_resumed_run_equals_an_unbroken_one(spark, examples, output, monkeypat
     train.train(examples.repartition(5), START, run, replace(twice, epochs=1))
     with pytest.raises(ValueError, match="cannot go on"):
         train.train(examples.limit(50), START, run, twice)
+    for other in (train.fresh_state(Widths(4, 3, 8, 9)), train.fresh_state(WIDTHS, 0, "chw", True)):
+        with pytest.raises(ValueError, match="cannot go on with {'model'"):
+            train.train(examples, other, run, twice)
+    with pytest.raises(ValueError, match="cannot go on with {'batch_size': 9, 'rate': 0.1}"):
+        train.train(examples, START, run, replace(twice, batch_size=9, rate=0.1))
     monkeypatch.setattr(partitioning, "IMAGES_PER_TASK", 10)
-    train.train(examples, START, run, twice)
+    monkeypatch.setattr(train, "cores", lambda _: 2)
+    train.train(examples, START, run, replace(twice, workers=None))
     np.testing.assert_equal(run.store.restore_network().tensors, unbroken.network.tensors)
     logged = run.log.read("metrics").where("tag = 'total_loss'").select("step")
     assert sorted(rows(logged)) == [(step,) for step in range(unbroken.step)]
@@ -65,6 +76,58 @@ def test_budget_schedule_and_evaluations(spark, examples, output):
     assert rates == pytest.approx([0.01] * 5 + [0.001] * 2)
 
 
+def test_the_log_shows_inputs_and_fresh_evaluations(spark, examples, awkward_dir, output):
+    known = {row.example_id: row for row in by_hand.sound_examples(awkward_dir, "train")}
+    training, held_out = (examples.where(f"example_id % 2 {test} 0") for test in ("=", "!="))
+    run = Run(spark, output)
+    standing_still = replace(SETTINGS, batch_size=12, rate=0.0, evaluate_every=1)
+    steps = train.train(training, START, run, standing_still, held_out).step
+
+    def logged(table):
+        found = run.log.read(table).collect()
+        ids = [json.loads(row.origin)["example_id"] for row in found]
+        shown = [(row.label, list(row.image)) for row in found]
+        assert shown == [(known[n].fine_label, known[n].image) for n in ids]
+        assert {row.step for row in found} == set(range(steps))
+        return found, ids
+
+    inputs, ids = logged("inputs")
+    assert len(set(ids)) == len(ids) > 10 * (steps - 1) and not any(n % 2 for n in ids)
+    assert {row.slot for row in inputs} == set(range(10))
+
+    evaluated, ids = logged("evaluated")
+    assert len(ids) == 12 * steps and len(set(ids)) > 24 and all(n % 2 for n in ids)
+    result = plain.scored(START.network.tensors, *plain.batch_of([known[n] for n in ids]))
+    assert [row.prediction for row in evaluated] == result.prediction.tolist()
+    assert [row.loss for row in evaluated] == pytest.approx(result.loss, rel=1e-5)
+    for batch in by_hand.grouped(evaluated, "step").values():
+        share = np.mean([row.label == row.prediction for row in batch])
+        assert {(row.batch_accuracy, row.held_out) for row in batch} == {(share, True)}
+
+
+def test_training_examples_stand_in_under_their_own_tag(spark, examples, output):
+    run = Run(spark, output)
+    train.train(examples, START, run, replace(SETTINGS, max_steps=1), examples.limit(0))
+    tags = rows(run.log.read("metrics").where("tag like '%accuracy'").select("tag"))
+    assert tags == [("train_sample/accuracy",)]
+
+
+def test_nothing_is_saved_when_nothing_was_trained(spark, examples, awkward_dir, output):
+    run = Run(spark, output)
+    unlabelled = load(spark, awkward_dir, "csv_lines").where("folder = 'images'")
+    with pytest.raises(train.NothingToTrainOn, match="uneven_shard"):
+        train.train_on_export(csv_files.pair_lines(unlabelled), START, run)
+    assert train.train(examples.limit(0), START, run, held_out=examples).step == 0
+    with pytest.raises(NoCompleteCheckpoint):
+        run.store.restore()
+
+
+def test_a_small_classifier_trains_for_the_given_epochs_and_workers(spark, examples, output):
+    run = Run(spark, output)
+    classifiers.train_small_classifier(examples, 100, run, workers=20, epochs=2)
+    assert (storage.claimed(spark, output)["workers"], run.store.restore().position) == (20, 2)
+
+
 def test_settings_must_be_positive():
     with pytest.raises(ValueError, match="batch_size"):
         TrainingSettings(batch_size=0)
@@ -88,6 +151,8 @@ def test_scoring_a_table_adds_only_what_is_missing(spark, awkward_dir, output):
     assert spark.read.parquet(f"{output}/quarantine").count() == table.count() - total
     with pytest.raises(ValueError, match="cannot go on"):
         infer.score_table(table, replace(model, step=99), output)
+    with pytest.raises(ValueError, match="cannot go on"):
+        infer.score_table(table, replace(model, network=START.network), output)
 
 
 def test_the_estimator_fits_saves_and_loads_in_a_pipeline(spark, output):
