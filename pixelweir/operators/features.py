@@ -83,6 +83,27 @@ def normalized_responses(rows: DataFrame, network: Network) -> DataFrame:
     return map_images(rows, network, compute, schema)
 
 
+def second_block_responses(rows: DataFrame, network: Network) -> DataFrame:
+    """Summarize each channel of the second block, which normalizes before it pools."""
+
+    def compute(network, pixels):
+        outputs = network.forward(pixels, until="pool2").outputs
+        pooled = _by_position(outputs["pool2"])
+        return {
+            "rectified_sum": _by_position(outputs["conv2"]).sum(axis=0),
+            "normed_sum": _by_position(outputs["norm2"]).sum(axis=0),
+            "pooled_sum": pooled.sum(axis=0),
+            "pooled_max": pooled.max(axis=0),
+            "pooled_check": _weighted_by_position(pooled),
+        }
+
+    schema = (
+        "rectified_sum array<double>, normed_sum array<double>, pooled_sum array<double>, "
+        "pooled_max array<double>, pooled_check array<double>"
+    )
+    return map_images(rows, network, compute, schema)
+
+
 def row_per_element(rows: DataFrame, index: str) -> DataFrame:
     """Unroll all array columns side by side, numbering their elements in a column ``index``."""
     arrays = [name for name, kind in rows.dtypes if kind.startswith("array")]

@@ -1,4 +1,4 @@
-"""Features and activation statistics of the slim model over every sound image."""
+"""Features and activation statistics of the saved models over every sound image."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pixelweir.operators.features import row_per_element
 from pixelweir.operators.partitioning import spread_small_scan
 from pixelweir.operators.validation import sound_images, unsound_images
 from pixelweir.plans import output_folder
-from pixelweir.plans.models import SLIM, saved_model
+from pixelweir.plans.models import FULL, SLIM, saved_model
 from pixelweir.sources.catalog import load
 from pixelweir.sources.summaries import SummaryLog
 
@@ -31,6 +31,12 @@ def response_norm_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_per_element(features.normalized_responses(images, model.network), "channel")
 
 
+def second_block_features(spark: SparkSession, data_dir: str, model: str = FULL) -> DataFrame:
+    """Summarize every image's second-block channels, as rectified, normalized and pooled."""
+    images, saved = _images(spark, data_dir, "example_id"), saved_model(spark, data_dir, model)
+    return row_per_element(features.second_block_responses(images, saved.network), "channel")
+
+
 def dense_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every image's last hidden layer as a feature table; list it unit by unit."""
     output = output_folder(spark, output, "features")

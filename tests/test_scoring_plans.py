@@ -63,6 +63,18 @@ def test_response_norm_features(spark, data_dir):
     assert_rows(features.response_norm_features(spark, data_dir), expected)
 
 
+def test_second_block_features(spark, awkward_dir):
+    images = by_hand.sound_images(awkward_dir)
+    out = plain.forward(plain.latest(awkward_dir, "full").w, [row.image for row in images])
+    expected = [
+        (*key, active.sum(), normed.sum(), pooled.sum(), pooled.max(), weighted(pooled))
+        for *key, active, normed, pooled in per_channel(
+            images, out["conv2"], out["norm2"], out["pool2"]
+        )
+    ]
+    assert_rows(features.second_block_features(spark, awkward_dir), expected)
+
+
 def test_dense_features(spark, data_dir, output):
     images, result = everything_scored(data_dir)
     expected = [(*key, value[0]) for *key, value in per_channel(images, result.out["local4"])]
@@ -208,6 +220,15 @@ def test_sampled_accuracy_is_exact_for_small_splits(spark, awkward_dir):
     assert_rows(sizes, [(split, n, min(n, 30)) for split, n, *_ in expected])
 
 
+def test_sampled_accuracy_is_close_on_part_of_a_split(spark, sample_dir):
+    whole, part = (
+        inference.sampled_accuracy(spark, sample_dir, size).where("split = 'train'").first()
+        for size in (10_000, 250)
+    )
+    assert whole.n_sampled == whole.n_examples > part.n_sampled == 250
+    assert part.estimate == pytest.approx(whole.estimate, abs=0.1)
+
+
 @pytest.mark.parametrize(
     ("plan", "read", "key"),
     [
