@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pixelweir import storage
 from pixelweir.operators import partitioning
 from pixelweir.session import shuffle_tasks
-from pixelweir.tables import small_table
 
 _SLICES_PER_TASK = 4
 _SAMPLED_ROWS_PER_SLICE = 200
@@ -50,13 +50,11 @@ def _is_small(table: DataFrame) -> bool:
 
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
     """The keys with more than one slice of the rows; there are fewer of them than slices."""
-    spark, total = rows.sparkSession, max(rows.count(), 1)
-    slices = _SLICES_PER_TASK * shuffle_tasks(spark)
+    total, slices = max(rows.count(), 1), _SLICES_PER_TASK * shuffle_tasks(rows.sparkSession)
     sampled = min(total, slices * _SAMPLED_ROWS_PER_SLICE)
-    hot = (
+    return storage.stage(
         rows.sample(sampled / total, seed=0)
-        .groupBy(F.xxhash64(key))
-        .agg(F.ceil(F.count("*") / max(sampled / slices, 1)).alias("salts"))
-        .where(F.col("salts") > 1)
+        .groupBy(F.xxhash64(key).alias("_hot"))
+        .agg(F.ceil(F.count("*") / max(sampled / slices, 1)).alias("_salts"))
+        .where(F.col("_salts") > 1)
     )
-    return small_table(spark, hot.collect(), "_hot long, _salts long")

@@ -9,9 +9,10 @@ import pytest
 import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
-from pixelweir.llm import corpus, queries, tokenizing
+from pixelweir.llm import corpus, queries, token_output, tokenizing
 from pixelweir.llm.plane_files import PlaneLayout, PlaneReader, PlaneWriter
 from pixelweir.llm.token_output import read_tokens, write_tokens
 from tests import compare
@@ -106,6 +107,25 @@ def test_awkward_rows_come_back_in_order(spark, output, name, plane_bits):
     assert [row.start for row in stored] == [0, *np.cumsum([len(each) for _, each in ids])[:-1]]
 
 
+def test_tasks_that_are_lost_and_retried_store_every_document_once(spark, output, monkeypatch):
+    class LostAtFirst(PlaneWriter):
+        finished = 0
+
+        def finish(self):
+            LostAtFirst.finished += 1
+            if LostAtFirst.finished == 2 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("made-up loss of a worker after its first file")
+            super().finish()
+
+    monkeypatch.setattr(token_output, "PlaneWriter", LostAtFirst)
+    docs = documents(spark, [(n, "a b") for n in range(40)])
+    with compare.settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        index = write_tokens(docs, output, tokenizer_file(), 2, file_ids=1)
+    assert len(list(Path(output).glob("data/part-*"))) > index.count()
+    stored = found(read_tokens(spark, output), "doc_id", "start")
+    assert stored == ordered((n, 3 * n) for n in range(40))
+
+
 def test_an_empty_table_gives_an_empty_store(spark, output):
     assert write_tokens(documents(spark, []), output, tokenizer_file(), 2).isEmpty()
     assert read_tokens(spark, output).isEmpty()
