@@ -4,40 +4,60 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder
 ``documents``, ``labels`` and ``benchmark``. All but the last return rows of ``docs`` with all their
 columns, whatever those are called. Texts are always handled whole, null ids and sources are passed
 on, and an empty table stays empty.
+
+Run it as ``spark-submit corpus_pipeline.py <data folder> <output folder>``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pixelweir import storage, tables
 from pixelweir.llm import corpus, decontamination, mixing, near_dedup, queries, toxicity
 from pixelweir.llm.minhash import MinHash
 from pixelweir.plans import output_folder
+from pixelweir.session import get_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model fitted to the labels rejects. Null and empty texts score as harmless."""
+    """Drop what a model fitted to the labels rejects.
+
+    Null and empty texts score like any without a known term, and repeated rows stay or go together.
+    """
     return toxicity.drop_toxic(docs, queries.toxicity_model(spark, docs, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group, once. Texts without words belong to no group."""
+    """Keep the document of lowest id from each group.
+
+    Null and empty texts belong to no group and stay. Of repeated rows, one stays.
+    """
     return near_dedup.drop_near_duplicates(docs, MinHash(shingle_words=5, min_percent=80))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that holds a benchmark item. Null and empty texts stay."""
+    """Drop every row that holds a benchmark item.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return decontamination.drop_contaminated(docs, corpus.load(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out whole documents to meet the weights. Texts without words are left out."""
+    """Repeat or leave out whole documents, so that each source comes near its target.
+
+    Null and empty texts are left out, and repeated rows count as one document.
+    """
     return mixing.mix_documents(docs, queries.CYCLIC_RECIPE)
 
 
 def write_token_ids(
     spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store every row as token ids, repeats included, and describe each as it is read back."""
+    """Store every row as token ids, and describe each as it is read back.
+
+    A null or empty text is just the end id, and a repeated row is stored again.
+    """
     return queries.stored_token_digests(docs, output)
 
 
@@ -68,3 +88,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
                 tables.publish(stage(spark, docs, sf_dir, **options), table)
         docs = spark.read.parquet(table)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder of the input tables")
+    parser.add_argument("output", help="folder for the token files and each stage's result")
+    options = parser.parse_args()
+    stored = run(get_session(), options.data, options.output)
+    stored.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
