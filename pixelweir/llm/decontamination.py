@@ -29,13 +29,16 @@ class LeakRules:
     """What counts as a leak. A token is a word or a slot.
 
     Texts are matched in windows of ``window`` tokens, of which ``min_literals`` must be plain
-    words; a shorter item is one window, and an item without such a window is too generic to look
-    for. Matches at most ``max_gap`` tokens apart form a passage. A passage leaks if it covers
-    ``min_tokens`` tokens or ``min_share`` of an item, and if its slots are filled with a
-    ``templates.consistency`` of ``min_consistency`` or more.
+    words. A shorter item is one window, unless it has fewer than ``min_window`` tokens and so
+    cannot be told from ordinary text.
+
+    Matches at most ``max_gap`` tokens apart form a passage. It leaks if it covers ``min_tokens``
+    tokens or ``min_share`` of an item, and if its slots are filled with a ``templates.consistency``
+    of ``min_consistency`` or more.
     """
 
     window: int = 8
+    min_window: int = 6
     min_literals: int = 4
     max_gap: int = 16
     min_tokens: int = 13
@@ -92,7 +95,7 @@ def _benchmark_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
             for reading in templates.readings(words.strings(block["text"])):
                 sizes = np.diff(reading.bounds)
                 item, place = np.repeat(np.arange(len(sizes)), sizes), words.places(sizes)
-                for width in range(rules.min_literals, rules.window + 1):
+                for width in range(min(rules.min_window, rules.window), rules.window + 1):
                     fits = np.minimum(sizes[item], rules.window) == width
                     at = np.flatnonzero(fits & (place + width <= sizes[item]))
                     at = at[(reading.slots(at, width) == 0).sum(1) >= rules.min_literals]
