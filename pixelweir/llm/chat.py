@@ -16,6 +16,8 @@ PART_FIELDS = {
     "pages": "int",
 }
 
+TURNS_PER_SEGMENT = 256
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -106,11 +108,16 @@ def as_parts(text: Column) -> Column:
     return F.array(F.struct(*fields))
 
 
+def segment_number(turns_per_segment: int = TURNS_PER_SEGMENT) -> Column:
+    """The segment of its conversation that a row's ``turn`` falls into."""
+    return F.floor(_turn_number() / turns_per_segment)
+
+
 def format_chats(
     turns: DataFrame,
     visitor: PartVisitor = PartVisitor(),
     learned_roles: tuple[str, ...] = ("assistant",),
-    turns_per_segment: int = 256,
+    turns_per_segment: int = TURNS_PER_SEGMENT,
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``parts``, structs of ``PART_FIELDS``.
 
@@ -126,11 +133,10 @@ def format_chats(
     form one conversation. Texts are kept whole, other columns are ignored, and an empty table
     gives no rows.
     """
-    number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     rows = turns.select(
         "conv_id",
-        F.floor(number / turns_per_segment).alias("segment"),
-        number.alias("turn"),
+        segment_number(turns_per_segment).alias("segment"),
+        _turn_number().alias("turn"),
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce(F.array_compact("parts"), F.array()).alias("parts"),
     )
@@ -177,6 +183,10 @@ def learned_text(text: Column, spans: Column, template: ChatTemplate = ChatTempl
     return F.concat_ws("", F.transform(spans, under))
 
 
+def _turn_number() -> Column:
+    return F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
+
+
 def _pieces(role: Column, parts: Column, visitor: PartVisitor) -> Column:
     template = visitor.template
     heading = [F.lit(template.begin_turn), template.escape(role), F.lit(template.begin_content)]

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pixelweir import storage
 from pixelweir.llm import (
     chat,
     corpus,
@@ -19,6 +20,7 @@ from pixelweir.llm import (
     toxicity,
 )
 from pixelweir.llm.expressions import sha256, total
+from pixelweir.llm.joins import lookup
 from pixelweir.llm.minhash import MinHash
 from pixelweir.plans import output_folder
 
@@ -32,31 +34,45 @@ CYCLIC_RECIPE = mixing.Recipe(lambda sources: [1 + place % 3 for place in range(
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format plain-text conversations, and digest the turns and the loss text read back.
 
-    A SHA-256 cannot be merged from parts, so each conversation's segments meet for its digests.
+    Most conversations are one segment and are digested where they were formatted. A SHA-256 cannot
+    be merged from parts, so the segments of a longer one have to meet for it.
     """
     segments = chat.format_chats(conversations.withColumn("parts", chat.as_parts(F.col("text"))))
+    key = F.struct("conv_id").alias("key")
+    numbers = conversations.select(key, chat.segment_number().alias("segment"))
+    cut = numbers.groupBy("key").agg((F.min("segment") < F.max("segment")).alias("is_cut"))
+
     turns = F.transform(
         chat.parse_turns(F.col("text")),
         lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")),
     )
     learned = chat.learned_text(F.col("text"), F.col("loss_spans"))
-    read_back = F.struct("segment", turns.alias("turns"), learned.alias("learned"))
-    whole = segments.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(read_back)).alias("segments"),
-        F.sum(F.length("text")).alias("formatted_chars"),
+    read_back = segments.select(
+        key,
+        F.struct("segment", turns.alias("turns"), learned.alias("learned")).alias("read"),
+        F.length("text").alias("n_chars"),
+        "n_tokens",
+        F.size("attachments").alias("n_attachments"),
+    )
+    marked = lookup(read_back, storage.stage(cut.where("is_cut")), "key", "left", numbers)
+    alone = F.max(F.when(F.isnull("is_cut"), _digests(F.array("read"))))
+    gathered = _digests(F.sort_array(F.collect_list(F.when(F.col("is_cut"), F.col("read")))))
+    whole = marked.groupBy("key").agg(
+        F.coalesce(alone, gathered).alias("digests"),
+        F.sum("n_chars").alias("formatted_chars"),
         F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.size("attachments")).alias("n_attachments"),
+        F.sum("n_attachments").alias("n_attachments"),
     )
-    all_turns, all_learned = F.flatten("segments.turns"), F.concat_ws("", "segments.learned")
-    return whole.select(
-        "conv_id",
-        F.size(all_turns).cast("long").alias("n_turns"),
-        sha256(F.concat_ws("", all_turns)).alias("turns_sha256"),
-        F.length(all_learned).cast("long").alias("loss_chars"),
-        sha256(all_learned).alias("loss_sha256"),
-        "formatted_chars",
-        "n_tokens",
-        "n_attachments",
+    return whole.select("key.*", "digests.*", "formatted_chars", "n_tokens", "n_attachments")
+
+
+def _digests(segments: Column) -> Column:
+    turns, learned = F.flatten(segments["turns"]), F.concat_ws("", segments["learned"])
+    return F.struct(
+        F.size(turns).cast("long").alias("n_turns"),
+        sha256(F.concat_ws("", turns)).alias("turns_sha256"),
+        F.length(learned).cast("long").alias("loss_chars"),
+        sha256(learned).alias("loss_sha256"),
     )
 
 
