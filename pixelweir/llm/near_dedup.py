@@ -6,9 +6,12 @@
    *neighbourhood*. So a text travels once per anchor rather than once per band or per pair.
 3. A neighbourhood is dealt into blocks of bounded size. Within a block, a task prunes the banded
    candidates by their posterior, verifies the rest on full sets and reports a spanning forest.
-4. Where a neighbourhood of several blocks is still not one component, whatever lies outside its
-   largest component meets all its other members, block against block. Hence no candidate pair is
-   skipped unless it is already connected, and a large group of copies costs linear work.
+4. A neighbourhood of several blocks is a *crowd*. Members with too many shingles of their own to
+   match anyone leave it. Whatever then lies outside its largest component meets all its other
+   members, block against block.
+
+So a candidate pair is skipped only if it is already connected or cannot be a link, and both a large
+group of copies and many pages from one template cost linear work.
 """
 
 from collections.abc import Iterator
@@ -27,7 +30,11 @@ from pixelweir.llm.minhash import MinHash, fingerprint
 
 # A block holds about this many shingles, where each document counts as some more than it has.
 BLOCK_WEIGHT = 1_000_000
-_DOCUMENT_WEIGHT = 2_000
+_DOCUMENT_WEIGHT = 4_000
+_FEWEST_PER_BLOCK = 4
+
+# About this many members of each block of a crowd also visit another block.
+_BRIDGES_PER_BLOCK = 8
 
 
 def near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
@@ -76,7 +83,9 @@ def _labelled(docs: DataFrame, method: MinHash) -> DataFrame:
         crowded = storage.stage(blocks.where(F.col("blocks") > 1))
         labels = connect(_links(_within_blocks(members, crowded), candidates, method))
         if not crowded.isEmpty():
-            tiles = _across_blocks(members, crowded, candidates, labels)
+            crowds = storage.stage(lookup(members, crowded, "anchor", "left_semi"))
+            linkable = storage.stage(_linkable(crowds, candidates, method))
+            tiles = _across_blocks(crowds, relabelled(linkable, labels, "doc"))
             labels = connect(_links(tiles, candidates, method), labels)
 
         copied = classes.where(F.col("copies") > 1).withColumnRenamed("doc", "label")
@@ -120,7 +129,8 @@ def _neighbourhoods(classes: DataFrame, method: MinHash) -> DataFrame:
         .agg(F.min("tag").alias("anchor"), F.count("*").alias("size"))
         .where(F.col("size") > 1)
     )
-    weight = F.max("n_shingles") + _DOCUMENT_WEIGHT
+    heaviest = F.lit(BLOCK_WEIGHT // _FEWEST_PER_BLOCK)
+    weight = F.least(F.max("n_shingles") + _DOCUMENT_WEIGHT, heaviest)
     return (
         lookup(entries, storage.stage(shared.drop("size")), "bucket")
         .groupBy("anchor", "tag")
@@ -145,25 +155,54 @@ def _dealt(blocks: Column) -> Column:
 
 
 def _within_blocks(members: DataFrame, crowded: DataFrame) -> DataFrame:
-    """A tile for each block. The anchor joins them all, which ties a group of copies together."""
-    blocks = F.coalesce("blocks", F.lit(1))
-    everywhere = F.sequence(F.lit(0), blocks - 1)
-    own = F.when(F.col("tag") == F.col("anchor"), everywhere).otherwise(F.array(_dealt(blocks)))
-    placed = lookup(members, crowded, "anchor", "left").withColumn("block", F.explode(own))
+    """A tile for each block. Random bridges between blocks tie a group of copies together."""
+    blocks, draw = F.coalesce("blocks", F.lit(1)), F.xxhash64("tag", "anchor")
+    is_bridge = (blocks > 1) & (F.pmod(draw, BLOCK_WEIGHT) < _BRIDGES_PER_BLOCK * F.col("weight"))
+    own = _dealt(blocks)
+    other = (own + 1 + F.pmod(F.xxhash64(draw), blocks - 1)) % blocks
+    visited = F.explode(F.when(is_bridge, F.array(own, other)).otherwise(F.array(own)))
+    placed = lookup(members, crowded, "anchor", "left").withColumn("block", visited)
     return placed.select("tag", F.struct("anchor", "block").alias("tile"))
 
 
-def _across_blocks(
-    members: DataFrame, crowded: DataFrame, candidates: DataFrame, labels: DataFrame
-) -> DataFrame:
-    """A tile for each two blocks of a neighbourhood, unless both lie in its largest component."""
-    components = (
-        relabelled(candidates.select("tag", "doc"), labels, "doc")
-        .groupBy("tag")
-        .agg(F.xxhash64(F.sort_array(F.collect_set("doc"))).alias("component"))
+def _linkable(crowds: DataFrame, candidates: DataFrame, method: MinHash) -> DataFrame:
+    """The ``tag`` and ``doc`` of those members of crowds that share enough with all the others.
+
+    A shingle that no other member has counts against a document in every comparison.
+    """
+
+    def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in words.blocks(batches):
+            sets = list(method.shingle_sets(block["text"]))
+            sizes = np.array([len(shingles) for shingles in sets])
+            shingles, first, times = np.unique(np.concatenate(sets), True, return_counts=True)
+            owners = np.repeat(np.arange(len(sets)), sizes)[first]
+            counts = {"shingle": shingles.view(np.int64), "holders": times, "size": sizes[owners]}
+            yield pa.record_batch(counts | {name: block[name].take(owners) for name in names})
+
+    names = ["tag", "text_hash"]
+    tags = sized(storage.stage(crowds.select("tag").distinct()))
+    docs = candidates.join(tags, "tag", "left_semi").select("tag", "doc.text_hash", "doc", "text")
+    hopeless = (
+        docs.drop("doc")
+        .mapInArrow(holders, "shingle long, holders long, size long, tag long, text_hash long")
+        .groupBy("shingle")
+        .agg(F.sum("holders").alias("holders"), *(F.max(k).alias(k) for k in ("size", *names)))
+        .where(F.col("holders") == 1)
+        .groupBy("size", *names)
+        .count()
+        .where(100 * F.col("count") > (100 - method.min_percent) * F.col("size"))
     )
-    crowd = lookup(members, crowded, "anchor", "left_semi")
-    crowd = storage.stage(crowd.join(components.hint("merge"), "tag"))
+    return docs.join(hopeless.hint("merge"), names, "left_anti").select("tag", "doc")
+
+
+def _across_blocks(crowds: DataFrame, labelled: DataFrame) -> DataFrame:
+    """A tile for each two blocks of a crowd, unless both lie in its largest component.
+
+    ``labelled`` has the tags that take part, each with the first ``doc`` of its component.
+    """
+    component = F.xxhash64(F.sort_array(F.collect_set("doc"))).alias("component")
+    crowd = storage.stage(crowds.join(labelled.groupBy("tag").agg(component).hint("merge"), "tag"))
     weight = F.col("weight")
     shapes = (
         crowd.groupBy("anchor", "component")

@@ -59,7 +59,7 @@ def test_the_threshold_short_texts_and_chains(spark):
 
 @pytest.mark.parametrize("broadcast_rows", [250_000, 0])
 def test_no_link_is_lost_between_the_blocks_of_a_crowd(spark, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(near_dedup, "BLOCK_WEIGHT", 25_000)
+    monkeypatch.setattr(near_dedup, "BLOCK_WEIGHT", 50_000)
     monkeypatch.setattr(partitioning, "MAX_BROADCAST_ROWS", broadcast_rows)
     base = prose("crowd", 150)
     close = [edited(base, n, 1 + n % 3) for n in range(60)]
@@ -69,6 +69,22 @@ def test_no_link_is_lost_between_the_blocks_of_a_crowd(spark, monkeypatch, broad
     assert found(near_duplicates(documents(spark, rows), METHOD)) == grouped_by_brute_force(rows)
 
 
+def test_copies_and_pages_of_one_template_are_not_compared_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_WEIGHT", 100_000)
+    tiles, verify = [], near_dedup._links
+
+    def counted(placed, *rest):
+        tiles.append(placed.count())
+        return verify(placed, *rest)
+
+    monkeypatch.setattr(near_dedup, "_links", counted)
+    copies = [edited(prose("copy", 300), n, 1) for n in range(300)]
+    pages = [f"{prose('template', 160)} {prose(n, 40)}" for n in range(300)]
+    grouped = near_duplicates(documents(spark, list(enumerate(copies + pages))), METHOD)
+    assert found(grouped.where("kept"), "doc_id") == ordered(zip([0, *range(300, 600)]))
+    assert tiles[0] > 600 and tiles[1] == 0
+
+
 def test_one_row_of_each_awkward_group_stays(spark):
     copies = [(200, edited(LONG_TEXT, 1, 500)), (None, prose("repeated", 40).upper()), (201, None)]
     docs = awkward(spark, copies)
