@@ -2,6 +2,7 @@
 
 import io
 import math
+import re
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
@@ -73,3 +74,15 @@ def plan_of(frame):
     with redirect_stdout(io.StringIO()) as printed:
         frame.explain("formatted")
     return printed.getvalue()
+
+
+def shuffled(frame, column):
+    """The type of a column, nested or not, in each shuffle of a plan that carries it."""
+    with settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        pending, found = [frame.select("*")._jdf.queryExecution().executedPlan()], []
+    while pending:
+        node = pending.pop()
+        pending += [node.children().apply(n) for n in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            found += re.findall(rf"\b{column}:(\w+)", node.schema().catalogString())
+    return found

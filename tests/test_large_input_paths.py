@@ -1,7 +1,5 @@
 """With the size limits turned down, whole plans take the paths that only large inputs would."""
 
-import re
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from pixelweir.operators.scoring import score
 from pixelweir.plans import feeds, fine_tuning, imports, inference, models, preparation
 from pixelweir.sources import csv_files, shard_files
 from pixelweir.sources.catalog import load
-from tests.compare import assert_rows, plan_of, rows, settings
+from tests.compare import assert_rows, plan_of, rows, settings, shuffled
 
 AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -48,41 +46,30 @@ def test_the_result_is_the_same(spark, awkward_dir, monkeypatch, plan):
 @pytest.fixture
 def no_broadcasts(spark, monkeypatch):
     monkeypatch.setattr(partitioning, "MAX_BROADCAST_ROWS", 0)
-    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 
-def shuffled_images(frame):
-    """The type of the column ``image`` in each shuffle of a plan that carries it."""
-    pending, found = [frame._jdf.queryExecution().executedPlan()], []
-    while pending:
-        node = pending.pop()
-        pending += [node.children().apply(n) for n in range(node.children().size())]
-        if node.nodeName() == "Exchange":
-            found += re.findall(r"\bimage:(\w+)", node.schema().catalogString())
-    return found
-
-
 @pytest.mark.parametrize(
     "plan",
     [feeds.minibatch_feed, feeds.map_batches, feeds.batch_image_preview],
     ids=lambda plan: plan.__name__,
 )
 def test_feeds_shuffle_images_once_and_packed(spark, awkward_dir, no_broadcasts, plan):
-    assert shuffled_images(plan(spark, awkward_dir)) == ["binary"]
+    assert shuffled(plan(spark, awkward_dir), "image") == ["binary"]
 
 
 def test_a_table_is_sharded_in_one_packed_shuffle(spark, awkward_dir, no_broadcasts, monkeypatch):
     monkeypatch.setattr(tables, "write_table", lambda unwritten, *_: unwritten)
     sharded = prepare.shard_table(load(spark, awkward_dir, "examples"), "unused")
-    assert shuffled_images(sharded) == ["binary"]
+    assert shuffled(sharded, "image") == ["binary"]
 
 
 def test_images_reach_the_export_writer_unshuffled(spark, awkward_dir, no_broadcasts, monkeypatch):
     found, write = [], shard_files.write_shards
 
     def watched(sharded, exports):
-        found.append(shuffled_images(sharded))
+        found.append(shuffled(sharded, "image"))
         write(sharded, exports)
 
     monkeypatch.setattr(shard_files, "write_shards", watched)
@@ -95,7 +82,7 @@ def test_images_reach_the_export_writer_unshuffled(spark, awkward_dir, no_broadc
 def test_pairs_are_scored_in_the_partitions_of_their_join(spark, awkward_dir, no_broadcasts):
     pairs = csv_files.pair_lines(load(spark, awkward_dir, "csv_lines"))
     scored = score(pairs.for_scoring("label"), models.saved_model(spark, awkward_dir).network)
-    assert shuffled_images(scored) == ["binary"]
+    assert shuffled(scored, "image") == ["binary"]
 
 
 def test_a_stored_feed_is_read_without_a_shuffle(spark, monkeypatch):
