@@ -28,12 +28,12 @@ def whole_text() -> Column:
 
 
 def document_key() -> Column:
-    """A key that is never null and sorts by ``doc_id``, with null ids last."""
-    return F.struct(
-        F.col("doc_id").isNull().alias("unnamed"),
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.xxhash64(whole_text()).alias("text_hash"),
-    )
+    """A key that is never null and sorts by ``doc_id``, with null ids last.
+
+    It has the type that it comes back with from storage. A join would otherwise cast one side, and
+    shuffle rows again that are already in place.
+    """
+    return F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64(whole_text())).cast(KEY_TYPE)
 
 
 def keyed(docs: DataFrame, *more: Column | str) -> DataFrame:

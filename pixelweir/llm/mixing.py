@@ -63,8 +63,9 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The mix in whole documents: each row, with all its columns, ``copies`` times."""
-    wanted = _plan(docs, recipe).select(F.struct("doc", "source").alias("key"), "copies")
-    rows = corpus.packed(docs).select(F.struct("doc", "row.source").alias("key"), "row")
+    key = F.struct("doc", "source").cast(f"struct<doc: {corpus.KEY_TYPE}, source: string>")
+    wanted = _plan(docs, recipe).select(key.alias("key"), "copies")
+    rows = corpus.packed(docs).select("*", "row.source").select(key.alias("key"), "row")
     joined = rows.dropDuplicates(["key"]).join(wanted.hint("merge"), "key")
     return joined.select(F.inline(F.array_repeat("row", F.col("copies"))))
 

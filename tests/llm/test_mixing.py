@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pixelweir.llm import mixing, queries
 from pixelweir.llm.apportionment import capped_shares, sainte_lague
 from pixelweir.llm.mixing import Recipe, mix_documents, plan_mix
+from tests.compare import shuffled
 from tests.llm.samples import AWKWARD, awkward, documents, found, ordered, prose, words_of
 
 SIZES = {"large": 6000, "small": 200, None: 1800}
@@ -66,6 +67,10 @@ def test_whole_documents_come_within_a_document_of_each_target(docs):
     assert taken == pytest.approx({"large": 99, "small": 24, None: 198}, abs=1)
 
 
+def test_texts_are_shuffled_once(docs):
+    assert shuffled(mix_documents(docs.checkpoint(), RECIPE), "text") == ["string"]
+
+
 def test_awkward_rows(spark):
     everything = Recipe(lambda sources: [1] * len(sources), budget_share=3, block_words=1)
     sizes = [(row[0], len(words_of(row[1]))) for row in set(AWKWARD)]

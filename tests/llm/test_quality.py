@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from pixelweir.llm import corpus, queries
 from pixelweir.llm.quality import MEASURES, apply_quality_rules
-from tests.compare import plan_of
+from tests.compare import shuffled
 from tests.llm.samples import AWKWARD, awkward, documents, found, ordered, prose, words_of
 
 BASE = ["doc_id", *MEASURES, "base_failed"]
@@ -78,7 +78,6 @@ def test_the_host_may_come_from_a_url(spark):
 
 def test_the_sample_corpus_is_measured_without_shuffling_its_texts(spark, sample_dir):
     judged = queries.quality_verdicts(spark, sample_dir)
-    exchanges = [step for step in plan_of(judged).split("\n\n") if ") Exchange" in step]
-    assert exchanges and not any("text#" in step for step in exchanges)
+    assert shuffled(judged, "n_words") and not shuffled(judged, "text")
     texts = corpus.load(spark, sample_dir, "documents").select("doc_id", "text").collect()
     assert found(judged, *BASE) == ordered(measured_by_hand(*row) for row in texts)
