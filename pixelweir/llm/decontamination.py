@@ -43,7 +43,7 @@ class LeakRules:
     max_gap: int = 16
     min_tokens: int = 13
     min_share: float = 0.8
-    min_consistency: float = 0.6
+    min_consistency: float = 0.5
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -72,7 +72,7 @@ def drop_contaminated(
 def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     texts = corpus.keyed(docs)
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def assess(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             leaks = [_leaks_of(matches.as_py(), rules) for matches in batch["matches"]]
             yield pa.record_batch({"doc": batch["doc"], "leaks": pa.array(leaks, leaks_type)})
@@ -84,7 +84,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame
         probes = storage.stage(_document_windows(texts, index))
         matches = F.sort_array(F.collect_set(F.when(F.col("item").isNotNull(), match)))
         found = lookup(probes, index, "window", "left").groupBy("doc").agg(matches.alias("matches"))
-        return found.mapInArrow(judge, f"doc {corpus.KEY_TYPE}, leaks {_LEAKS_TYPE}").checkpoint()
+        return found.mapInArrow(assess, f"doc {corpus.KEY_TYPE}, leaks {_LEAKS_TYPE}").checkpoint()
 
 
 def _benchmark_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
@@ -154,7 +154,7 @@ def _document_windows(texts: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def _bloom_filter(index: DataFrame, n_windows: int) -> np.ndarray:
-    """Each window sets three bits, chosen by its low 18 bits, in the cell that the next choose."""
+    """Each window sets three bits of one cell. Its low 18 bits choose those, the next the cell."""
     cells = np.zeros(min(2 ** (n_windows.bit_length() + 1), _MAX_FILTER_CELLS), np.int64)
     bits = F.expr(" | ".join(f"shiftleft(1L, int((window >> {by}) & 63))" for by in (0, 6, 12)))
     cell = F.shiftright("window", 18).bitwiseAND(len(cells) - 1)
@@ -164,7 +164,7 @@ def _bloom_filter(index: DataFrame, n_windows: int) -> np.ndarray:
 
 
 def _leaks_of(matches: list[dict], rules: LeakRules) -> list[dict]:
-    """Judge one document's sorted matches. Leaks that overlap are reported as one."""
+    """The leaks among one document's sorted matches. Those that overlap are reported as one."""
     leaks = filter(None, (_as_leak(passage, rules) for passage in _passages(matches, rules)))
     reported = []
     for leak in sorted(leaks, key=lambda leak: (leak["start"], leak["reparameterised"])):

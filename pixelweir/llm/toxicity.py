@@ -57,13 +57,16 @@ class Terms:
 class Sampling:
     """The bounds on what a model is fitted to, and so on what is collected to fit it.
 
-    Labelled texts are drawn by a seeded hash, whole, up to ``max_examples`` and ``max_bytes``. Of
-    their terms, the model gets the ``n_leaning`` that lean most to toxic texts and are in at least
-    ``min_toxic`` of them, and the ``n_common`` most common, which may matter only in pairs.
+    Labelled texts are drawn by a seeded hash, whole, up to ``max_examples`` and ``max_bytes``. One
+    of more than ``max_text_bytes`` would crowd out the others and is not drawn.
+
+    Of their terms, the model gets the ``n_leaning`` that lean most to toxic texts and are in at
+    least ``min_toxic`` of them, and the ``n_common`` most common, which may matter only in pairs.
     """
 
     max_examples: int = 20_000
     max_bytes: int = 40 * 2**20
+    max_text_bytes: int = 2**20
     n_leaning: int = 1024
     n_common: int = 1024
     min_toxic: int = 3
@@ -160,6 +163,7 @@ def _examples(docs: DataFrame, labels: DataFrame, sampling: Sampling, seed: int)
     texts = docs.select("doc_id", corpus.whole_text().alias("text"))
     examples = storage.stage(
         texts.join(sized(storage.stage(marks)), "doc_id")
+        .where(F.octet_length("text") <= sampling.max_text_bytes)
         .groupBy(F.xxhash64(F.lit(seed), "text").alias("draw"))
         .agg(F.max("toxic").alias("toxic"), F.min("text").alias("text"))
     )

@@ -72,6 +72,7 @@ def test_repeats_null_labels_and_row_order_do_not_change_the_model(spark, labell
         ("false", Sampling(), 1 / 2),
         ("toxic = 0", Sampling(max_examples=8), 1 / 10),
         ("true", Sampling(max_bytes=10), 1 / 2),
+        ("true", Sampling(max_text_bytes=10), 1 / 2),
     ],
 )
 def test_without_both_classes_every_text_scores_alike(spark, labelled, condition, sampling, score):
