@@ -84,18 +84,25 @@ class PiecewiseEncoder(Encoder):
         cuts = self._cuts(np.frombuffer(content, np.uint8), bounds).astype(np.int32)
         buffers = [None, pa.py_buffer(cuts), content]
         pieces = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
-
-        # Known pieces come first, so they keep their numbers and the new ones follow.
-        known = len(self._pieces)
-        numbered = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        fresh = range(known, len(numbered.dictionary), _PIECES_AT_ONCE)
-        more = (self._encode_each(numbered.dictionary[at : at + _PIECES_AT_ONCE]) for at in fresh)
-        of_pieces = pa.concat_arrays([self._ids, *more])
-        self._pieces, self._ids = numbered.dictionary[:MAX_REMEMBERED], of_pieces[:MAX_REMEMBERED]
-
-        ids = of_pieces.take(numbered.indices[known:])
+        numbered = pieces.dictionary_encode()
+        ids = self._recall(numbered.dictionary).take(numbered.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, bounds)), ids.values)
 
+    def _recall(self, distinct: pa.Array) -> pa.ListArray:
+        """The ids of distinct pieces. These few are hashed, and the many remembered probe them."""
+        places = pc.index_in(self._pieces, distinct).fill_null(len(distinct)).to_numpy()
+        numbers = np.full(len(distinct) + 1, -1)
+        numbers[places] = np.arange(len(places))
+        unknown = np.flatnonzero(numbers[:-1] < 0)
+        numbers[unknown] = len(places) + np.arange(len(unknown))
+
+        fresh = distinct.take(unknown)
+        some = (fresh[at : at + _PIECES_AT_ONCE] for at in range(0, len(fresh), _PIECES_AT_ONCE))
+        ids = pa.concat_arrays([self._ids, *map(self._encode_each, some)])
+        if len(places) < MAX_REMEMBERED:
+            self._pieces, self._ids = pa.concat_arrays([self._pieces, fresh]), ids
+        return ids.take(numbers[:-1])
+
     def _cuts(self, content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         is_cut = np.zeros(len(content) + 1, bool)
         spaces = np.flatnonzero(content[:-1] == ord(" "))
