@@ -1,4 +1,4 @@
-"""A factorization machine (Rendle, 2010) that scores a text by its highest-scoring passage."""
+"""A factorization machine (Rendle, 2010) that scores a text from the margins of its passages."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -8,12 +8,15 @@ import numpy as np
 
 from pixelweir.llm.words import distinct
 
+# The log odds that harmless prose can take off a text's score, so that padding hides no insult.
+MAX_DISCOUNT = 4.0
+
 
 class Passages(NamedTuple):
     """The terms present in the passages of some texts.
 
     ``terms`` lists them passage by passage, ``sizes`` tells how many each passage has, and
-    ``counts`` how many passages each text has, which is at least one.
+    ``counts`` how many passages each text has. That is at least two, as every word lies in two.
     """
 
     terms: np.ndarray
@@ -30,23 +33,45 @@ class Passages(NamedTuple):
     def by_text(self, reduction: np.ufunc, per_passage: np.ndarray) -> np.ndarray:
         return reduction.reduceat(per_passage, np.cumsum(self.counts) - self.counts)
 
+    def pooled(self, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's margin, and each passage's share in it.
+
+        The worst passage counts in full. The rest is summed and divided by the root of the length,
+        so hints all over a text add up while chance does not grow. Harmless prose counts in a
+        text's favour, but by no more than ``MAX_DISCOUNT``.
+
+        For the shares, a softmax stands in for the choice of the worst passage.
+        """
+        worst, scale = self.by_text(np.maximum, margins), np.sqrt(2 / self.counts)
+        rest = scale * (self.by_text(np.add, margins) / 2 - worst)
+        scale[rest <= -MAX_DISCOUNT] = 0
+        shares = np.exp(margins - np.repeat(worst, self.counts))
+        shares *= np.repeat((1 - scale) / self.by_text(np.add, shares), self.counts)
+        shares += np.repeat(scale / 2, self.counts)
+        return worst + np.maximum(rest, -MAX_DISCOUNT), shares
+
 
 @dataclass(frozen=True)
 class Training:
-    """Proximal AdaGrad on the logistic loss.
+    """Proximal AdaGrad on the logistic loss, with rates that taper off over the second half.
 
     A linear weight pays ``sparsity`` on its absolute value, and factors ``shrinkage`` on their
     squares. Both grow with the root of the number of clean texts that have the term, as chance
     correlations do. So a rare insult is learned from a few labels, a common word only from many.
+
+    A toxic text weighs as much as the ratio of clean to toxic texts to the power of ``balance``:
+    0 fits the labels as they are, and 1 as if both classes were equally common.
     """
 
     rank: int = 4
-    steps: int = 200
+    steps: int = 300
     batch_texts: int = 256
-    rate: float = 1.0
+    bias_rate: float = 1.0
+    rate: float = 0.7
     factor_rate: float = 0.2
     sparsity: float = 0.2
-    shrinkage: float = 1.0
+    shrinkage: float = 3.0
+    balance: float = 0.5
     seed: int = 0
 
 
@@ -59,21 +84,21 @@ class FactorizationMachine:
     factors: np.ndarray
 
     def probabilities(self, passages: Passages) -> np.ndarray:
-        return _logistic(passages.by_text(np.maximum, self._margins(passages)[0]))
+        pooled, _ = passages.pooled(self._margins(passages)[0])
+        return _logistic(self.bias + pooled)
 
     def _margins(self, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
         """Each passage's margin and summed factors. All pairs take one pass over the terms."""
         alone = self.weights - (self.factors**2).sum(1) / 2
         sums = passages.sums(np.column_stack([alone, self.factors]))
-        return self.bias + sums[:, 0] + (sums[:, 1:] ** 2).sum(1) / 2, sums[:, 1:]
+        return sums[:, 0] + (sums[:, 1:] ** 2).sum(1) / 2, sums[:, 1:]
 
-    def _gradients(self, passages: Passages, labels: np.ndarray) -> tuple:
-        """Of the summed loss. A text's error is shared by the softmax of its passages' margins."""
+    def _gradients(self, passages: Passages, labels: np.ndarray, importance: np.ndarray) -> tuple:
+        """Of the loss summed over the texts, each times its ``importance``."""
         margins, summed = self._margins(passages)
-        highest = passages.by_text(np.maximum, margins)
-        errors = _logistic(highest) - labels
-        shares = np.exp(margins - np.repeat(highest, passages.counts))
-        shares *= np.repeat(errors / passages.by_text(np.add, shares), passages.counts)
+        pooled, shares = passages.pooled(margins)
+        errors = importance * (_logistic(self.bias + pooled) - labels)
+        shares *= np.repeat(errors, passages.counts)
 
         def by_term(per_passage: np.ndarray) -> np.ndarray:
             spread = np.repeat(per_passage, passages.sizes)
@@ -100,13 +125,16 @@ def fit(
     noise = np.sqrt(np.bincount(clean, minlength=n_terms))
     sparsity = training.sparsity * (noise + 0.25)
     shrinkage = training.shrinkage * (noise + 1)[:, None]
-    rates, squares = (training.rate, training.rate, training.factor_rate), (1.0, 1.0, 1.0)
-    for _ in range(training.steps):
+    odds = (len(labels) - labels.sum()) / labels.sum()
+    importance = np.where(labels, odds**training.balance, 1) * len(texts) / batch
+    rates, squares = (training.bias_rate, training.rate, training.factor_rate), (1.0, 1.0, 1.0)
+    for left in range(training.steps, 0, -1):
         chosen = random.choice(len(texts), batch, replace=False)
         passages = Passages(*map(np.concatenate, zip(*(texts[index] for index in chosen))))
-        slopes = [g * len(texts) / batch for g in machine._gradients(passages, labels[chosen])]
+        slopes = machine._gradients(passages, labels[chosen], importance[chosen])
         squares = [so_far + slope**2 for so_far, slope in zip(squares, slopes)]
-        steps = [rate / np.sqrt(square) for rate, square in zip(rates, squares)]
+        taper = min(1, 2 * left / training.steps)
+        steps = [taper * rate / np.sqrt(square) for rate, square in zip(rates, squares)]
 
         machine.bias -= steps[0] * slopes[0]
         moved = machine.weights - steps[1] * slopes[1]

@@ -22,8 +22,7 @@ class Terms:
     """How texts become terms: 64-bit hashes of lower-case words and of their stems.
 
     A stem is a word's beginning of one of the ``stem_lengths``. A passage is ``2 * stride`` words
-    and overlaps the next by half, so terms interact only with those near them, and a long text
-    neither dilutes an insult nor adds harmless words up to one.
+    and overlaps the next by half, so terms interact only with those near them.
     """
 
     stem_lengths: tuple[int, ...] = (4, 5, 6, 7)
@@ -81,7 +80,7 @@ class ToxicityModel:
     machine: FactorizationMachine
 
     def score(self, text: Column | str = "text") -> Column:
-        """The probability that a text is toxic, which is that of its worst passage.
+        """How toxic a text is from 0 to 1, by its worst passage and the hints in all the others.
 
         Every row is scored on its own, where it lies, however long its text is. A null or empty
         text gets the score of a passage without known terms.

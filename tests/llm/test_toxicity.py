@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from pixelweir.llm import corpus, queries
-from pixelweir.llm.factorization import Training
+from pixelweir.llm.factorization import MAX_DISCOUNT, Passages, Training
 from pixelweir.llm.toxicity import THRESHOLD, Sampling, drop_toxic, fit_toxicity
 from pixelweir.tables import small_table
 from tests.llm.samples import AWKWARD, LONG_TEXT, awkward, documents, found, ordered, prose
@@ -57,6 +57,16 @@ def test_awkward_rows_stay_and_one_insult_condemns_a_long_text(spark, labelled):
     assert found(kept, "doc_id", "text", "lang", "source") == ordered(AWKWARD)
 
 
+def test_hints_add_up_and_padding_takes_little_off_the_worst_passage():
+    def pooled(*margins):
+        text = Passages(np.zeros(0, int), np.zeros(len(margins), int), np.array([len(margins)]))
+        return text.pooled(np.array(margins, float))[0].item()
+
+    assert pooled(5, 5) == pooled(5, 5, *[0] * 1000) == 5
+    assert pooled(5, 5, *[-1] * 1000) == 5 - MAX_DISCOUNT
+    assert pooled(*[1] * 32) == 1 + 15 / 4
+
+
 def test_repeats_null_labels_and_row_order_do_not_change_the_model(spark, labelled):
     docs, labels = labelled
     odd_labels = labels.union(small_table(spark, [(None, 1), (99, None), (0, 0)], LABELS))
