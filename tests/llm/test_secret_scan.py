@@ -32,7 +32,7 @@ ORDINARY = [
 
 def spans_by_hand(text):
     spans = sorted(
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, pattern, group, least) in enumerate(RULES)
         for match in pattern.finditer(text or "")
         if len(match.group(group)) >= least
@@ -52,6 +52,13 @@ def test_patterns_in_awkward_texts(spark):
     assert scan_secrets(documents(spark, [])).isEmpty()
 
 
+def test_an_assignment_spans_its_name_and_counts_by_its_value(spark):
+    text = f"😀 token = '{'0a' * 12}' password=12345"
+    (row,) = scan_secrets(documents(spark, [(1, text)])).collect()
+    by_pattern = [tuple(span) for span in row.spans if span.kind != "random"]
+    assert by_pattern == [("assign", 2, 35), ("hex", 11, 35)]
+
+
 def test_random_keys_are_found_and_ordinary_tokens_cleared(spark):
     draw = random.Random(0)
     keys = [
