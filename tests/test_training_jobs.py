@@ -45,6 +45,22 @@ def test_each_example_is_used_once_per_epoch(examples, awkward_dir):
     assert (seen, loss) == (2 * len(losses), pytest.approx(2 * losses.sum(), rel=1e-6))
 
 
+def test_a_long_epoch_has_longer_cycles_and_still_uses_every_example(examples):
+    epochs = Epochs(examples, replace(SETTINGS, batch_size=2, local_steps=1))
+    cycles = list(epochs.run(START, LocalSteps(2, log_steps=True)))
+    assert len(cycles) == 4
+    assert sum(step.fit.examples for _, steps in cycles for step in steps) == epochs.n_examples
+
+
+def test_every_step_of_a_long_cycle_is_summarized(examples, awkward_dir):
+    epochs = Epochs(examples, replace(SETTINGS, batch_size=1, workers=2, max_cycles=1))
+    ((state, steps),) = epochs.run(START, LocalSteps(1, rate=0.0, log_steps=True))
+    assert state.step > 64 and [step.step for step in steps] == list(range(state.step))
+    batch = plain.batch_of(by_hand.sound_examples(awkward_dir, "train"))
+    expected = plain.scored(START.network.tensors, *batch).loss.sum()
+    assert sum(step.fit.summed_loss for step in steps) == pytest.approx(expected, rel=1e-6)
+
+
 def test_a_resumed_run_equals_an_unbroken_one(spark, examples, output, monkeypatch):
     twice = replace(SETTINGS, epochs=2, log_activations=False, save_every=2)
     unbroken = train.train(examples, START, Run(spark, f"{output}/unbroken"), twice)
