@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from pixelweir import tables
 from pixelweir.jobs import prepare
+from pixelweir.jobs.runs import Run
 from pixelweir.operators import partitioning, ranking, reduction
 from pixelweir.operators.scoring import score
-from pixelweir.plans import feeds, fine_tuning, imports, inference, models, preparation
+from pixelweir.plans import feeds, fine_tuning, imports, inference, models, preparation, training
 from pixelweir.sources import csv_files, shard_files
 from pixelweir.sources.catalog import load
 from tests.compare import assert_rows, plan_of, rows, settings, shuffled
@@ -90,3 +91,28 @@ def test_a_stored_feed_is_read_without_a_shuffle(spark, monkeypatch):
     laid_out = spark.range(99).selectExpr("id % 2 part", "id % 3 lane", "id place")
     with partitioning.feed(laid_out, 99, parts=2, lanes=3) as rows_of:
         assert "Exchange" not in plan_of(rows_of(1)) and len(rows_of(1).collect()) == 49
+
+
+@pytest.fixture
+def collected_sums(spark, monkeypatch):
+    """The size in bytes of each table of summed arrays that is collected."""
+    frame = type(spark.range(0))
+    sizes, collect = [], frame.toArrow
+
+    def watched(self):
+        table = collect(self)
+        if {"content", "source"} <= set(table.column_names):
+            sizes.append(table.nbytes)
+        return table
+
+    monkeypatch.setattr(frame, "toArrow", watched)
+    return sizes
+
+
+def state_bytes(run):
+    return 3 * 4 * run.store.restore_network().parameters
+
+
+def test_a_cycle_collects_one_model_for_all_workers(spark, awkward_dir, output, collected_sums):
+    training.train_coarse_classifier(spark, awkward_dir, output=output, workers=4, epochs=1)
+    assert collected_sums == [pytest.approx(state_bytes(Run(spark, output)), rel=0.05)]
