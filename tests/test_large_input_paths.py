@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from pixelweir import tables
+from pixelweir import storage, tables
 from pixelweir.jobs import prepare
 from pixelweir.jobs.runs import Run
 from pixelweir.operators import partitioning, ranking, reduction
@@ -116,3 +116,10 @@ def state_bytes(run):
 def test_a_cycle_collects_one_model_for_all_workers(spark, awkward_dir, output, collected_sums):
     training.train_coarse_classifier(spark, awkward_dir, output=output, workers=4, epochs=1)
     assert collected_sums == [pytest.approx(state_bytes(Run(spark, output)), rel=0.05)]
+
+
+def test_training_on_a_new_export_collects_one_model(spark, awkward_dir, output, collected_sums):
+    training.prepare_train_infer(spark, awkward_dir, output, shards=2, workers=2, epochs=1)
+    run = Run(spark, f"{output}/training")
+    assert storage.claimed(spark, run.path)["workers"] == 2
+    assert collected_sums == [pytest.approx(state_bytes(run), rel=0.05)]
