@@ -123,3 +123,8 @@ def test_training_on_a_new_export_collects_one_model(spark, awkward_dir, output,
     run = Run(spark, f"{output}/training")
     assert storage.claimed(spark, run.path)["workers"] == 2
     assert collected_sums == [pytest.approx(state_bytes(run), rel=0.05)]
+
+
+def test_small_batches_move_the_model_only_to_evaluate(spark, awkward_dir, output, collected_sums):
+    fine_tuning.train_step_budget(spark, awkward_dir, output, batch_size=10, max_steps=8)
+    assert len(collected_sums) == 2
