@@ -1,5 +1,7 @@
 """With the size limits turned down, whole plans take the paths that only large inputs would."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -128,3 +130,23 @@ def test_training_on_a_new_export_collects_one_model(spark, awkward_dir, output,
 def test_small_batches_move_the_model_only_to_evaluate(spark, awkward_dir, output, collected_sums):
     fine_tuning.train_step_budget(spark, awkward_dir, output, batch_size=10, max_steps=8)
     assert len(collected_sums) == 2
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(partitioning, "IMAGES_PER_SHUFFLE_TASK", 10)
+
+
+def task_sizes(frame):
+    """How many rows each task that has any gets."""
+    return Counter(row[0] for row in frame.select(F.spark_partition_id(), "*").collect()).values()
+
+
+def assert_shared_out(labelled):
+    sizes = task_sizes(labelled.for_scoring("label"))
+    assert len(sizes) > 2 and max(sizes) <= 25 and sum(sizes) == labelled.examples.count()
+
+
+def test_many_paired_lines_are_scored_by_many_tasks(spark, awkward_dir, small_tasks):
+    assert_shared_out(csv_files.pair_lines(load(spark, awkward_dir, "csv_lines")))
