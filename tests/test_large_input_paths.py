@@ -11,7 +11,7 @@ from pixelweir.jobs.runs import Run
 from pixelweir.operators import partitioning, ranking, reduction
 from pixelweir.operators.scoring import score
 from pixelweir.plans import feeds, fine_tuning, imports, inference, models, preparation, training
-from pixelweir.sources import csv_files, shard_files
+from pixelweir.sources import csv_files, pickle_files, shard_files
 from pixelweir.sources.catalog import load
 from tests.compare import assert_rows, plan_of, rows, settings, shuffled
 
@@ -150,3 +150,7 @@ def assert_shared_out(labelled):
 
 def test_many_paired_lines_are_scored_by_many_tasks(spark, awkward_dir, small_tasks):
     assert_shared_out(csv_files.pair_lines(load(spark, awkward_dir, "csv_lines")))
+
+
+def test_many_paired_vectors_are_scored_by_many_tasks(spark, awkward_dir, small_tasks):
+    assert_shared_out(pickle_files.pair_blocks(load(spark, awkward_dir, "pickle_blocks")))
