@@ -11,7 +11,7 @@ from pixelweir.jobs.runs import Run
 from pixelweir.operators import partitioning, ranking, reduction
 from pixelweir.operators.scoring import score
 from pixelweir.plans import feeds, fine_tuning, imports, inference, models, preparation, training
-from pixelweir.sources import csv_files, pickle_files, shard_files
+from pixelweir.sources import csv_files, pickle_files, record_files, shard_files
 from pixelweir.sources.catalog import load
 from tests.compare import assert_rows, plan_of, rows, settings, shuffled
 
@@ -154,3 +154,8 @@ def test_many_paired_lines_are_scored_by_many_tasks(spark, awkward_dir, small_ta
 
 def test_many_paired_vectors_are_scored_by_many_tasks(spark, awkward_dir, small_tasks):
     assert_shared_out(pickle_files.pair_blocks(load(spark, awkward_dir, "pickle_blocks")))
+
+
+def test_many_records_are_scored_by_many_tasks(spark, awkward_dir, small_tasks):
+    frames = record_files.unframe(load(spark, awkward_dir, "record_files"))
+    assert_shared_out(record_files.sound_records(frames.coalesce(1)))
