@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from pixelweir import tables
 from pixelweir.operators import activations, features
 from pixelweir.operators.features import row_per_element
-from pixelweir.operators.partitioning import spread_small_scan
-from pixelweir.operators.validation import sound_images, unsound_images
+from pixelweir.operators.partitioning import spread_by_key, spread_small_scan
+from pixelweir.operators.validation import packed, sound_images, unsound_images
 from pixelweir.plans import output_folder
 from pixelweir.plans.models import FULL, SLIM, saved_model
 from pixelweir.sources.catalog import load
@@ -33,7 +33,10 @@ def response_norm_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def second_block_features(spark: SparkSession, data_dir: str, model: str = FULL) -> DataFrame:
     """Summarize every image's second-block channels, as rectified, normalized and pooled."""
-    images, saved = _images(spark, data_dir, "example_id"), saved_model(spark, data_dir, model)
+    examples, saved = load(spark, data_dir, "examples"), saved_model(spark, data_dir, model)
+    # At the full widths an image costs far more than its shuffle, however the files are split.
+    images = packed(sound_images(examples).select("example_id", "image"))
+    images = spread_by_key(images, ["example_id"], examples.count())
     return row_per_element(features.second_block_responses(images, saved.network), "channel")
 
 

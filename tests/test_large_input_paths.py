@@ -11,6 +11,7 @@ from pixelweir.jobs.runs import Run
 from pixelweir.operators import partitioning, ranking, reduction
 from pixelweir.operators.scoring import score
 from pixelweir.plans import feeds, fine_tuning, imports, inference, models, preparation, training
+from pixelweir.plans.features import second_block_features
 from pixelweir.sources import csv_files, pickle_files, record_files, shard_files
 from pixelweir.sources.catalog import load
 from tests.compare import assert_rows, plan_of, rows, settings, shuffled
@@ -159,3 +160,10 @@ def test_many_paired_vectors_are_scored_by_many_tasks(spark, awkward_dir, small_
 def test_many_records_are_scored_by_many_tasks(spark, awkward_dir, small_tasks):
     frames = record_files.unframe(load(spark, awkward_dir, "record_files"))
     assert_shared_out(record_files.sound_records(frames.coalesce(1)))
+
+
+def test_features_are_shared_out_when_one_split_has_all_images(spark, awkward_dir, small_tasks):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2048"}):
+        found = second_block_features(spark, awkward_dir, models.SLIM)
+        assert shuffled(found, "image") == ["binary"]
+        assert max(task_sizes(found.where("channel = 0"))) <= 25
