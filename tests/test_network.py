@@ -1,4 +1,5 @@
 import pickle
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -128,3 +129,14 @@ def test_histogram_buckets_hold_their_values():
     for layer, _, low, high, n in measurements.histogram_rows(counts):
         assert n == ((low <= trace.output(layer)) & (trace.output(layer) < high)).sum()
     assert measurements.sparsities(counts)["conv2/sparsity"] == (trace.output("conv2") == 0).mean()
+
+
+def test_the_weight_penalty_copies_no_whole_tensor():
+    weights = architecture.fresh_tensors(architecture.FULL, seed=0)
+    tracemalloc.start()
+    penalty = architecture.weight_penalty(weights)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < weights["local3/weights"].nbytes / 10
+    exact = plain.penalty(Network(weights).astype(np.float64).tensors)
+    assert penalty == pytest.approx(exact, rel=1e-12)
