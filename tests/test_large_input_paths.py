@@ -167,3 +167,13 @@ def test_features_are_shared_out_when_one_split_has_all_images(spark, awkward_di
         found = second_block_features(spark, awkward_dir, models.SLIM)
         assert shuffled(found, "image") == ["binary"]
         assert max(task_sizes(found.where("channel = 0"))) <= 25
+
+
+def test_shards_are_trained_without_a_pass_to_count_images(spark, awkward_dir, output, monkeypatch):
+    frame = type(spark.range(0))
+    counted, count = [], frame.count
+    monkeypatch.setattr(frame, "count", lambda self: counted.extend(self.columns) or count(self))
+    fine_tuning.train_shard_averaging(spark, awkward_dir, output, shards=2, epochs=1)
+    assert "image" not in counted
+    expected = by_hand.sound_examples(awkward_dir, "train")
+    assert storage.claimed(spark, output)["examples"] == len(expected)
