@@ -1,7 +1,10 @@
 """With the size limits turned down, whole plans take the paths that only large inputs would."""
 
+import re
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ from pixelweir.plans import feeds, fine_tuning, imports, inference, models, prep
 from pixelweir.plans.features import second_block_features
 from pixelweir.sources import csv_files, pickle_files, record_files, shard_files
 from pixelweir.sources.catalog import load
+from tests import by_hand
 from tests.compare import assert_rows, plan_of, rows, settings, shuffled
 
 AS_IF_LARGE = {
@@ -177,3 +181,19 @@ def test_shards_are_trained_without_a_pass_to_count_images(spark, awkward_dir, o
     assert "image" not in counted
     expected = by_hand.sound_examples(awkward_dir, "train")
     assert storage.claimed(spark, output)["examples"] == len(expected)
+
+
+def test_a_table_is_sharded_in_one_packed_sort(spark, awkward_dir, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(tables, "write_table", lambda unwritten, *_: unwritten)
+    sharded = prepare.shard_table(load(spark, awkward_dir, "examples"), "unused")
+    steps = re.findall(r"^\(\d+\) (Sort|ArrowEvalPython)", plan_of(sharded), re.MULTILINE)
+    assert steps[steps.index("Sort") :] == ["Sort", "ArrowEvalPython"]
+
+
+def test_each_shard_is_one_file_in_id_order(spark, awkward_dir, output):
+    prepare.shard_table(load(spark, awkward_dir, "examples").repartition(3), output, shards=3)
+    folders = sorted(Path(output).glob("split=train/shard=*"))
+    (first,), (second,), (third,) = (folder.glob("*.parquet") for folder in folders)
+    stored = [pq.ParquetFile(file).read(["example_id"]) for file in (first, second, third)]
+    expected = [row.example_id for row in by_hand.sound_examples(awkward_dir, "train")]
+    assert [n for shard in stored for n in shard["example_id"].to_pylist()] == expected
