@@ -45,6 +45,7 @@ def test_the_result_is_the_same(spark, awkward_dir, monkeypatch, plan):
     expected = rows(plan(spark, awkward_dir))
     monkeypatch.setattr(partitioning, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(partitioning, "IMAGES_PER_TASK", 5)
+    monkeypatch.setattr(partitioning, "IMAGES_PER_SHUFFLE_TASK", 5)
     monkeypatch.setattr(ranking, "MAX_RUNS", 3)
     monkeypatch.setattr(reduction, "MAX_COLLECTED_BYTES", 0)
     with settings(spark, AS_IF_LARGE):
@@ -197,3 +198,8 @@ def test_each_shard_is_one_file_in_id_order(spark, awkward_dir, output):
     stored = [pq.ParquetFile(file).read(["example_id"]) for file in (first, second, third)]
     expected = [row.example_id for row in by_hand.sound_examples(awkward_dir, "train")]
     assert [n for shard in stored for n in shard["example_id"].to_pylist()] == expected
+
+
+def test_more_batches_get_more_tasks_and_not_larger_ones(spark, awkward_dir, small_tasks):
+    sizes = task_sizes(feeds.map_batches(spark, awkward_dir, batch_size=2, shards=2))
+    assert max(sizes) <= 24 and sum(sizes) == len(by_hand.sound_examples(awkward_dir))
