@@ -2,12 +2,14 @@ import pickle
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
 from pixelweir.network import architecture, layers, measurements, spectral
 from pixelweir.network.adam import TrainingState
 from pixelweir.network.model import Network, image_maps
+from pixelweir.operators import training
 from tests import plain_network as plain
 from tests.awkward_tables import hot, picture, tensors
 
@@ -140,3 +142,17 @@ def test_the_weight_penalty_copies_no_whole_tensor():
     assert peak < weights["local3/weights"].nbytes / 10
     exact = plain.penalty(Network(weights).astype(np.float64).tensors)
     assert penalty == pytest.approx(exact, rel=1e-12)
+
+
+def test_a_training_step_damps_each_value_once(monkeypatch):
+    network = small_network(70)
+    trace = network.forward(PIXELS)
+    expected = TrainingState(network).updated(trace.gradients(TARGETS), len(PIXELS), rate=1e-4)
+
+    damped, damping = [], layers._damping
+    monkeypatch.setattr(layers, "_damping", lambda some: damped.append(some.size) or damping(some))
+    batch = pa.record_batch({"image": PIXELS.tolist(), "target": TARGETS.tolist()})
+    sums = training._train_lane(TrainingState(network), iter([batch]), training.LocalSteps())
+    assert sum(damped) == trace.output("norm1").size + trace.output("norm2").size
+    for name, tensor in expected.network.tensors.items():
+        assert_array_equal(sums[name], len(PIXELS) * tensor, err_msg=name)
