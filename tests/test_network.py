@@ -8,7 +8,7 @@ from numpy.testing import assert_allclose, assert_array_equal
 
 from pixelweir.network import architecture, layers, measurements, spectral
 from pixelweir.network.adam import TrainingState
-from pixelweir.network.model import Network, image_maps
+from pixelweir.network.model import PASS_SIZE, STAGES, Network, image_maps
 from pixelweir.operators import training
 from tests import plain_network as plain
 from tests.awkward_tables import hot, picture, tensors
@@ -156,3 +156,21 @@ def test_a_training_step_damps_each_value_once(monkeypatch):
     assert sum(damped) == trace.output("norm1").size + trace.output("norm2").size
     for name, tensor in expected.network.tensors.items():
         assert_array_equal(sums[name], len(PIXELS) * tensor, err_msg=name)
+
+
+def test_logits_of_several_passes_match_the_plain_network():
+    network, pixels = small_network(), np.array([picture(n) for n in range(2 * PASS_SIZE + 1)])
+    expected = plain.forward(network.tensors, pixels)["softmax_linear"]
+    assert_allclose(network.logits(pixels), expected, atol=1e-10)
+
+
+def test_logits_read_the_dense_weights_once_for_several_passes(monkeypatch):
+    images = []
+
+    def dense(inputs, weights):
+        images.append(len(inputs))
+        return layers.dense(inputs, weights)
+
+    monkeypatch.setitem(STAGES, "local3/responses", (dense, "local3/weights"))
+    small_network().logits(np.tile(PIXELS, (PASS_SIZE, 1)))
+    assert images == [len(PIXELS) * PASS_SIZE]
