@@ -52,6 +52,13 @@ def test_a_long_epoch_has_longer_cycles_and_still_uses_every_example(examples):
     assert sum(step.fit.examples for _, steps in cycles for step in steps) == epochs.n_examples
 
 
+@pytest.mark.parametrize("size", [200_000, 2_000_000, 20_000_000])
+def test_a_small_classifier_is_collected_equally_often_for_any_large_input(spark, size):
+    unread = spark.range(size).withColumns({"image": F.lit(b""), "target": F.array(F.lit(1))})
+    epochs = Epochs(unread, replace(classifiers.SMALL_SETTINGS, workers=12))
+    assert epochs.settings.epochs * epochs.cycles == 128
+
+
 def test_every_step_of_a_long_cycle_is_summarized(examples, awkward_dir):
     epochs = Epochs(examples, replace(SETTINGS, batch_size=1, workers=2, max_cycles=1))
     ((state, steps),) = epochs.run(START, LocalSteps(1, rate=0.0, log_steps=True))
